@@ -80,3 +80,21 @@ def rounded_sum(c: Column | str, scale: int) -> Column:
 def rounded_mean(c: Column | str, scale: int) -> Column:
     """Aggregate: exact mean of non-NULL values rounded half up, as a double."""
     return rounded(exact_sum(c, scale), F.count(_col(c)), scale)
+
+
+def sql_rounded(total: str, count: str | None, scale: int) -> str:
+    """The SQL text of :func:`rounded`, for reference queries in DuckDB.
+
+    ``total`` is a SQL expression for an exact decimal sum at ``scale``;
+    ``count`` the SQL expression of the count, or None.
+    """
+    units = f"CAST(({total}) * {10**scale} AS HUGEINT)"
+    lift = 10 ** max(0, RESULT_PLACES - scale)
+    drop = 10 ** max(0, scale - RESULT_PLACES)
+    divisor = f"{drop}" if count is None else f"(CAST(({count}) AS HUGEINT) * {drop})"
+    guard = f"({total}) IS NULL" if count is None else f"({total}) IS NULL OR ({count}) = 0"
+    return (
+        f"(CASE WHEN {guard} THEN NULL ELSE "
+        f"CAST(sign({units}) * ((2 * abs({units}) * {lift} + {divisor}) // (2 * {divisor})) AS DOUBLE)"
+        f" / {10**RESULT_PLACES} END)"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions.exact import MEASURE_SCALE, sql_rounded
 from fleetmart.functions.fleet import gps_message_json
 from fleetmart.operators import cleaning, reports
 from fleetmart.operators.windows import EXACT, fleet_window_kpis
@@ -96,3 +97,120 @@ def telemetry_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry = cleaning.clean_telemetry(inputs.truck_events(spark, data_dir))
     return telemetry.select(gps_message_json().alias("value"))
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over views named after the raw tables.
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_INTEGER = r"[+-]?[0-9]+"
+_DATETIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TELEMETRY_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST" for c in ["truck_id", "zone", "status", "speed", "tons", "yard_capacity", "ts"]
+)
+
+
+def telemetry_survivors_sql(source: str) -> str:
+    """Raw telemetry rows of ``source`` ranked within their event id text."""
+    return f"SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY {_TELEMETRY_ORDER}) AS rn FROM ({source}) raw"
+
+
+def clean_telemetry_sql(source: str) -> str:
+    """Cleaned telemetry over a relation of eight raw text columns."""
+    def parsed(column: str, pattern: str, to_type: str) -> str:
+        return f"CASE WHEN regexp_full_match(trim({column}), '{pattern}') THEN TRY_CAST(trim({column}) AS {to_type}) END"
+
+    return f"""
+SELECT {parsed('event_id', _INTEGER, 'BIGINT')} AS event_id, truck_id, zone, status,
+       {parsed('speed', _DECIMAL, 'DOUBLE')} AS speed,
+       {parsed('tons', _DECIMAL, 'DOUBLE')} AS tons,
+       {parsed('yard_capacity', _INTEGER, 'INTEGER')} AS yard_capacity,
+       CASE WHEN regexp_full_match(trim(ts), '{_DATETIME}') THEN TRY_STRPTIME(trim(ts), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM ({telemetry_survivors_sql(source)}) ranked
+WHERE rn = 1 AND truck_id IS NOT NULL
+"""
+
+
+def fleet_summary_sql(telemetry: str) -> str:
+    """The fleet report over a relation of cleaned telemetry."""
+    tons = "SUM(CAST(tons AS DECIMAL(18,6)))"
+    speed = "SUM(CAST(speed AS DECIMAL(18,6)))"
+    yard = "SUM(CAST(yard_capacity AS DECIMAL(18,0)))"
+    return f"""
+SELECT zone, status, CAST(COUNT(DISTINCT truck_id) AS BIGINT) AS trucks,
+       {sql_rounded(tons, None, MEASURE_SCALE)} AS total_tons,
+       {sql_rounded(speed, "COUNT(speed)", MEASURE_SCALE)} AS avg_speed,
+       {sql_rounded(yard, "COUNT(yard_capacity)", 0)} AS avg_yard_capacity
+FROM ({telemetry}) t
+GROUP BY zone, status
+ORDER BY zone ASC NULLS FIRST, status ASC NULLS FIRST
+"""
+
+
+def window_kpis_sql(events: str, time_column: str, trip_minutes: str = "trip_minutes") -> str:
+    """Fleet KPIs per 30-second UTC-epoch window and zone, exact truck counts."""
+    start = f"make_timestamp(CAST(floor(epoch_us({time_column}) / 30000000) * 30000000 AS BIGINT))"
+    tons = "SUM(CAST(tons AS DECIMAL(18,6)))"
+    speed = "SUM(CAST(speed AS DECIMAL(18,6)))"
+    yard = "SUM(CAST(yard_capacity AS DECIMAL(18,0)))"
+    trip = "SUM(CAST(trip AS DECIMAL(18,0)))"
+    return f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, zone,
+       CAST(COUNT(DISTINCT truck_id) AS BIGINT) AS active_trucks,
+       {sql_rounded(tons, None, MEASURE_SCALE)} AS total_tons,
+       {sql_rounded(speed, "COUNT(speed)", MEASURE_SCALE)} AS avg_speed,
+       {sql_rounded(yard, "COUNT(yard_capacity)", 0)} AS avg_yard_capacity,
+       {sql_rounded(trip, "COUNT(trip)", 0)} AS avg_trip_minutes,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE status = 'RETRASADO' OR speed < 20) AS BIGINT) AS delay_alerts
+FROM (SELECT *, {start} AS window_start, {trip_minutes} AS trip FROM ({events}) e WHERE {time_column} IS NOT NULL) w
+GROUP BY window_start, zone
+ORDER BY window_start, zone NULLS FIRST
+"""
+
+
+def xml_events_sql(files: str = "telemetry_files") -> str:
+    """Eight text fields per event element, by pattern matching the documents."""
+    def field(name: str) -> str:
+        found = f"regexp_extract(e, '<{name}>(.*?)</{name}>', 1)"
+        text = (
+            f"replace(replace(replace(replace(replace({found}, '&lt;', '<'), '&gt;', '>'), "
+            f"'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')"
+        )
+        return (
+            f"CASE WHEN regexp_matches(e, '<{name}>') THEN {text} "
+            f"WHEN regexp_matches(e, '<{name}/>') THEN '' END AS {name}"
+        )
+
+    names = ["event_id", "truck_id", "zone", "status", "speed", "tons", "yard_capacity", "ts"]
+    return f"""
+SELECT {', '.join(field(n) for n in names)}
+FROM (SELECT unnest(regexp_extract_all(body, '(?s)<event>(.*?)</event>', 1)) AS e FROM {files}) events
+"""
+
+
+CLEAN_TELEMETRY_SQL = clean_telemetry_sql("SELECT * FROM truck_events")
+
+FLEET_SUMMARY_SQL = fleet_summary_sql(CLEAN_TELEMETRY_SQL)
+
+FLEET_FIRST_ROWS_SQL = (
+    f"SELECT * FROM ({FLEET_SUMMARY_SQL}) r ORDER BY zone ASC NULLS FIRST, status ASC NULLS FIRST LIMIT 20"
+)
+
+FLEET_SUMMARY_EXTRACT_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY zone ASC NULLS FIRST, status ASC NULLS FIRST) AS BIGINT) AS line, *
+FROM ({FLEET_SUMMARY_SQL}) r ORDER BY line
+"""
+
+TELEMETRY_QUARANTINE_SQL = f"""
+SELECT event_id, truck_id, zone, status, speed, tons, yard_capacity, ts,
+       CASE WHEN rn > 1 THEN 'duplicate' ELSE 'no_truck' END AS reason
+FROM ({telemetry_survivors_sql("SELECT * FROM truck_events")}) ranked
+WHERE rn > 1 OR truck_id IS NULL
+"""
+
+BATCH_WINDOW_KPIS_SQL = window_kpis_sql(CLEAN_TELEMETRY_SQL, "ts", "CAST(NULL AS INTEGER)")
+
+TELEMETRY_XML_SCAN_SQL = xml_events_sql()
+
+XML_FLEET_SUMMARY_SQL = fleet_summary_sql(clean_telemetry_sql(TELEMETRY_XML_SCAN_SQL))

@@ -51,3 +51,81 @@ def gps_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("lag").alias("max_lag_seconds"),
         )
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over a view ``gps_messages`` of the captured topic.
+
+_DATETIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _json_field(name: str, kind: str) -> str:
+    if kind == "string":
+        return f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' THEN json_extract_string(j, '$.{name}') END AS {name}"
+    if kind == "double":
+        return (
+            f"CASE WHEN json_type(j, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(j, '$.{name}') AS DOUBLE) END AS {name}"
+        )
+    return (
+        f"CASE WHEN json_type(j, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(j, '$.{name}') AS INTEGER) END AS {name}"
+    )
+
+
+_PAYLOAD_FIELDS = [
+    ("truck_id", "string"),
+    ("ts", "string"),
+    ("lat", "double"),
+    ("lon", "double"),
+    ("zone", "string"),
+    ("status", "string"),
+    ("speed", "double"),
+    ("tons", "double"),
+    ("yard_capacity", "int"),
+    ("trip_minutes", "int"),
+]
+
+GPS_PARSED_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, j, is_object, {', '.join(_json_field(n, k) for n, k in _PAYLOAD_FIELDS)}
+FROM (SELECT *, CASE WHEN COALESCE(json_valid(text), FALSE) THEN json_type(text) = 'OBJECT' ELSE FALSE END AS is_object,
+             CASE WHEN COALESCE(json_valid(text), FALSE) THEN
+                  CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS j
+      FROM (SELECT *, TRY(decode(msg_value)) AS text FROM gps_messages) m) p
+"""
+
+GPS_EVENTS_SQL = f"""
+SELECT *, CASE WHEN regexp_full_match(ts, '{_DATETIME}') THEN TRY_STRPTIME(ts, '%Y-%m-%d %H:%M:%S') END AS event_time
+FROM ({GPS_PARSED_SQL}) parsed
+"""
+
+GPS_DECODE_SQL = f"""
+SELECT truck_id, ts, lat, lon, zone, status, speed, tons, yard_capacity, trip_minutes, event_time
+FROM ({GPS_EVENTS_SQL}) e WHERE event_time IS NOT NULL
+"""
+
+DELAY_ALERT_EVENTS_SQL = f"""
+SELECT truck_id, zone, status, speed, event_time,
+       CASE WHEN status = 'RETRASADO' OR speed < 20 THEN 1 ELSE 0 END AS alert
+FROM ({GPS_DECODE_SQL}) e
+"""
+
+GPS_MALFORMED_MESSAGES_SQL = f"""
+SELECT msg_partition, msg_offset, CASE WHEN NOT is_object THEN 'not_json' ELSE 'no_event_time' END AS reason
+FROM ({GPS_EVENTS_SQL}) e WHERE NOT is_object OR event_time IS NULL
+"""
+
+GPS_REPEATED_PAYLOADS_SQL = """
+SELECT TRY(decode(msg_value)) AS value, CAST(COUNT(*) AS BIGINT) AS deliveries, MIN(msg_time) AS first_time
+FROM gps_messages WHERE msg_value IS NOT NULL
+GROUP BY msg_value HAVING COUNT(*) >= 2
+"""
+
+GPS_EVENT_LAG_SQL = f"""
+SELECT zone, CAST(COUNT(*) AS BIGINT) AS messages,
+       CAST(COUNT(*) FILTER (WHERE lag > {LATENESS_SECONDS}) AS BIGINT) AS late_messages,
+       MAX(lag) AS max_lag_seconds
+FROM (SELECT zone, (epoch_us(msg_time) - epoch_us(event_time)) / 1000000.0 AS lag
+      FROM ({GPS_EVENTS_SQL}) e WHERE event_time IS NOT NULL) l
+GROUP BY zone
+"""

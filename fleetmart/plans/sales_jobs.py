@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions.exact import MONEY_SCALE, exact_sum, rounded, rounded_sum
+from fleetmart.functions.exact import MONEY_SCALE, exact_sum, rounded, rounded_sum, sql_rounded
 from fleetmart.operators import cleaning, reports
 from fleetmart.plans import inputs
 from fleetmart.plans.refresh import Lakehouse
@@ -183,3 +183,132 @@ def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("silver_total").eqNullSafe(F.col("products_total"))
     )
     return totals.select(*names, same.alias("consistent"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over views named after the raw tables.  Each
+# constant states what the job of the same name returns.
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_SALE_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in ["customer_id", "product_id", "quantity", "unit_price", "discount", "sale_date", "channel", "store", "country", "amount"]
+)
+_MONEY_TOTAL = "SUM(CAST(amount AS DECIMAL(18,2)))"
+
+SALE_SURVIVORS_SQL = f"""
+SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id ORDER BY {_SALE_ORDER}) AS rn,
+       CASE WHEN regexp_full_match(amount, '{_DECIMAL}') THEN TRY_CAST(amount AS DOUBLE) END AS parsed_amount
+FROM sale_rows
+"""
+
+CLEAN_SALES_SQL = f"""
+SELECT sale_id, customer_id, product_id, quantity, unit_price, discount,
+       CASE WHEN regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(sale_date AS DATE) END AS sale_date,
+       channel, store, country, parsed_amount AS amount
+FROM ({SALE_SURVIVORS_SQL}) ranked
+WHERE rn = 1 AND customer_id IS NOT NULL AND parsed_amount > 0
+"""
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT customer_id, COALESCE(segment, 'Sin segmento') AS segment, COALESCE(city, 'Sin ciudad') AS city,
+       TRY_CAST(tenure_months AS INTEGER) AS tenure_months
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
+        ORDER BY segment ASC NULLS LAST, city ASC NULLS LAST, tenure_months ASC NULLS LAST) AS rn
+      FROM customer_records) ranked
+WHERE rn = 1
+"""
+
+ENRICH_SALES_SQL = f"""
+SELECT s.customer_id, s.sale_id, s.product_id, s.quantity, s.unit_price, s.discount, s.sale_date,
+       s.channel, s.store, s.country, s.amount, c.segment, c.city, c.tenure_months,
+       CAST(year(s.sale_date) AS INTEGER) AS year, CAST(month(s.sale_date) AS INTEGER) AS month
+FROM ({CLEAN_SALES_SQL}) s LEFT JOIN ({CLEAN_CUSTOMERS_SQL}) c ON s.customer_id = c.customer_id
+"""
+
+CUSTOMER_VALUE_SQL = f"""
+SELECT customer_id, segment, city,
+       {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} AS total_spent,
+       CAST(COUNT(*) AS BIGINT) AS purchases,
+       {sql_rounded(_MONEY_TOTAL, "COUNT(*)", MONEY_SCALE)} AS avg_ticket
+FROM ({ENRICH_SALES_SQL}) e
+GROUP BY customer_id, segment, city
+ORDER BY total_spent DESC NULLS LAST, customer_id ASC NULLS FIRST
+"""
+
+MONTHLY_CHANNEL_SALES_SQL = f"""
+SELECT year, month, channel,
+       {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} AS total_sales,
+       CAST(COUNT(*) AS BIGINT) AS transactions,
+       {sql_rounded(_MONEY_TOTAL, "COUNT(*)", MONEY_SCALE)} AS avg_ticket
+FROM ({ENRICH_SALES_SQL}) e
+GROUP BY year, month, channel
+ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST, channel ASC NULLS FIRST
+"""
+
+PRODUCT_SALES_SQL = f"""
+SELECT product_id, {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} AS total_sales,
+       CAST(SUM(quantity) AS BIGINT) AS units_sold
+FROM ({ENRICH_SALES_SQL}) e
+GROUP BY product_id
+ORDER BY total_sales DESC NULLS LAST, product_id ASC NULLS FIRST
+"""
+
+TOP_CUSTOMERS_SQL = f"SELECT * FROM ({CUSTOMER_VALUE_SQL}) r ORDER BY total_spent DESC NULLS LAST, customer_id ASC NULLS FIRST LIMIT 10"
+
+MONTHLY_FIRST_ROWS_SQL = (
+    f"SELECT * FROM ({MONTHLY_CHANNEL_SALES_SQL}) r "
+    "ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST, channel ASC NULLS FIRST LIMIT 20"
+)
+
+CUSTOMER_VALUE_EXTRACT_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_spent DESC NULLS LAST, customer_id ASC NULLS FIRST) AS BIGINT) AS line, *
+FROM ({CUSTOMER_VALUE_SQL}) r ORDER BY line
+"""
+
+MONTHLY_CHANNEL_EXTRACT_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST, channel ASC NULLS FIRST) AS BIGINT) AS line, *
+FROM ({MONTHLY_CHANNEL_SALES_SQL}) r ORDER BY line
+"""
+
+PRODUCT_SALES_EXTRACT_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_sales DESC NULLS LAST, product_id ASC NULLS FIRST) AS BIGINT) AS line, *
+FROM ({PRODUCT_SALES_SQL}) r ORDER BY line
+"""
+
+SALES_QUARANTINE_SQL = f"""
+SELECT sale_id, customer_id, product_id, quantity, unit_price, discount, sale_date, channel, store, country, amount,
+       CASE WHEN rn > 1 THEN 'duplicate' WHEN customer_id IS NULL THEN 'no_customer' ELSE 'bad_amount' END AS reason
+FROM ({SALE_SURVIVORS_SQL}) ranked
+WHERE rn > 1 OR customer_id IS NULL OR NOT COALESCE(parsed_amount > 0, FALSE)
+"""
+
+ORPHAN_SALES_SQL = f"""
+SELECT s.customer_id, CAST(COUNT(*) AS BIGINT) AS purchases,
+       {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} AS total_spent
+FROM ({CLEAN_SALES_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_CUSTOMERS_SQL}) c WHERE c.customer_id = s.customer_id)
+GROUP BY s.customer_id
+"""
+
+SALE_ID_CONFLICTS_SQL = """
+SELECT sale_id, CAST(SUM(copies) AS BIGINT) AS copies, CAST(COUNT(*) AS BIGINT) AS variants
+FROM (SELECT sale_id, customer_id, product_id, quantity, unit_price, discount, sale_date, channel, store,
+             country, amount, COUNT(*) AS copies
+      FROM sale_rows WHERE sale_id IS NOT NULL GROUP BY ALL) v
+GROUP BY sale_id HAVING COUNT(*) >= 2
+"""
+
+GOLD_TOTALS_CHECK_SQL = f"""
+WITH t AS (
+  SELECT (SELECT {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} FROM ({CLEAN_SALES_SQL}) s) AS silver_total,
+         (SELECT {sql_rounded("SUM(CAST(total_spent AS DECIMAL(18,2)))", None, MONEY_SCALE)} FROM ({CUSTOMER_VALUE_SQL}) r) AS customers_total,
+         (SELECT {sql_rounded("SUM(CAST(total_sales AS DECIMAL(18,2)))", None, MONEY_SCALE)} FROM ({MONTHLY_CHANNEL_SALES_SQL}) r) AS monthly_total,
+         (SELECT {sql_rounded("SUM(CAST(total_sales AS DECIMAL(18,2)))", None, MONEY_SCALE)} FROM ({PRODUCT_SALES_SQL}) r) AS products_total
+)
+SELECT silver_total, customers_total, monthly_total, products_total,
+       (silver_total IS NOT DISTINCT FROM customers_total AND silver_total IS NOT DISTINCT FROM monthly_total
+        AND silver_total IS NOT DISTINCT FROM products_total) AS consistent
+FROM t
+"""

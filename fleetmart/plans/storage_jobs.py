@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.operators import cleaning
 from fleetmart.plans import inputs
+from fleetmart.plans.fleet_jobs import CLEAN_TELEMETRY_SQL, clean_telemetry_sql, fleet_summary_sql
 from fleetmart.plans.refresh import Lakehouse, bronze_report
 from fleetmart.plans.refresh import bronze_ingest as land_bronze
 from fleetmart.plans.refresh import medallion_refresh as refresh
+from fleetmart.plans.sales_jobs import (
+    CUSTOMER_VALUE_SQL,
+    ENRICH_SALES_SQL,
+    MONTHLY_CHANNEL_SALES_SQL,
+    PRODUCT_SALES_SQL,
+)
 from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
@@ -106,3 +113,59 @@ def telemetry_xml_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_workspace(spark, 'telemetry-xml')}/telemetry"
     write_xml(inputs.truck_events(spark, data_dir), path)
     return read_xml_rows(spark, path)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over views named after the raw tables.
+
+
+def _counts_sql(telemetry_present: bool, with_presence: bool = False) -> str:
+    telemetry = "SELECT * FROM truck_events" if telemetry_present else (
+        "SELECT * FROM truck_events WHERE FALSE"
+    )
+    clean = clean_telemetry_sql(telemetry)
+    counts = [
+        ("bronze_sales", "SELECT COUNT(*) FROM sale_rows"),
+        ("bronze_customers", "SELECT COUNT(*) FROM customer_records"),
+        ("bronze_telemetry", f"SELECT COUNT(*) FROM ({telemetry}) x"),
+        ("silver_sales", f"SELECT COUNT(*) FROM ({ENRICH_SALES_SQL}) x"),
+        ("silver_telemetry", f"SELECT COUNT(*) FROM ({clean}) x"),
+        ("gold_customers", f"SELECT COUNT(*) FROM ({CUSTOMER_VALUE_SQL}) x"),
+        ("gold_monthly", f"SELECT COUNT(*) FROM ({MONTHLY_CHANNEL_SALES_SQL}) x"),
+        ("gold_products", f"SELECT COUNT(*) FROM ({PRODUCT_SALES_SQL}) x"),
+        ("gold_fleet", f"SELECT COUNT(*) FROM ({fleet_summary_sql(clean)}) x"),
+    ]
+    presence = ", TRUE AS present" if with_presence else ""
+    parts = [f"SELECT '{name}' AS \"table\"{presence}, CAST(({sql}) AS BIGINT) AS rows" for name, sql in counts]
+    if with_presence:
+        parts.append("SELECT 'kpi_log' AS \"table\", FALSE AS present, CAST(NULL AS BIGINT) AS rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+MEDALLION_REFRESH_SQL = _counts_sql(True)
+
+REFRESH_WITHOUT_TELEMETRY_SQL = _counts_sql(False)
+
+TABLE_INVENTORY_SQL = _counts_sql(True, with_presence=True)
+
+BRONZE_INGEST_SQL = """
+SELECT 'bronze_sales' AS "table", CAST(COUNT(*) AS BIGINT) AS rows, TRUE AS matches FROM sale_rows
+UNION ALL SELECT 'bronze_customers', CAST(COUNT(*) AS BIGINT), TRUE FROM customer_records
+UNION ALL SELECT 'bronze_telemetry', CAST(COUNT(*) AS BIGINT), TRUE FROM truck_events
+"""
+
+TABLE_OVERWRITE_READBACK_SQL = ENRICH_SALES_SQL
+
+TABLE_APPEND_READBACK_SQL = f"{CLEAN_TELEMETRY_SQL}\nUNION ALL\n{CLEAN_TELEMETRY_SQL}"
+
+# CSV and XML may give back empty text as NULL; the library's readers do.
+SALES_CSV_ROUNDTRIP_SQL = """
+SELECT sale_id, customer_id, product_id, quantity, unit_price, discount, NULLIF(sale_date, '') AS sale_date,
+       NULLIF(channel, '') AS channel, NULLIF(store, '') AS store, NULLIF(country, '') AS country,
+       NULLIF(amount, '') AS amount
+FROM sale_rows
+"""
+
+CUSTOMERS_JSON_ROUNDTRIP_SQL = "SELECT city, customer_id, segment, tenure_months FROM customer_records"
+
+TELEMETRY_XML_ROUNDTRIP_SQL = "SELECT * FROM truck_events"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.operators.cleaning import clean_telemetry
 from fleetmart.operators.windows import APPROXIMATE, EXACT
 from fleetmart.plans import inputs
+from fleetmart.plans.fleet_jobs import window_kpis_sql
+from fleetmart.plans.gps_jobs import GPS_DECODE_SQL
 from fleetmart.session import new_workspace
 from fleetmart.sources.messages import land_records, read_landed_stream, values_as_records
 from fleetmart.functions.fleet import gps_message_json
@@ -117,3 +119,15 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     land_records(records, landing, 1)
     kpi_job.run_until_caught_up(read_landed_stream(spark, landing), outputs, distinct=EXACT)
     return kpi_job.current_kpis(spark, outputs)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB).  The final snapshot of the job equals the batch KPI
+# computation over the decoded events; truck counts are stated exactly (the
+# estimate equals them at the fleet sizes of the reference tables).
+
+LIVE_FLEET_KPIS_EXACT_SQL = window_kpis_sql(GPS_DECODE_SQL, "event_time")
+
+LATEST_KPI_WINDOWS_SQL = (
+    f"SELECT * FROM ({LIVE_FLEET_KPIS_EXACT_SQL}) k ORDER BY window_start DESC, zone ASC NULLS FIRST LIMIT 50"
+)

@@ -1,0 +1,53 @@
+"""Compare a Spark result with DuckDB SQL over the same raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+RAW_TABLES = ["sale_rows", "customer_records", "truck_events", "gps_messages", "telemetry_files"]
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in RAW_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 9)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (bytes, bytearray)):
+        return bytes(value)
+    return value
+
+
+def normalised(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]
+
+
+def differences(spark_rows, sql_rows, limit: int = 5) -> tuple[list, list]:
+    """Rows only in the Spark result, and rows only in the SQL result."""
+    a = Counter(normalised(spark_rows))
+    b = Counter(normalised(sql_rows))
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return only_a, only_b
