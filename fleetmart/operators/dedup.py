@@ -3,38 +3,22 @@
 The survivor of each key is the row that sorts first by the given columns,
 ascending, NULLs last.  All NULL keys form one group.
 
-The choice is an aggregation, ``min`` over a struct whose fields spell the
-order, rather than a window: Spark then aggregates partially in every map
-task before the shuffle, so a key holding a third of all rows reaches the
-reducer as one row per map task instead of as one giant group.
+The choice is written as ``row_number() = 1`` over the key.  Spark plans it
+as a group limit applied twice: partially in every map task before the
+shuffle, and finally after it.  A key holding a third of all rows therefore
+reaches the reducer as at most one row per map task, not as one giant group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_ID = "_row_id"
 
 
-def order_struct(columns: Sequence[str], payload: Sequence[str] = ()) -> Column:
-    """A struct that compares like ``ORDER BY c1 NULLS LAST, c2 NULLS LAST, ...``.
-
-    Each column contributes an ``is null`` flag followed by its value, so
-    non-NULL values (flag false) sort first.  ``payload`` columns ride along
-    after the order fields and only break ties between identical rows.
-    """
-    fields: list[Column] = []
-    for i, name in enumerate(columns):
-        fields.append(F.col(name).isNull().alias(f"n{i}"))
-        fields.append(F.col(name).alias(f"v{i}"))
-    for j, name in enumerate(payload):
-        fields.append(F.col(name).alias(f"p{j}"))
-    return F.struct(*fields)
-
-
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,25 +27,19 @@ def first_per_key(
 ) -> DataFrame:
     """One row per distinct key: the row that sorts first by ``order``.
 
-    ``order`` defaults to all non-key columns in table order.  ``payload``
-    names extra columns (such as a row id) carried from the survivor and used
-    as the last tie-breaker.  The output keeps the input's column order, with
-    payload columns appended.
+    ``order`` defaults to all non-key, non-payload columns in table order.
+    ``payload`` columns (such as a row id) break ties between otherwise
+    identical rows.  The output has the input's columns in the input's order.
     """
     if order is None:
         order = [c for c in df.columns if c not in keys and c not in payload]
-    order = list(order)
-    chosen = (
-        df.groupBy(*keys)
-        .agg(F.min(order_struct(order, payload)).alias("_first"))
+    ranking = [F.col(c).asc_nulls_last() for c in [*order, *payload]]
+    window = Window.partitionBy(*keys).orderBy(*ranking)
+    return (
+        df.withColumn("_rank", F.row_number().over(window))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
-    picked: dict[str, Column] = {k: F.col(k) for k in keys}
-    for i, name in enumerate(order):
-        picked[name] = F.col(f"_first.v{i}").alias(name)
-    for j, name in enumerate(payload):
-        picked[name] = F.col(f"_first.p{j}").alias(name)
-    ordered = [c for c in df.columns if c in picked] + [p for p in payload if p not in df.columns]
-    return chosen.select(*[picked[c] for c in ordered])
 
 
 def with_row_id(df: DataFrame, name: str = ROW_ID) -> DataFrame:

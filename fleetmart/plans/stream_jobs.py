@@ -24,7 +24,7 @@ from fleetmart.streaming import kpi_job
 from fleetmart.streaming.kpi_job import KpiOutputs
 
 # Slices the captured topic is replayed in (one micro-batch each).
-REPLAY_SLICES = 6
+REPLAY_SLICES = 4
 
 
 def _replay(

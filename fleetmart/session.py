@@ -49,8 +49,10 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # A reused session keeps its startup settings; SQL settings can still be
+    # applied at runtime.
     for key, value in conf.items():
-        if not key.startswith("spark.ui."):
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
 

@@ -60,30 +60,26 @@ def land_records(
 ) -> int:
     """Land broker records as files, slice by slice in broker-time order.
 
-    The records are cut into ``slices`` equal spans of ``timestamp``; each
-    slice is appended to ``landing_dir`` as its own file, so a file stream
-    with ``maxFilesPerTrigger=1`` replays the topic one slice per
-    micro-batch.  The slices are first written once, partitioned by slice, to
-    ``staging_dir`` so that landing each slice reads only its own partition.
-    Landing a range of slices (``first_slice`` to ``last_slice``) lets a
-    replay deliver part of the topic now and the rest later.  Returns the
-    number of slices landed.
+    The records are cut at approximate quantiles of ``timestamp`` into
+    ``slices`` slices of about equal size (a few very late records do not
+    leave every other slice empty); each slice is appended to ``landing_dir``
+    as its own file, so a file stream with ``maxFilesPerTrigger=1`` replays
+    the topic one slice per micro-batch.  The slices are first written once,
+    partitioned by slice, to ``staging_dir`` so that landing each slice reads
+    only its own partition.  Landing a range of slices (``first_slice`` to
+    ``last_slice``) lets a replay deliver part of the topic now and the rest
+    later.  Returns the number of slices landed.
     """
     staging = staging_dir or f"{landing_dir.rstrip('/')}_staging"
     last_slice = slices - 1 if last_slice is None else last_slice
     if first_slice == 0:
-        span = records.agg(
-            F.unix_micros(F.min("timestamp")).alias("lo"), F.unix_micros(F.max("timestamp")).alias("hi")
-        ).first()
-        lo = span["lo"] or 0
-        width = max((((span["hi"] or lo) - lo) + 1) / slices, 1.0)
-        sliced = records.withColumn(
-            "_slice",
-            F.least(
-                F.floor((F.unix_micros("timestamp") - F.lit(lo)) / F.lit(width)).cast("int"),
-                F.lit(slices - 1),
-            ),
-        )
+        micros = records.select(F.unix_micros("timestamp").cast("double").alias("_t"))
+        fractions = [i / slices for i in range(1, slices)]
+        cuts = micros.approxQuantile("_t", fractions, 0.001) if fractions else []
+        slice_index = F.lit(0)
+        for cut in cuts:
+            slice_index = slice_index + F.when(F.unix_micros("timestamp") > F.lit(cut), 1).otherwise(0)
+        sliced = records.withColumn("_slice", slice_index.cast("int"))
         sliced.write.mode("overwrite").partitionBy("_slice").parquet(staging)
     spark = records.sparkSession
     landed = 0
