@@ -110,7 +110,7 @@ def parse_xml_documents(
 
 def read_xml_documents(spark: SparkSession, path: str) -> DataFrame:
     """XML files as whole documents, one row per file, in column ``body``."""
-    return spark.read.option("wholetext", "true").text(path).withColumnRenamed("value", "body")
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
 
 
 def read_xml_events(
