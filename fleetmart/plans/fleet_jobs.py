@@ -16,6 +16,7 @@ from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
 from fleetmart.sources.exports import export_csv, read_export
 from fleetmart.sources.files import optional_scan, parse_xml_documents
+from fleetmart.sources.messages import values_as_records
 
 FIRST_ROWS = 20
 
@@ -93,9 +94,16 @@ def xml_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned telemetry as unkeyed GPS message payloads (JSON text)."""
+    """Cleaned telemetry published as unkeyed GPS messages, read back.
+
+    Messages are appended to a file-backed topic (broker records as Parquet),
+    the stand-in for :func:`fleetmart.sources.messages.publish_kafka` where no
+    broker is reachable; the published values are returned as text.
+    """
     telemetry = cleaning.clean_telemetry(inputs.truck_events(spark, data_dir))
-    return telemetry.select(gps_message_json().alias("value"))
+    topic = f"{new_workspace(spark, 'gps-topic')}/fleet-gps"
+    values_as_records(telemetry.select(gps_message_json().alias("value"))).write.mode("append").parquet(topic)
+    return spark.read.parquet(topic).select(F.col("value").cast("string").alias("value"))
 
 
 

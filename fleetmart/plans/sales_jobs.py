@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fleetmart.functions.exact import MONEY_SCALE, exact_sum, rounded, rounded_sum, sql_rounded
+from fleetmart.functions.retail import net_amount
 from fleetmart.operators import cleaning, reports
 from fleetmart.plans import inputs
 from fleetmart.plans.refresh import Lakehouse
@@ -153,6 +155,22 @@ def sale_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.where(F.col("variants") >= 2)
 
 
+def net_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales whose amount is not quantity × price × (1 − discount).
+
+    Silver trusts the landed amount; this check recomputes it to the cent and
+    reports each clean sale where the two disagree, with the difference.
+    """
+    sales = cleaning.clean_sales(inputs.sale_rows(spark, data_dir))
+    expected = net_amount()
+    difference = F.col("amount").cast(DecimalType(18, 2)) - F.col("expected_amount").cast(DecimalType(18, 2))
+    return (
+        sales.select("sale_id", "quantity", "unit_price", "discount", "amount", expected.alias("expected_amount"))
+        .where(F.col("expected_amount").isNotNull() & (F.col("amount") != F.col("expected_amount")))
+        .withColumn("difference", difference.cast("double"))
+    )
+
+
 def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver total against the grand totals of the three sales reports.
 
@@ -312,3 +330,12 @@ SELECT silver_total, customers_total, monthly_total, products_total,
         AND silver_total IS NOT DISTINCT FROM products_total) AS consistent
 FROM t
 """
+
+NET_AMOUNT_MISMATCHES_SQL = f"""
+SELECT sale_id, quantity, unit_price, discount, amount, expected_amount,
+       CAST(CAST(amount AS DECIMAL(18,2)) - CAST(expected_amount AS DECIMAL(18,2)) AS DOUBLE) AS difference
+FROM (SELECT *, CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(12,2))
+                           * (1 - CAST(discount AS DECIMAL(3,2))), 2) AS DOUBLE) AS expected_amount
+      FROM ({CLEAN_SALES_SQL}) s) c
+WHERE expected_amount IS NOT NULL AND amount <> expected_amount
+"""

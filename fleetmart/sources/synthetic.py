@@ -1,0 +1,117 @@
+"""Seeded synthetic sales and customers, generated on the cluster.
+
+Each value is drawn from a hash of (seed, column, row id), not from a random
+stream, so the same seed gives the same rows whatever the partitioning, the
+cluster or the day the job runs (the sale dates count back from an explicit
+anchor).  Generation is a ``spark.range`` followed by column expressions: no
+shuffle, and every partition works independently.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetmart.functions.retail import net_amount, prefixed_label
+
+# Effective category weights of the source systems (percent).
+CHANNEL_WEIGHTS = [("POS", 40.0), ("WEB", 42.0), ("APP", 16.2), ("MARKETPLACE", 1.8)]
+SEGMENT_WEIGHTS = [("Premium", 25.0), ("Regular", 45.0), ("Nuevo", 25.5), ("Mayorista", 4.5)]
+CITY_WEIGHTS = [
+    ("Guatemala", 35.0),
+    ("Quetzaltenango", 35.75),
+    ("Huehuetenango", 21.94),
+    ("Escuintla", 6.58),
+    ("Petén", 0.73),
+]
+# Value ranges of the generated sales.
+CUSTOMERS = 10_000
+PRODUCTS = 500
+STORES = 25
+MAX_QUANTITY = 5
+PRICE_RANGE = (10.0, 500.0)
+DISCOUNT_RANGE = (0.0, 0.2)
+DAYS_BACK = 365
+MAX_TENURE_MONTHS = 72
+STORE_PREFIX = "Tienda-"
+COUNTRY = "Guatemala"
+
+_UNIT = float(2**53)
+
+
+def uniform(seed: int, column: str, row_id: Column | str = "id") -> Column:
+    """A value in [0, 1) determined by (seed, column, row id)."""
+    rid = F.col(row_id) if isinstance(row_id, str) else row_id
+    hashed = F.xxhash64(F.lit(seed), F.lit(column), rid)
+    return F.pmod(hashed, F.lit(2**53)).cast("double") / F.lit(_UNIT)
+
+
+def uniform_int(n: int, seed: int, column: str) -> Column:
+    """An integer in 1..n."""
+    return (F.floor(uniform(seed, column) * n) + 1).cast("int")
+
+
+def uniform_real(low: float, high: float, seed: int, column: str) -> Column:
+    """A two-place value in [low, high]."""
+    return F.round(F.lit(low) + uniform(seed, column) * F.lit(high - low), 2)
+
+
+def weighted_category(weights: Sequence[tuple[str, float]], seed: int, column: str) -> Column:
+    """One label, chosen with the given percentages by a single draw."""
+    draw = uniform(seed, column) * F.lit(sum(w for _, w in weights))
+    expression = None
+    bound = 0.0
+    for label, weight in weights[:-1]:
+        bound += weight
+        expression = (F.when(draw < bound, label) if expression is None else expression.when(draw < bound, label))
+    last = weights[-1][0]
+    return F.lit(last) if expression is None else expression.otherwise(last)
+
+
+def days_ago(anchor: dt.date, days: Column) -> Column:
+    """The anchor date minus a number of days."""
+    return F.date_sub(F.lit(anchor), days)
+
+
+def generate_sales(
+    spark: SparkSession,
+    rows: int = 1_000_000,
+    seed: int = 42,
+    anchor: dt.date | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Sales with ids 1..rows, in the raw sales layout but typed."""
+    anchor = anchor or dt.date.today()
+    ids = spark.range(1, rows + 1, 1, partitions) if partitions else spark.range(1, rows + 1)
+    drawn = ids.select(
+        F.col("id").alias("sale_id"),
+        uniform_int(CUSTOMERS, seed, "customer_id").cast("bigint").alias("customer_id"),
+        uniform_int(PRODUCTS, seed, "product_id").alias("product_id"),
+        uniform_int(MAX_QUANTITY, seed, "quantity").alias("quantity"),
+        uniform_real(*PRICE_RANGE, seed, "unit_price").alias("unit_price"),
+        uniform_real(*DISCOUNT_RANGE, seed, "discount").alias("discount"),
+        days_ago(anchor, (F.floor(uniform(seed, "sale_date") * DAYS_BACK)).cast("int")).alias("sale_date"),
+        weighted_category(CHANNEL_WEIGHTS, seed, "channel").alias("channel"),
+        prefixed_label(STORE_PREFIX, uniform_int(STORES, seed, "store")).alias("store"),
+        F.lit(COUNTRY).alias("country"),
+    )
+    return drawn.withColumn("amount", net_amount())
+
+
+def generate_customers(
+    spark: SparkSession,
+    rows: int = CUSTOMERS,
+    seed: int = 42,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Customers with ids 1..rows: segment, city and tenure."""
+    ids = spark.range(1, rows + 1, 1, partitions) if partitions else spark.range(1, rows + 1)
+    return ids.select(
+        F.col("id").alias("customer_id"),
+        weighted_category(SEGMENT_WEIGHTS, seed, "segment").alias("segment"),
+        weighted_category(CITY_WEIGHTS, seed, "city").alias("city"),
+        uniform_int(MAX_TENURE_MONTHS, seed, "tenure_months").cast("bigint").alias("tenure_months"),
+    )

@@ -1,0 +1,52 @@
+"""Seeded generators: reproducible rows and the documented distributions."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from fleetmart.functions.retail import net_amount
+from fleetmart.sources.synthetic import CHANNEL_WEIGHTS, CITY_WEIGHTS, generate_customers, generate_sales
+
+ANCHOR = dt.date(2025, 12, 31)
+
+
+def test_same_rows_at_any_partition_count(spark):
+    a = generate_sales(spark, 2000, seed=7, anchor=ANCHOR, partitions=1).collect()
+    b = generate_sales(spark, 2000, seed=7, anchor=ANCHOR, partitions=13).orderBy("sale_id").collect()
+    assert a == b
+    assert generate_sales(spark, 50, seed=8, anchor=ANCHOR).collect() != generate_sales(spark, 50, seed=7, anchor=ANCHOR).collect()
+
+
+def test_sales_domains_and_amount(spark):
+    df = generate_sales(spark, 20000, seed=3, anchor=ANCHOR)
+    row = df.agg(
+        F.min("customer_id"), F.max("customer_id"), F.min("product_id"), F.max("product_id"),
+        F.min("quantity"), F.max("quantity"), F.min("unit_price"), F.max("unit_price"),
+        F.min("discount"), F.max("discount"), F.min("sale_date"), F.max("sale_date"),
+        F.count_distinct("store"), F.count_if(F.col("amount") != net_amount()),
+    ).first()
+    assert 1 <= row[0] and row[1] <= 10000 and row[2] == 1 and row[3] == 500
+    assert (row[4], row[5]) == (1, 5)
+    assert 10.0 <= row[6] and row[7] <= 500.0 and 0.0 <= row[8] and row[9] <= 0.2
+    assert row[10] >= ANCHOR - dt.timedelta(days=364) and row[11] == ANCHOR
+    assert row[12] == 25 and row[13] == 0
+    shares = Counter(r["channel"] for r in df.select("channel").collect())
+    for label, weight in CHANNEL_WEIGHTS:
+        assert abs(100 * shares[label] / 20000 - weight) < 1.5
+
+
+def test_customer_distribution(spark):
+    df = generate_customers(spark, 20000, seed=5)
+    assert df.select("customer_id").distinct().count() == 20000
+    shares = Counter(r["city"] for r in df.select("city").collect())
+    for label, weight in CITY_WEIGHTS:
+        assert abs(100 * shares[label] / 20000 - weight) < 1.5
+
+
+def test_net_amount_rounds_half_cents_up(spark):
+    # 3 × 10.05 × 0.95 = 28.6425 and 1 × 0.10 × 0.95 = 0.095 (a half-cent tie).
+    df = spark.createDataFrame([(3, 10.05, 0.05), (1, 0.10, 0.05), (None, 1.0, 0.0)], "quantity int, unit_price double, discount double")
+    assert [r[0] for r in df.select(net_amount()).collect()] == [28.64, 0.1, None]
