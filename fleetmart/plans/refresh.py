@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators import cleaning, reports
 from fleetmart.schemas import TELEMETRY_FIELDS
+from fleetmart.session import run_together
 from fleetmart.sources import tables as t
 from fleetmart.sources.exports import export_csv
 from fleetmart.sources.tables import TableStore
@@ -48,40 +49,59 @@ class Lakehouse:
 
 def bronze_ingest(lake: Lakehouse, sales: DataFrame, customers: DataFrame, telemetry: DataFrame) -> None:
     """Land the three sources unchanged: same columns, every row, no audit columns."""
-    lake.store.overwrite(sales, t.BRONZE_SALES)
-    lake.store.overwrite(customers, t.BRONZE_CUSTOMERS)
-    lake.store.overwrite(telemetry.select(*TELEMETRY_FIELDS), t.BRONZE_TELEMETRY)
+    store = lake.store
+    run_together(
+        [
+            lambda: store.overwrite(sales, t.BRONZE_SALES),
+            lambda: store.overwrite(customers, t.BRONZE_CUSTOMERS),
+            lambda: store.overwrite(telemetry.select(*TELEMETRY_FIELDS), t.BRONZE_TELEMETRY),
+        ]
+    )
 
 
 def silver_refresh(lake: Lakehouse, *, quarantine: bool = False) -> None:
     """Enriched sales and cleaned telemetry from the stored Bronze tables."""
     store = lake.store
     raw_sales = store.read(t.BRONZE_SALES)
+    raw_telemetry = store.read(t.BRONZE_TELEMETRY)
     enriched = cleaning.enrich_sales(
         cleaning.clean_sales(raw_sales), cleaning.clean_customers(store.read(t.BRONZE_CUSTOMERS))
     )
-    store.overwrite(enriched, t.SILVER_SALES)
-    raw_telemetry = store.read(t.BRONZE_TELEMETRY)
-    store.overwrite(cleaning.clean_telemetry(raw_telemetry), t.SILVER_TELEMETRY)
+    actions = [
+        lambda: store.overwrite(enriched, t.SILVER_SALES),
+        lambda: store.overwrite(cleaning.clean_telemetry(raw_telemetry), t.SILVER_TELEMETRY),
+    ]
     if quarantine:
-        store.overwrite(cleaning.sales_quarantine(raw_sales), t.SALES_QUARANTINE)
-        store.overwrite(cleaning.telemetry_quarantine(raw_telemetry), t.TELEMETRY_QUARANTINE)
+        actions += [
+            lambda: store.overwrite(cleaning.sales_quarantine(raw_sales), t.SALES_QUARANTINE),
+            lambda: store.overwrite(cleaning.telemetry_quarantine(raw_telemetry), t.TELEMETRY_QUARANTINE),
+        ]
+    run_together(actions)
 
 
 def gold_refresh(lake: Lakehouse) -> None:
     """The four Gold reports from the stored Silver tables."""
     store = lake.store
     sales = store.read(t.SILVER_SALES)
-    store.overwrite(reports.customer_value(sales, ordered=False), t.GOLD_CUSTOMERS)
-    store.overwrite(reports.monthly_channel_sales(sales, ordered=False), t.GOLD_MONTHLY)
-    store.overwrite(reports.product_sales(sales, ordered=False), t.GOLD_PRODUCTS)
-    store.overwrite(reports.fleet_summary(store.read(t.SILVER_TELEMETRY), ordered=False), t.GOLD_FLEET)
+    telemetry = store.read(t.SILVER_TELEMETRY)
+    run_together(
+        [
+            lambda: store.overwrite(reports.customer_value(sales, ordered=False), t.GOLD_CUSTOMERS),
+            lambda: store.overwrite(reports.monthly_channel_sales(sales, ordered=False), t.GOLD_MONTHLY),
+            lambda: store.overwrite(reports.product_sales(sales, ordered=False), t.GOLD_PRODUCTS),
+            lambda: store.overwrite(reports.fleet_summary(telemetry, ordered=False), t.GOLD_FLEET),
+        ]
+    )
 
 
 def export_extracts(lake: Lakehouse) -> None:
     """One sorted single-file CSV extract per Gold report."""
-    for table, (_, order) in EXTRACTS.items():
-        export_csv(lake.store.read(table), lake.extract_path(table), order)
+    run_together(
+        [
+            (lambda table=table, order=order: export_csv(lake.store.read(table), lake.extract_path(table), order))
+            for table, (_, order) in EXTRACTS.items()
+        ]
+    )
 
 
 def medallion_refresh(
@@ -144,6 +164,9 @@ def same_multiset(left: DataFrame, right: DataFrame) -> bool:
     columns = right.columns
     if sorted(left.columns) != sorted(columns):
         return False
+    # Row counts first: cheap (Parquet footers) and decisive when they differ.
+    if left.count() != right.count():
+        return False
     a = left.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_a"))
     b = right.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_b"))
     cond = [a[c].eqNullSafe(b[c]) for c in columns]

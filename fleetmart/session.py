@@ -8,6 +8,8 @@ must write intermediate tables somewhere every executor can reach.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -86,3 +88,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/fleetmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(actions: list[Callable[[], object]]) -> None:
+    """Run independent Spark actions at the same time.
+
+    Each action is its own Spark job; submitting them from separate driver
+    threads lets the scheduler run their tasks side by side instead of
+    leaving executors idle while a small job finishes.  The first failure is
+    raised after all actions end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        for future in futures:
+            future.result()

@@ -68,27 +68,33 @@ class TableStore:
         """The table's current state."""
         return self.spark.read.format(self.fmt).load(self.path(name))
 
-    def exists(self, name: str) -> bool:
-        """Whether the table can be read; a missing table is not an error."""
+    def try_read(self, name: str) -> DataFrame | None:
+        """The table, or None when it does not exist (an empty folder included)."""
         try:
-            self.read(name).schema
-            return True
+            df = self.read(name)
+            df.schema
+            return df
         except AnalysisException as error:
             if is_missing_path(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return False
+                return None
             raise
 
+    def exists(self, name: str) -> bool:
+        """Whether the table can be read; a missing table is not an error."""
+        return self.try_read(name) is not None
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per name: ``table``, ``present`` and exact ``rows``.
 
-        Counting runs on the executors; a missing table reports
-        ``present = false`` and NULL rows instead of failing.
+        Counting runs on the executors, all tables in one job; a missing table
+        reports ``present = false`` and NULL rows instead of failing.
         """
         parts = []
         for name in names:
-            if self.exists(name):
+            table = self.try_read(name)
+            if table is not None:
                 parts.append(
-                    self.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+                    table.agg(F.count(F.lit(1)).alias("rows")).select(
                         F.lit(name).alias("table"), F.lit(True).alias("present"), F.col("rows")
                     )
                 )

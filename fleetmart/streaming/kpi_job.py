@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.operators.windows import APPROXIMATE, WINDOW_SIZE, fleet_window_kpis, newest_per_window
 from fleetmart.schemas import KPI_COLUMNS
+from fleetmart.session import run_together
 from fleetmart.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, is_missing_path
 from fleetmart.streaming.decode import decode_gps
 
@@ -76,7 +77,8 @@ def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFra
     """The ``foreachBatch`` function: stamp once, write log and CSV part.
 
     An empty result writes nothing.  The batch is persisted so the stateful
-    plan runs once for the emptiness check and both writes.
+    plan runs once for the emptiness check and both writes, which then run
+    side by side.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -91,18 +93,18 @@ def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFra
                     "processed_at": F.lit(processed_at).cast("timestamp"),
                 }
             )
-            (
-                stamped.write.format(fmt)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .save(outputs.log)
-            )
-            (
-                stamped.coalesce(1)
-                .write.mode("overwrite")
-                .options(**CSV_WRITE_OPTIONS)
-                .csv(csv_part_dir(outputs.csv, batch_id))
+            run_together(
+                [
+                    lambda: stamped.write.format(fmt)
+                    .mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id")
+                    .save(outputs.log),
+                    lambda: stamped.coalesce(1)
+                    .write.mode("overwrite")
+                    .options(**CSV_WRITE_OPTIONS)
+                    .csv(csv_part_dir(outputs.csv, batch_id)),
+                ]
             )
         finally:
             batch.unpersist()
