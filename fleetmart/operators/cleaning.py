@@ -90,6 +90,22 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     return duplicates.select(*columns).unionByName(judged.select(*columns))
 
 
+def key_conflicts(raw: DataFrame, key: str) -> DataFrame:
+    """Keys delivered more than once with disagreeing content.
+
+    ``copies`` counts the raw rows of a non-NULL key and ``variants`` the
+    distinct rows among them (NULL equal to NULL, text byte for byte); keys
+    whose copies are all identical are not reported.  Two aggregations, both
+    reduced map-side: distinct rows with their copy counts, then per key.
+    """
+    present = raw.where(F.col(key).isNotNull())
+    variants = present.groupBy(*present.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = variants.groupBy(key).agg(
+        F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("variants")
+    )
+    return per_key.where(F.col("variants") >= 2)
+
+
 # ----------------------------------------------------------------- customers
 
 

@@ -11,7 +11,7 @@ from fleetmart.operators import cleaning, reports
 from fleetmart.operators.windows import EXACT, fleet_window_kpis
 from fleetmart.plans import inputs
 from fleetmart.plans.refresh import Lakehouse
-from fleetmart.schemas import TELEMETRY_FILES
+from fleetmart.schemas import TELEMETRY_FIELDS, TELEMETRY_FILES
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
 from fleetmart.sources.exports import export_csv, read_export
@@ -61,6 +61,12 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store.read(t.TELEMETRY_QUARANTINE)
 
 
+def truck_event_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event ids delivered more than once with disagreeing fields."""
+    raw = inputs.truck_events(spark, data_dir).select(*TELEMETRY_FIELDS)
+    return cleaning.key_conflicts(raw, "event_id")
+
+
 def batch_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet KPIs per zone and 30-second window over cleaned telemetry."""
     telemetry = cleaning.clean_telemetry(inputs.truck_events(spark, data_dir))
@@ -222,3 +228,10 @@ BATCH_WINDOW_KPIS_SQL = window_kpis_sql(CLEAN_TELEMETRY_SQL, "ts", "CAST(NULL AS
 TELEMETRY_XML_SCAN_SQL = xml_events_sql()
 
 XML_FLEET_SUMMARY_SQL = fleet_summary_sql(clean_telemetry_sql(TELEMETRY_XML_SCAN_SQL))
+
+TRUCK_EVENT_CONFLICTS_SQL = """
+SELECT event_id, CAST(SUM(copies) AS BIGINT) AS copies, CAST(COUNT(*) AS BIGINT) AS variants
+FROM (SELECT event_id, truck_id, zone, status, speed, tons, yard_capacity, ts, COUNT(*) AS copies
+      FROM truck_events WHERE event_id IS NOT NULL GROUP BY ALL) v
+GROUP BY event_id HAVING COUNT(*) >= 2
+"""

@@ -144,15 +144,15 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale ids delivered more than once with disagreeing content.
 
-    Two aggregations: distinct raw rows with their copy counts, then per id
-    the number of variants and copies.  Both reduce map-side.
+    Ids whose copies are all identical are not reported.
     """
-    raw = inputs.sale_rows(spark, data_dir).where(F.col("sale_id").isNotNull())
-    variants = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = variants.groupBy("sale_id").agg(
-        F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("variants")
-    )
-    return per_id.where(F.col("variants") >= 2)
+    return cleaning.key_conflicts(inputs.sale_rows(spark, data_dir).select(*cleaning.SALE_COLUMNS), "sale_id")
+
+
+def customer_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids delivered more than once with disagreeing attributes."""
+    raw = inputs.customer_records(spark, data_dir).select("customer_id", *cleaning.CUSTOMER_ORDER)
+    return cleaning.key_conflicts(raw, "customer_id")
 
 
 def net_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +339,10 @@ FROM (SELECT *, CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS
       FROM ({CLEAN_SALES_SQL}) s) c
 WHERE expected_amount IS NOT NULL AND amount <> expected_amount
 """
+
+CUSTOMER_RECORD_CONFLICTS_SQL = """
+SELECT customer_id, CAST(SUM(copies) AS BIGINT) AS copies, CAST(COUNT(*) AS BIGINT) AS variants
+FROM (SELECT customer_id, segment, city, tenure_months, COUNT(*) AS copies
+      FROM customer_records WHERE customer_id IS NOT NULL GROUP BY ALL) v
+GROUP BY customer_id HAVING COUNT(*) >= 2
+"""

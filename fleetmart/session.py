@@ -18,7 +18,10 @@ from pyspark.sql import SparkSession
 # every lenient parse in the library is an explicit ``try_`` form.  AQE
 # coalesces small shuffles, splits skewed join partitions and turns a
 # sort-merge join into a broadcast join only when the runtime size of the
-# smaller side is below the broadcast threshold.
+# smaller side is below the broadcast threshold.  Streaming state lives in
+# RocksDB (off the JVM heap, spilled to local disk and checkpointed), which
+# keeps memory bounded when a long complete-mode run accumulates windows; the
+# provider is fixed by a query's first run on a checkpoint.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -30,6 +33,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

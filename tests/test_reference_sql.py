@@ -25,6 +25,9 @@ BATCH_CASES = [
     (sales_jobs.orphan_sales, sales_jobs.ORPHAN_SALES_SQL),
     (sales_jobs.sale_id_conflicts, sales_jobs.SALE_ID_CONFLICTS_SQL),
     (sales_jobs.gold_totals_check, sales_jobs.GOLD_TOTALS_CHECK_SQL),
+    (sales_jobs.net_amount_mismatches, sales_jobs.NET_AMOUNT_MISMATCHES_SQL),
+    (sales_jobs.customer_record_conflicts, sales_jobs.CUSTOMER_RECORD_CONFLICTS_SQL),
+    (fleet_jobs.truck_event_conflicts, fleet_jobs.TRUCK_EVENT_CONFLICTS_SQL),
     (fleet_jobs.clean_telemetry, fleet_jobs.CLEAN_TELEMETRY_SQL),
     (fleet_jobs.fleet_summary, fleet_jobs.FLEET_SUMMARY_SQL),
     (fleet_jobs.fleet_first_rows, fleet_jobs.FLEET_FIRST_ROWS_SQL),
