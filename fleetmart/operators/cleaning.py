@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.parsing import plain_decimal, plain_integer, strict_date, utc_timestamp
 from fleetmart.operators.dedup import ROW_ID, first_per_key, with_row_id
+from fleetmart.operators.joins import left_join_spreading_hot_keys
 from fleetmart.schemas import SALE_ROWS, TELEMETRY_FIELDS
 
 SALE_COLUMNS = [f.name for f in SALE_ROWS.fields]
@@ -126,15 +127,17 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_sales(sales: DataFrame, customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """Each clean sale with its customer's attributes and calendar year/month.
 
     A left join: unknown customers keep NULL attributes (the defaults belong
-    to known customers only).  No broadcast is forced; Spark broadcasts the
-    customers only when its measured size is under the broadcast threshold,
-    and otherwise AQE splits a hot customer's partition of the sales side.
+    to known customers only).  Customers holding a large share of the sales
+    are spread over several tasks (see :mod:`fleetmart.operators.joins`);
+    ``hot_customers`` names them, or they are detected on ``sales``.  No
+    broadcast is forced: Spark broadcasts the customers only when their
+    measured size is under the broadcast threshold.
     """
-    joined = sales.join(customers, "customer_id", "left")
+    joined = left_join_spreading_hot_keys(sales, customers, "customer_id", hot=hot_customers)
     return joined.select(
         "customer_id",
         "sale_id",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.operators import cleaning, reports
+from fleetmart.operators.joins import hot_keys
 from fleetmart.schemas import TELEMETRY_FIELDS
 from fleetmart.session import run_together
 from fleetmart.sources import tables as t
@@ -65,7 +66,9 @@ def silver_refresh(lake: Lakehouse, *, quarantine: bool = False) -> None:
     raw_sales = store.read(t.BRONZE_SALES)
     raw_telemetry = store.read(t.BRONZE_TELEMETRY)
     enriched = cleaning.enrich_sales(
-        cleaning.clean_sales(raw_sales), cleaning.clean_customers(store.read(t.BRONZE_CUSTOMERS))
+        cleaning.clean_sales(raw_sales),
+        cleaning.clean_customers(store.read(t.BRONZE_CUSTOMERS)),
+        hot_keys(raw_sales, "customer_id"),
     )
     actions = [
         lambda: store.overwrite(enriched, t.SILVER_SALES),

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from fleetmart.functions.exact import MONEY_SCALE, exact_sum, rounded, rounded_sum, sql_rounded
 from fleetmart.functions.retail import net_amount
 from fleetmart.operators import cleaning, reports
+from fleetmart.operators.joins import hot_keys
 from fleetmart.plans import inputs
 from fleetmart.plans.refresh import Lakehouse
 from fleetmart.session import new_workspace
@@ -45,7 +46,8 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched sales, written as the Silver sales table and read back."""
     lake = Lakehouse.at(spark, new_workspace(spark, "enrich-sales"))
     sales, customers = _clean_parts(spark, data_dir)
-    lake.store.overwrite(cleaning.enrich_sales(sales, customers), t.SILVER_SALES)
+    hot = hot_keys(inputs.sale_rows(spark, data_dir), "customer_id")
+    lake.store.overwrite(cleaning.enrich_sales(sales, customers, hot), t.SILVER_SALES)
     return lake.store.read(t.SILVER_SALES)
 
 

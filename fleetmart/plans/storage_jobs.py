@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.operators import cleaning
+from fleetmart.operators.joins import hot_keys
 from fleetmart.plans import inputs
 from fleetmart.plans.fleet_jobs import CLEAN_TELEMETRY_SQL, clean_telemetry_sql, fleet_summary_sql
 from fleetmart.plans.refresh import Lakehouse, bronze_report
@@ -76,9 +77,11 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_overwrite_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched sales overwritten into a table twice, then read back."""
     lake = Lakehouse.at(spark, new_workspace(spark, "overwrite"))
+    raw = inputs.sale_rows(spark, data_dir)
     enriched = cleaning.enrich_sales(
-        cleaning.clean_sales(inputs.sale_rows(spark, data_dir)),
+        cleaning.clean_sales(raw),
         cleaning.clean_customers(inputs.customer_records(spark, data_dir)),
+        hot_keys(raw, "customer_id"),
     )
     lake.store.overwrite(enriched, t.SILVER_SALES)
     lake.store.overwrite(enriched, t.SILVER_SALES)

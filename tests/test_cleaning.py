@@ -166,3 +166,20 @@ def test_cleaning_sales_is_idempotent(spark):
     )
     twice = cleaning.clean_sales(as_raw)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_hot_key_join_equals_plain_left_join(spark):
+    from fleetmart.operators.joins import hot_keys, left_join_spreading_hot_keys
+
+    rnd = random.Random(11)
+    # Made-up facts: key 7 holds about a third of the rows, plus NULL and
+    # unmatched keys; the dimension has one row per key except key 99.
+    facts = [(rnd.choice([7] * 10 + [1, 2, 3, None, 42] * 4), i, f"v{i % 5}") for i in range(3000)]
+    dims = [(k, f"d{k}") for k in (1, 2, 3, 7, 99)]
+    fact = spark.createDataFrame(facts, "k int, id int, v string")
+    dim = spark.createDataFrame(dims, "k int, name string")
+    assert 7 in hot_keys(fact, "k", 0.1)
+    spread = left_join_spreading_hot_keys(fact, dim, "k", splits=8)
+    plain = fact.join(dim, "k", "left")
+    assert spread.columns == ["k", "id", "v", "name"]
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
