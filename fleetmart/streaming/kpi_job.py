@@ -135,6 +135,7 @@ def start_kpi_job(
     watermark: str = WATERMARK_DELAY,
     fmt: str = "parquet",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the KPI job on a stream of broker records.
 
@@ -143,6 +144,12 @@ def start_kpi_job(
     events older than the bound and evict finished windows, which keeps state
     bounded on long runs.  ``available_now`` processes what is available and
     stops; otherwise a micro-batch runs every ``trigger_interval``.
+
+    The state holds one row per window and zone and arrives already reduced
+    by map-side partial aggregation, so the stateful stage needs few
+    partitions whatever the input rate: ``state_partitions`` defaults to the
+    cluster's default parallelism.  The number is fixed by the query's first
+    run on a checkpoint; a restart keeps it.
     """
     kpis = fleet_kpi_stream(records, distinct, window, watermark)
     writer = (
@@ -153,7 +160,16 @@ def start_kpi_job(
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    spark = records.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    # The query copies the session's settings when it starts; the shuffle
+    # partition count only needs to hold for that moment.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_until_caught_up(records: DataFrame, outputs: KpiOutputs, **options) -> None:
