@@ -146,16 +146,18 @@ def bronze_report(lake: Lakehouse, sales: DataFrame, customers: DataFrame, telem
         (t.BRONZE_CUSTOMERS, customers),
         (t.BRONZE_TELEMETRY, telemetry.select(*TELEMETRY_FIELDS)),
     ]
-    parts = []
-    for name, source in pairs:
-        stored = lake.store.read(name)
-        parts.append(
-            stored.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table"),
-                F.col("rows"),
-                F.lit(same_multiset(stored, source)).alias("matches"),
-            )
-        )
+    matches: dict[str, bool] = {}
+
+    def check(name: str, source: DataFrame) -> None:
+        matches[name] = same_multiset(lake.store.read(name), source)
+
+    run_together([lambda name=name, source=source: check(name, source) for name, source in pairs])
+    parts = [
+        lake.store.read(name)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table"), F.col("rows"), F.lit(matches[name]).alias("matches"))
+        for name, _ in pairs
+    ]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

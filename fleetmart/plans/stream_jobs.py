@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions.fleet import gps_message_json
 from fleetmart.operators.cleaning import clean_telemetry
 from fleetmart.operators.windows import APPROXIMATE, EXACT
 from fleetmart.plans import inputs
@@ -19,7 +20,6 @@ from fleetmart.plans.fleet_jobs import window_kpis_sql
 from fleetmart.plans.gps_jobs import GPS_DECODE_SQL
 from fleetmart.session import new_workspace
 from fleetmart.sources.messages import land_records, read_landed_stream, values_as_records
-from fleetmart.functions.fleet import gps_message_json
 from fleetmart.streaming import kpi_job
 from fleetmart.streaming.kpi_job import KpiOutputs
 
@@ -122,12 +122,9 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The final snapshot of the job equals the batch KPI
-# computation over the decoded events; truck counts are stated exactly (the
-# estimate equals them at the fleet sizes of the reference tables).
+# Reference SQL (DuckDB).  The final snapshot of the job with exact truck
+# counts equals the batch KPI computation over the decoded events.  The jobs
+# with estimated counts have no SQL statement of their result; a test checks
+# their estimate against these exact counts.
 
 LIVE_FLEET_KPIS_EXACT_SQL = window_kpis_sql(GPS_DECODE_SQL, "event_time")
-
-LATEST_KPI_WINDOWS_SQL = (
-    f"SELECT * FROM ({LIVE_FLEET_KPIS_EXACT_SQL}) k ORDER BY window_start DESC, zone ASC NULLS FIRST LIMIT 50"
-)

@@ -118,9 +118,14 @@ def read_xml_events(
     path: str,
     fields: Sequence[str] = TELEMETRY_FIELDS,
     row_tag: str = XML_ROW_TAG,
+    rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """XML files to one text row per event (see :func:`parse_xml_documents`)."""
-    return parse_xml_documents(read_xml_documents(spark, path), "body", fields, row_tag)
+    """XML files to one text row per event (see :func:`parse_xml_documents`).
+
+    ``fields`` and ``row_tag`` name the elements as the files spell them;
+    ``rename`` maps child names to the library's column names.
+    """
+    return _renamed(parse_xml_documents(read_xml_documents(spark, path), "body", fields, row_tag), rename)
 
 
 def write_xml(

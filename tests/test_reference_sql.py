@@ -56,7 +56,6 @@ BATCH_CASES = [
 STREAM_CASES = [
     (stream_jobs.live_fleet_kpis_exact, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
     (stream_jobs.kpi_stream_restart, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
-    (stream_jobs.latest_kpi_windows, stream_jobs.LATEST_KPI_WINDOWS_SQL),
     (stream_jobs.telemetry_stream_replay, fleet_jobs.BATCH_WINDOW_KPIS_SQL),
 ]
 
@@ -93,15 +92,23 @@ def test_jobs_match_sql_at_larger_size(spark, sf001, job, sql):
     _check(spark, sf001, job, sql)
 
 
-def test_live_estimate_stays_within_bound(spark, sf0001):
-    estimated = {
-        (r["window_start"], r["zone"]): r["active_trucks"] for r in stream_jobs.live_fleet_kpis(spark, sf0001).collect()
-    }
+@pytest.mark.parametrize("job", [stream_jobs.live_fleet_kpis, stream_jobs.kpi_log_current], ids=["live", "current"])
+def test_live_estimate_stays_within_bound(spark, sf001, job):
+    got = {(r["window_start"], r["zone"]): tuple(r) for r in job(spark, sf001).collect()}
+    _, exact_rows = duckdb_rows(sf001, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL)
+    exact = {(r[0], r[2]): r for r in exact_rows}
+    assert set(got) == set(exact)
+    for key, row in exact.items():
+        estimate = got[key][3]
+        assert abs(estimate - row[3]) <= max(2, 0.15 * row[3])
+        assert got[key][:3] + got[key][4:] == tuple(row[:3]) + tuple(row[4:])
+
+
+def test_latest_windows_are_the_newest_fifty(spark, sf0001):
+    rows = stream_jobs.latest_kpi_windows(spark, sf0001).collect()
     _, exact_rows = duckdb_rows(sf0001, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL)
-    exact = {(r[0], r[2]): r[3] for r in exact_rows}
-    assert set(estimated) == set(exact)
-    for key, value in exact.items():
-        assert abs(estimated[key] - value) <= max(2, 0.15 * value)
+    newest = sorted(exact_rows, key=lambda r: (-r[0].timestamp(), r[2] is not None, r[2] or ""))[:50]
+    assert [(r["window_start"], r["zone"]) for r in rows] == [(r[0], r[2]) for r in newest]
 
 
 def test_odd_tables_when_present(spark, data_root):

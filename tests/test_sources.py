@@ -144,3 +144,20 @@ def test_number_lines_across_partitions(spark):
     assert [r["line"] for r in got] == list(range(1, 1001))
     assert [r["v"] for r in got] == list(range(1000))
 
+
+
+def test_xml_in_spanish_layout_loads_with_renames(spark, scratch):
+    from fleetmart.schemas import SPANISH_TELEMETRY_COLUMNS
+
+    folder = os.path.join(scratch, "telemetria")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.xml"), "w", encoding="utf-8") as handle:
+        handle.write(
+            "<telemetria><evento><id_evento>5</id_evento><id_camion>CAM-5</id_camion><zona>SUR</zona>"
+            "<estado>ACTIVO</estado><velocidad>30</velocidad><toneladas>2</toneladas>"
+            "<capacidad_patio>50</capacidad_patio><timestamp>2025-11-14 08:00:00</timestamp></evento></telemetria>"
+        )
+    spanish = [k for k, v in SPANISH_TELEMETRY_COLUMNS.items() if v in TELEMETRY_FIELDS]
+    df = read_xml_events(spark, folder, spanish, "evento", SPANISH_TELEMETRY_COLUMNS)
+    assert df.columns == TELEMETRY_FIELDS
+    assert [tuple(r) for r in df.collect()] == [("5", "CAM-5", "SUR", "ACTIVO", "30", "2", "50", "2025-11-14 08:00:00")]
