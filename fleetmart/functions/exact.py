@@ -83,7 +83,7 @@ def rounded_mean(c: Column | str, scale: int) -> Column:
 
 
 def sql_rounded(total: str, count: str | None, scale: int) -> str:
-    """The SQL text of :func:`rounded`, for reference queries in DuckDB.
+    """The SQL text of :func:`rounded`, for SQL statements of results in DuckDB.
 
     ``total`` is a SQL expression for an exact decimal sum at ``scale``;
     ``count`` the SQL expression of the count, or None.

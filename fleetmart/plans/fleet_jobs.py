@@ -114,7 +114,7 @@ def telemetry_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the raw tables.
+# SQL statement of the result (DuckDB), over views named after the raw tables.
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _INTEGER = r"[+-]?[0-9]+"

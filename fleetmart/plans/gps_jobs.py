@@ -54,7 +54,7 @@ def gps_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over a view ``gps_messages`` of the captured topic.
+# SQL statement of the result (DuckDB), over a view ``gps_messages`` of the captured topic.
 
 _DATETIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 

@@ -206,7 +206,7 @@ def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the raw tables.  Each
+# SQL statement of the result (DuckDB), over views named after the raw tables.  Each
 # constant states what the job of the same name returns.
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"

@@ -119,7 +119,7 @@ def telemetry_xml_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), over views named after the raw tables.
+# SQL statement of the result (DuckDB), over views named after the raw tables.
 
 
 def _counts_sql(telemetry_present: bool, with_presence: bool = False) -> str:

@@ -122,7 +122,7 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).  The final snapshot of the job with exact truck
+# SQL statement of the result (DuckDB).  The final snapshot of the job with exact truck
 # counts equals the batch KPI computation over the decoded events.  The jobs
 # with estimated counts have no SQL statement of their result; a test checks
 # their estimate against these exact counts.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes over the same tables."""
+"""Every job with a SQL statement of its result returns what DuckDB computes over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from fleetmart.plans import fleet_jobs, gps_jobs, sales_jobs, storage_jobs, stream_jobs
-from oracle import differences, duckdb_rows
+from sql_check import differences, duckdb_rows
 
 BATCH_CASES = [
     (sales_jobs.clean_sales, sales_jobs.CLEAN_SALES_SQL),
