@@ -62,13 +62,13 @@ def _replay(
 def live_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final complete snapshot of the live KPI job (approximate truck counts)."""
     outputs = _replay(spark, data_dir, "live-kpis", distinct=APPROXIMATE)
-    return kpi_job.current_kpis(spark, outputs)
+    return kpi_job.final_snapshot(spark, outputs)
 
 
 def live_fleet_kpis_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final complete snapshot with exact distinct truck counts."""
     outputs = _replay(spark, data_dir, "live-kpis-exact", distinct=EXACT)
-    return kpi_job.current_kpis(spark, outputs)
+    return kpi_job.final_snapshot(spark, outputs)
 
 
 def kpi_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def kpi_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest window and zone rows of the final snapshot."""
     outputs = _replay(spark, data_dir, "kpi-latest", distinct=APPROXIMATE)
-    return kpi_job.latest_windows(kpi_job.current_kpis(spark, outputs))
+    return kpi_job.latest_windows(kpi_job.final_snapshot(spark, outputs))
 
 
 def kpi_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def kpi_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _replay(
         spark, data_dir, "kpi-restart", distinct=EXACT, stop_after_slice=REPLAY_SLICES // 2 - 1
     )
-    return kpi_job.current_kpis(spark, outputs)
+    return kpi_job.final_snapshot(spark, outputs)
 
 
 def kpi_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     records = values_as_records(telemetry.select(gps_message_json().alias("value")))
     land_records(records, landing, 1)
     kpi_job.run_until_caught_up(read_landed_stream(spark, landing), outputs, distinct=EXACT)
-    return kpi_job.current_kpis(spark, outputs)
+    return kpi_job.final_snapshot(spark, outputs)
 
 
 # --------------------------------------------------------------------------

@@ -12,6 +12,7 @@ The checkpoint restores offsets, aggregation state and batch numbering.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -192,10 +193,39 @@ def read_log(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") ->
 
 
 def current_kpis(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") -> DataFrame:
-    """Current values: the newest logged row per window and zone."""
+    """Current values: the newest logged row per window and zone.
+
+    Valid for any output mode; reads the whole log.
+    """
     return newest_per_window(read_log(spark, outputs, fmt))
 
 
+def newest_batch_id(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") -> int | None:
+    """The largest batch id in the log, from its file listing (no data read)."""
+    try:
+        files = spark.read.format(fmt).load(outputs.log).inputFiles()
+    except AnalysisException as error:
+        if is_missing_path(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+    ids = [int(m.group(1)) for f in files if (m := re.search(r"batch_id=(\d+)", f))]
+    return max(ids) if ids else None
+
+
+def final_snapshot(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") -> DataFrame:
+    """The newest snapshot of a complete-mode job.
+
+    In complete mode every logged batch holds the whole result, so the newest
+    batch alone is current: only its partition of the log is read, however
+    long the job has run.
+    """
+    newest = newest_batch_id(spark, outputs, fmt)
+    log = read_log(spark, outputs, fmt)
+    if newest is None:
+        return log.select(*KPI_COLUMNS)
+    return log.where(F.col("batch_id") == F.lit(newest)).select(*KPI_COLUMNS)
+
+
 def read_csv_log(spark: SparkSession, outputs: KpiOutputs) -> DataFrame:
     """Every CSV part of the extract, each read with its own header."""
     return spark.read.schema(STAMPED_KPI_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{outputs.csv}/batch_*")
