@@ -47,12 +47,12 @@ def _replay(
     landing = f"{root}/landing"
     records = inputs.gps_records(spark, data_dir)
     last = REPLAY_SLICES - 1 if stop_after_slice is None else stop_after_slice
-    land_records(records, landing, REPLAY_SLICES, 0, last)
+    staging = land_records(records, landing, REPLAY_SLICES, 0, last)
     kpi_job.run_until_caught_up(
         read_landed_stream(spark, landing), outputs, distinct=distinct, output_mode=output_mode
     )
     if stop_after_slice is not None:
-        land_records(records, landing, REPLAY_SLICES, stop_after_slice + 1, REPLAY_SLICES - 1)
+        land_records(records, landing, REPLAY_SLICES, stop_after_slice + 1, REPLAY_SLICES - 1, staging)
         kpi_job.run_until_caught_up(
             read_landed_stream(spark, landing), outputs, distinct=distinct, output_mode=output_mode
         )

@@ -9,6 +9,8 @@ the decoding and KPI code does not know which one it reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,22 +59,28 @@ def land_records(
     first_slice: int = 0,
     last_slice: int | None = None,
     staging_dir: str | None = None,
-) -> int:
+    files_per_slice: int = 1,
+) -> str:
     """Land broker records as files, slice by slice in broker-time order.
 
     The records are cut at approximate quantiles of ``timestamp`` into
     ``slices`` slices of about equal size (a few very late records do not
     leave every other slice empty); each slice is appended to ``landing_dir``
-    as its own file, so a file stream with ``maxFilesPerTrigger=1`` replays
-    the topic one slice per micro-batch.  The slices are first written once,
-    partitioned by slice, to ``staging_dir`` so that landing each slice reads
-    only its own partition.  Landing a range of slices (``first_slice`` to
-    ``last_slice``) lets a replay deliver part of the topic now and the rest
-    later.  Returns the number of slices landed.
+    as ``files_per_slice`` files, so a file stream with ``maxFilesPerTrigger``
+    equal to ``files_per_slice`` replays the topic one slice per micro-batch
+    (raise it for large topics so no single task writes a whole slice).
+
+    The slices are first written once, partitioned by slice, to a staging
+    folder so that landing each slice reads only its own partition.  A first
+    call (``staging_dir`` None) creates a new, uniquely named staging folder
+    next to ``landing_dir`` and returns its path; a later call passes that
+    path back to land the remaining slices (``first_slice`` to
+    ``last_slice``), which lets a replay deliver part of the topic now and
+    the rest later.
     """
-    staging = staging_dir or f"{landing_dir.rstrip('/')}_staging"
     last_slice = slices - 1 if last_slice is None else last_slice
-    if first_slice == 0:
+    if staging_dir is None:
+        staging_dir = f"{landing_dir.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
         micros = records.select(F.unix_micros("timestamp").cast("double").alias("_t"))
         fractions = [i / slices for i in range(1, slices)]
         cuts = micros.approxQuantile("_t", fractions, 0.001) if fractions else []
@@ -80,14 +88,14 @@ def land_records(
         for cut in cuts:
             slice_index = slice_index + F.when(F.unix_micros("timestamp") > F.lit(cut), 1).otherwise(0)
         sliced = records.withColumn("_slice", slice_index.cast("int"))
-        sliced.write.mode("overwrite").partitionBy("_slice").parquet(staging)
+        sliced.write.mode("errorifexists").partitionBy("_slice").parquet(staging_dir)
     spark = records.sparkSession
-    landed = 0
     for index in range(first_slice, last_slice + 1):
-        part = spark.read.parquet(staging).where(F.col("_slice") == index).drop("_slice")
-        part.select(*[f.name for f in BROKER_RECORDS.fields]).coalesce(1).write.mode("append").parquet(landing_dir)
-        landed += 1
-    return landed
+        part = spark.read.parquet(staging_dir).where(F.col("_slice") == index).drop("_slice")
+        part.select(*[f.name for f in BROKER_RECORDS.fields]).coalesce(files_per_slice).write.mode(
+            "append"
+        ).parquet(landing_dir)
+    return staging_dir
 
 
 def values_as_records(values: DataFrame, topic: str = GPS_TOPIC) -> DataFrame:
