@@ -120,12 +120,23 @@ def read_xml_events(
     row_tag: str = XML_ROW_TAG,
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """XML files to one text row per event (see :func:`parse_xml_documents`).
+    """XML files to one text row per row element, as :func:`parse_xml_documents`.
 
+    Uses Spark's XML reader, which streams through each file and splits large
+    ones between tasks, so no document is ever held whole in one row.  Every
+    child is read as a list of texts and the first occurrence kept, spaces
+    included.  The reader matches ``row_tag`` elements at any depth, which is
+    the same as matching direct children of the root for flat documents.
     ``fields`` and ``row_tag`` name the elements as the files spell them;
     ``rename`` maps child names to the library's column names.
     """
-    return _renamed(parse_xml_documents(read_xml_documents(spark, path), "body", fields, row_tag), rename)
+    row = T.StructType([T.StructField(f, T.ArrayType(T.StringType())) for f in fields])
+    rows = (
+        spark.read.schema(row)
+        .options(rowTag=row_tag, ignoreSurroundingSpaces="false", mode="PERMISSIVE", encoding="UTF-8")
+        .xml(path)
+    )
+    return _renamed(rows.select(*[F.element_at(F.col(f), 1).alias(f) for f in fields]), rename)
 
 
 def write_xml(

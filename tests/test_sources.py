@@ -161,3 +161,13 @@ def test_xml_in_spanish_layout_loads_with_renames(spark, scratch):
     df = read_xml_events(spark, folder, spanish, "evento", SPANISH_TELEMETRY_COLUMNS)
     assert df.columns == TELEMETRY_FIELDS
     assert [tuple(r) for r in df.collect()] == [("5", "CAM-5", "SUR", "ACTIVO", "30", "2", "50", "2025-11-14 08:00:00")]
+
+
+def test_file_reader_matches_document_parser(spark, sf0001, scratch):
+    files = spark.read.parquet(os.path.join(sf0001, "telemetry_files.parquet"))
+    folder = os.path.join(scratch, "xml-files")
+    os.makedirs(folder)
+    for i, row in enumerate(files.select("body").collect()):
+        with open(os.path.join(folder, f"doc{i}.xml"), "w", encoding="utf-8") as handle:
+            handle.write(row["body"])
+    assert _bag(read_xml_events(spark, folder).collect()) == _bag(parse_xml_documents(files).collect())
