@@ -98,6 +98,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     live.add_argument("--out", required=True, help="root of the KPI log, CSV parts and checkpoint")
     live.add_argument("--exact", action="store_true", help="exact distinct truck counts")
     live.add_argument("--mode", choices=["complete", "update"], default="complete")
+    live.add_argument("--max-offsets-per-trigger", type=int, help="bound on messages per micro-batch")
+    live.add_argument("--min-partitions", type=int, help="Spark tasks to split the topic into")
 
     args = parser.parse_args(argv)
     spark = _session()
@@ -112,7 +114,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         counts.show(truncate=False)
     else:
         query = start_kpi_job(
-            read_kafka_stream(spark, args.bootstrap, args.topic),
+            read_kafka_stream(
+                spark, args.bootstrap, args.topic, args.max_offsets_per_trigger, args.min_partitions
+            ),
             KpiOutputs.under(args.out),
             distinct=EXACT if args.exact else APPROXIMATE,
             output_mode=args.mode,

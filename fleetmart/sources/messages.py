@@ -31,16 +31,32 @@ def broker_records(captured: DataFrame) -> DataFrame:
     return renamed.select(*[f.name for f in BROKER_RECORDS.fields if f.name in renamed.columns])
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = GPS_TOPIC) -> DataFrame:
-    """Subscribe from the earliest offset, tolerating offsets lost to retention."""
-    return (
+def read_kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str = GPS_TOPIC,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Subscribe from the earliest offset, tolerating offsets lost to retention.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch (a backlog is then
+    worked off in several batches instead of one huge one);
+    ``min_partitions`` splits the topic's few partitions into more Spark
+    tasks when the message rate needs more parallelism than the topic has.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def read_landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
