@@ -73,7 +73,8 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     ``bad_amount`` a survivor whose amount is not a number above zero.  Each
     raw row is tagged with a row id so that identical copies stay apart
     without collecting any group: the non-survivors are found with an anti
-    join on that id, which spreads evenly whatever the key skew.
+    join on that id, which spreads evenly whatever the key skew.  ``raw``
+    should be a table or file read, so that both uses see the same ids.
     """
     tagged = with_row_id(raw.select(*SALE_COLUMNS))
     survivors = first_per_key(tagged, ["sale_id"], order=SALE_COLUMNS[1:], payload=[ROW_ID])

@@ -47,6 +47,8 @@ def with_row_id(df: DataFrame, name: str = ROW_ID) -> DataFrame:
 
     The id comes from the partition index and the position within the
     partition, so rescanning the same files gives the same ids; it lets a job
-    tell apart rows that are otherwise identical without grouping them.
+    tell apart rows that are otherwise identical without grouping them.  Tag
+    a table or file read, not the output of a shuffle: row order inside a
+    shuffle partition may change when a task is recomputed.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
