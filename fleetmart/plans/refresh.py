@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions.exact import MONEY_SCALE, rounded_sum
 from fleetmart.operators import cleaning, reports
 from fleetmart.operators.joins import hot_keys
 from fleetmart.schemas import TELEMETRY_FIELDS
@@ -114,21 +115,57 @@ def medallion_refresh(
     telemetry: DataFrame,
     *,
     quarantine: bool = False,
+    check_totals: bool = False,
 ) -> DataFrame:
     """Full rebuild of the nine tables and four extracts.
 
     ``telemetry`` may be empty (an absent input read with
     :func:`fleetmart.sources.files.optional_scan`): the telemetry tables and
-    the fleet extract are then overwritten with empty content.  Returns one
-    row per stored table with its row count after the refresh.
+    the fleet extract are then overwritten with empty content.  With
+    ``check_totals`` the run fails before exporting when the stored Gold
+    reports do not carry Silver's grand total (see :func:`stored_totals`).
+    Returns one row per stored table with its row count after the refresh.
     """
     bronze_ingest(lake, sales, customers, telemetry)
     silver_refresh(lake, quarantine=quarantine)
     gold_refresh(lake)
+    if check_totals:
+        totals = stored_totals(lake).first()
+        if not totals["consistent"]:
+            raise ValueError(f"Gold grand totals disagree with Silver: {totals.asDict()}")
     export_extracts(lake)
     return table_counts(lake)
 
 
+def stored_totals(lake: Lakehouse) -> DataFrame:
+    """Grand totals of Silver sales and of the three stored sales reports.
+
+    One row: the exact sums of Silver ``amount`` and of each report's money
+    column, rounded half up to cents, and whether all four agree.  Reads one
+    column of Silver and the small Gold tables.
+    """
+    store = lake.store
+    sources = [
+        ("silver_total", store.read(t.SILVER_SALES), "amount"),
+        ("customers_total", store.read(t.GOLD_CUSTOMERS), "total_spent"),
+        ("monthly_total", store.read(t.GOLD_MONTHLY), "total_sales"),
+        ("products_total", store.read(t.GOLD_PRODUCTS), "total_sales"),
+    ]
+    parts = [
+        frame.agg(rounded_sum(column, MONEY_SCALE).alias("_value")).select(F.lit(name).alias("_name"), "_value")
+        for name, frame, column in sources
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    names = [name for name, _, _ in sources]
+    totals = stacked.agg(*[F.max(F.when(F.col("_name") == n, F.col("_value"))).alias(n) for n in names])
+    agree = F.col(names[0]).eqNullSafe(F.col(names[1]))
+    for other in names[2:]:
+        agree = agree & F.col(names[0]).eqNullSafe(F.col(other))
+    return totals.select(*names, agree.alias("consistent"))
+
+
 def table_counts(lake: Lakehouse) -> DataFrame:
     """``table`` and ``rows`` for the nine refresh tables."""
     return lake.store.row_counts(t.REFRESH_TABLES).select("table", "rows")
