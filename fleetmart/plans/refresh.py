@@ -201,11 +201,21 @@ def bronze_report(lake: Lakehouse, sales: DataFrame, customers: DataFrame, telem
     return result
 
 
-def same_multiset(left: DataFrame, right: DataFrame) -> bool:
-    """True when both tables hold the same rows the same number of times."""
+def same_multiset(left: DataFrame, right: DataFrame, exact: bool = True) -> bool:
+    """True when both tables hold the same rows the same number of times.
+
+    ``exact`` compares the rows themselves: each side is counted per distinct
+    row (reduced map-side) and the two are matched with a full outer join.
+    ``exact=False`` compares the row count and two order-independent sums of
+    64-bit row hashes instead; one pass over each table and no shuffle, for
+    tables too large to compare row by row.  It never reports a difference
+    where there is none, and misses a real one only on a hash collision.
+    """
     columns = right.columns
     if sorted(left.columns) != sorted(columns):
         return False
+    if not exact:
+        return _fingerprint(left.select(*columns)) == _fingerprint(right.select(*columns))
     # Row counts first: cheap (Parquet footers) and decisive when they differ.
     if left.count() != right.count():
         return False
@@ -216,3 +226,12 @@ def same_multiset(left: DataFrame, right: DataFrame) -> bool:
         ~F.coalesce(F.col("_a") == F.col("_b"), F.lit(False))
     )
     return mismatches.isEmpty()
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and two sums of independent row hashes (exact decimal sums)."""
+    cells = [F.col(c) for c in df.columns]
+    first = F.xxhash64(*cells).cast("decimal(20,0)")
+    second = F.xxhash64(F.lit("fingerprint"), *cells).cast("decimal(20,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(first), F.sum(second)).first()
+    return tuple(row)
