@@ -66,13 +66,17 @@ def silver_refresh(lake: Lakehouse, *, quarantine: bool = False) -> None:
     store = lake.store
     raw_sales = store.read(t.BRONZE_SALES)
     raw_telemetry = store.read(t.BRONZE_TELEMETRY)
-    enriched = cleaning.enrich_sales(
-        cleaning.clean_sales(raw_sales),
-        cleaning.clean_customers(store.read(t.BRONZE_CUSTOMERS)),
-        hot_keys(raw_sales, "customer_id"),
-    )
+
+    def enriched_sales() -> None:
+        enriched = cleaning.enrich_sales(
+            cleaning.clean_sales(raw_sales),
+            cleaning.clean_customers(store.read(t.BRONZE_CUSTOMERS)),
+            hot_keys(raw_sales, "customer_id"),
+        )
+        store.overwrite(enriched, t.SILVER_SALES)
+
     actions = [
-        lambda: store.overwrite(enriched, t.SILVER_SALES),
+        enriched_sales,
         lambda: store.overwrite(cleaning.clean_telemetry(raw_telemetry), t.SILVER_TELEMETRY),
     ]
     if quarantine:
