@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetmart.functions.fleet import alert_flag
 from fleetmart.functions.parsing import is_json_object, utc_timestamp, utf8_text
@@ -20,25 +21,49 @@ from fleetmart.schemas import GPS_PAYLOAD
 
 EVENT_COLUMNS = [f.name for f in GPS_PAYLOAD.fields] + ["event_time"]
 
+# Text fields of the payload.  Spark's JSON reader gives the text of any JSON
+# value for a declared text field (a number 123 reads as "123"), while a value
+# of the wrong JSON type must read as NULL.  The text fields are therefore
+# parsed as variants, whose JSON type is checked before taking their text.
+TEXT_FIELDS = [f.name for f in GPS_PAYLOAD.fields if isinstance(f.dataType, T.StringType)]
+PARSE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.name in TEXT_FIELDS else f for f in GPS_PAYLOAD.fields]
+)
+
 REASON_NOT_JSON = "not_json"
 REASON_NO_EVENT_TIME = "no_event_time"
 
 
-def _payload(value: Column) -> Column:
-    text = utf8_text(value)
+def _payload(text: Column) -> Column:
+    """The declared payload fields as one struct (a single JSON parse)."""
     trimmed = F.trim(text)
-    # Cheap shape checks guard the single JSON parse: trailing text after the
-    # object, or invalid UTF-8, leaves every field NULL.
+    # Cheap shape checks guard the parse: trailing text after the object, or
+    # invalid UTF-8, leaves every field NULL.
     whole = F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.from_json(text, GPS_PAYLOAD))
+    return F.when(whole, F.from_json(text, PARSE_SCHEMA))
+
+
+def _field(name: str) -> Column:
+    """A payload field with its declared type; text only when the JSON value is text."""
+    value = F.col(f"_p.{name}")
+    if name in TEXT_FIELDS:
+        value = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+    return value.alias(name)
+
+
+def _typed_payload(records: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
+    """The broker columns in ``keep``, the message text and the typed fields."""
+    text = utf8_text(F.col(value))
+    parsed = records.select(*keep, text.alias("_text"), _payload(text).alias("_p"))
+    return parsed.select(*keep, "_text", *[_field(f.name) for f in GPS_PAYLOAD.fields])
 
 
 def decode_gps(records: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Typed GPS events with ``event_time``; broker columns dropped unless kept."""
-    parsed = records.select(*[F.col(k) for k in keep], _payload(F.col(value)).alias("_p"))
-    events = parsed.select(
-        *[F.col(f"_p.{f.name}").alias(f.name) for f in GPS_PAYLOAD.fields],
-        utc_timestamp(F.col("_p.ts")).alias("event_time"),
+    typed = _typed_payload(records, value, keep)
+    events = typed.select(
+        *[F.col(f.name) for f in GPS_PAYLOAD.fields],
+        utc_timestamp(F.col("ts")).alias("event_time"),
         *[F.col(k) for k in keep],
     )
     return events.where(F.col("event_time").isNotNull())
@@ -58,11 +83,9 @@ def malformed_records(records: DataFrame) -> DataFrame:
     object, else ``no_event_time`` when ``ts`` is absent, null, not a string
     or not a valid ``yyyy-MM-dd HH:mm:ss``.
     """
-    text = utf8_text(F.col("value"))
-    event_time = utc_timestamp(F.col("_p.ts"))
-    judged = records.select("partition", "offset", text.alias("_text"), _payload(F.col("value")).alias("_p"))
+    judged = _typed_payload(records, "value", ["partition", "offset"])
     reason = F.when(~is_json_object(F.col("_text")), F.lit(REASON_NOT_JSON)).when(
-        event_time.isNull(), F.lit(REASON_NO_EVENT_TIME)
+        utc_timestamp(F.col("ts")).isNull(), F.lit(REASON_NO_EVENT_TIME)
     )
     return (
         judged.select(
