@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS, TELEMETRY_FIELDS, TRUCK_EVENTS
 from fleetmart.sources.exports import export_csv, number_lines, read_export
 from fleetmart.sources.files import (
@@ -171,3 +173,23 @@ def test_file_reader_matches_document_parser(spark, sf0001, scratch):
         with open(os.path.join(folder, f"doc{i}.xml"), "w", encoding="utf-8") as handle:
             handle.write(row["body"])
     assert _bag(read_xml_events(spark, folder).collect()) == _bag(parse_xml_documents(files).collect())
+
+
+def test_multi_part_extract_is_sorted_across_parts(spark, scratch):
+    df = spark.range(0, 5000, 1, 6).select((F.col("id") * 7919 % 5000).alias("k"))
+    path = os.path.join(scratch, "parts")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep several range partitions for this small input
+    try:
+        export_csv(df, path, [("k", False)], single_file=False)
+    finally:
+        spark.conf.set(key, previous)
+    parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
+    assert len(parts) > 1
+    values = []
+    for part in parts:
+        lines = open(part, encoding="utf-8").read().splitlines()
+        assert lines[0] == "k"
+        values += [int(v) for v in lines[1:]]
+    assert values == sorted(values) and len(values) == 5000
