@@ -23,7 +23,7 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
 def component_of_nodes(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (columns ``a`` and ``b``) can reach.
 
-    Returns ``node`` and ``root`` for every node with a link to another one.
+    Returns ``node`` and ``root`` for every node that can reach a smaller one.
     Large-star and small-star steps alternate: every node's neighbours are linked
     to the smallest of them, until only stars around the roots are left.  A step
     keeps one link per neighbour, so the graph never grows.

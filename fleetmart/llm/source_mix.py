@@ -87,6 +87,6 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, mo
     taken = mix_sources(documents, weights, most_repeats)
     copies = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
     copies = copies.filter("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    matched = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    repeated = matched.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[matched[c] for c in documents.columns])
+    whole = documents.select(F.struct("*").alias("document"))  # keeps the documents' own column names apart
+    matched = whole.join(copies, F.col("document.doc_id").eqNullSafe(F.col("taken_id")))
+    return matched.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
