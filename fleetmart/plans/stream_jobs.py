@@ -19,7 +19,7 @@ from fleetmart.plans import inputs
 from fleetmart.plans.fleet_jobs import window_kpis_sql
 from fleetmart.plans.gps_jobs import GPS_DECODE_SQL
 from fleetmart.session import new_workspace
-from fleetmart.sources.messages import land_records, read_landed_stream, values_as_records
+from fleetmart.sources.messages import land_records, read_landed_stream, slice_files, values_as_records
 from fleetmart.streaming import kpi_job
 from fleetmart.streaming.kpi_job import KpiOutputs
 
@@ -47,14 +47,15 @@ def _replay(
     landing = f"{root}/landing"
     records = inputs.gps_records(spark, data_dir)
     last = REPLAY_SLICES - 1 if stop_after_slice is None else stop_after_slice
-    staging = land_records(records, landing, REPLAY_SLICES, 0, last)
+    files = slice_files(records, REPLAY_SLICES)
+    staging = land_records(records, landing, REPLAY_SLICES, 0, last, files_per_slice=files)
     kpi_job.run_until_caught_up(
-        read_landed_stream(spark, landing), outputs, distinct=distinct, output_mode=output_mode
+        read_landed_stream(spark, landing, files), outputs, distinct=distinct, output_mode=output_mode
     )
     if stop_after_slice is not None:
-        land_records(records, landing, REPLAY_SLICES, stop_after_slice + 1, REPLAY_SLICES - 1, staging)
+        land_records(records, landing, REPLAY_SLICES, stop_after_slice + 1, REPLAY_SLICES - 1, staging, files)
         kpi_job.run_until_caught_up(
-            read_landed_stream(spark, landing), outputs, distinct=distinct, output_mode=output_mode
+            read_landed_stream(spark, landing, files), outputs, distinct=distinct, output_mode=output_mode
         )
     return outputs
 
@@ -116,8 +117,9 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = f"{root}/landing"
     telemetry = clean_telemetry(inputs.truck_events(spark, data_dir))
     records = values_as_records(telemetry.select(gps_message_json().alias("value")))
-    land_records(records, landing, 1)
-    kpi_job.run_until_caught_up(read_landed_stream(spark, landing), outputs, distinct=EXACT)
+    files = slice_files(telemetry, 1)
+    land_records(records, landing, 1, files_per_slice=files)
+    kpi_job.run_until_caught_up(read_landed_stream(spark, landing, files), outputs, distinct=EXACT)
     return kpi_job.final_snapshot(spark, outputs)
 
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume.  Time zone UTC makes window bounds and extracts
@@ -57,10 +58,10 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    # A reused session keeps its startup settings; SQL settings can still be
-    # applied at runtime.
+    # A reused session keeps its startup settings, static SQL settings among them;
+    # the others can still be applied at runtime.
     for key, value in conf.items():
-        if key.startswith("spark.sql."):
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 
@@ -102,9 +103,11 @@ def run_together(actions: list[Callable[[], object]]) -> None:
     Each action is its own Spark job; submitting them from separate driver
     threads lets the scheduler run their tasks side by side instead of
     leaving executors idle while a small job finishes.  The first failure is
-    raised after all actions end.
+    raised after all actions end.  The threads belong to the caller's job group, so
+    that cancelling it, as stopping a stream does, also cancels their jobs.
     """
+    target = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(action) for action in actions]
+        futures = [pool.submit(target(action)) for action in actions]
         for future in futures:
             future.result()

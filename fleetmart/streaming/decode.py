@@ -16,46 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetmart.functions.fleet import alert_flag
-from fleetmart.functions.parsing import is_json_object, utc_timestamp, utf8_text
+from fleetmart.functions.parsing import json_object, utc_timestamp, utf8_text
 from fleetmart.schemas import GPS_PAYLOAD
 
 EVENT_COLUMNS = [f.name for f in GPS_PAYLOAD.fields] + ["event_time"]
 
-# Text fields of the payload.  Spark's JSON reader gives the text of any JSON
-# value for a declared text field (a number 123 reads as "123"), while a value
-# of the wrong JSON type must read as NULL.  The text fields are therefore
-# parsed as variants, whose JSON type is checked before taking their text.
-TEXT_FIELDS = [f.name for f in GPS_PAYLOAD.fields if isinstance(f.dataType, T.StringType)]
-PARSE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.VariantType()) if f.name in TEXT_FIELDS else f for f in GPS_PAYLOAD.fields]
-)
+# Every field is parsed as a variant first.  A value of the wrong JSON type must read as
+# NULL, while Spark's JSON reader would turn a number into text and "NaN" into a number.
+PARSE_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType()) for f in GPS_PAYLOAD.fields])
+# How variants name the JSON types that a declared type accepts.
+ACCEPTED_JSON = {"string": "STRING", "int": "BIGINT", "double": r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*"}
 
 REASON_NOT_JSON = "not_json"
 REASON_NO_EVENT_TIME = "no_event_time"
 
 
-def _payload(text: Column) -> Column:
-    """The declared payload fields as one struct (a single JSON parse)."""
-    trimmed = F.trim(text)
-    # Cheap shape checks guard the parse: trailing text after the object, or
-    # invalid UTF-8, leaves every field NULL.
-    whole = F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.from_json(text, PARSE_SCHEMA))
-
-
-def _field(name: str) -> Column:
-    """A payload field with its declared type; text only when the JSON value is text."""
-    value = F.col(f"_p.{name}")
-    if name in TEXT_FIELDS:
-        value = F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
-    return value.alias(name)
+def _field(field: T.StructField) -> Column:
+    """A payload field with its declared type, NULL when the JSON value has another one."""
+    value, kind = F.col(f"_p.{field.name}"), field.dataType.simpleString()
+    accepted = F.schema_of_variant(value).rlike(f"^({ACCEPTED_JSON[kind]})$")
+    return F.when(accepted, F.try_variant_get(value, "$", kind)).alias(field.name)
 
 
 def _typed_payload(records: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
-    """The broker columns in ``keep``, the message text and the typed fields."""
-    text = utf8_text(F.col(value))
-    parsed = records.select(*keep, text.alias("_text"), _payload(text).alias("_p"))
-    return parsed.select(*keep, "_text", *[_field(f.name) for f in GPS_PAYLOAD.fields])
+    """The broker columns in ``keep``, ``_is_object`` and the typed fields; each message is parsed once."""
+    parsed = records.select(*keep, F.explode(json_object(utf8_text(F.col(value)), PARSE_SCHEMA)).alias("_p"))
+    return parsed.select(*keep, F.col("_p").isNotNull().alias("_is_object"), *map(_field, GPS_PAYLOAD.fields))
 
 
 def decode_gps(records: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +70,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
     or not a valid ``yyyy-MM-dd HH:mm:ss``.
     """
     judged = _typed_payload(records, "value", ["partition", "offset"])
-    reason = F.when(~is_json_object(F.col("_text")), F.lit(REASON_NOT_JSON)).when(
+    reason = F.when(~F.col("_is_object"), F.lit(REASON_NOT_JSON)).when(
         utc_timestamp(F.col("ts")).isNull(), F.lit(REASON_NO_EVENT_TIME)
     )
     return (

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmart.operators.windows import APPROXIMATE, WINDOW_SIZE, fleet_window_kpis, newest_per_window
+from fleetmart.operators.windows import (
+    APPROXIMATE,
+    WINDOW_SIZE,
+    kpis_from_totals,
+    newest_per_window,
+    window_totals,
+)
 from fleetmart.schemas import KPI_COLUMNS
 from fleetmart.session import run_together
 from fleetmart.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, is_missing_path
@@ -32,6 +38,9 @@ from fleetmart.streaming.decode import decode_gps
 WATERMARK_DELAY = "1 minute"
 # Trigger interval of the continuously running job.
 TRIGGER_INTERVAL = "10 seconds"
+# Partitions of the state.  A query's first run on a checkpoint fixes the number for good, so it
+# does not follow the size of the cluster at that moment.
+STATE_PARTITIONS = 16
 # Rows shown by the snapshot preview.
 PREVIEW_ROWS = 50
 
@@ -77,15 +86,15 @@ def csv_part_dir(csv_root: str, batch_id: int) -> str:
 def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: stamp once, write log and CSV part.
 
-    An empty result writes nothing.  The batch is persisted so the stateful
-    plan runs once for the emptiness check and both writes, which then run
-    side by side.
+    An empty result writes nothing.  The KPIs are persisted and counted, so the
+    stateful plan runs once and in parallel; both writes then take the few
+    finished rows side by side, in one file each.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if batch.isEmpty():
+            if batch.count() == 0:
                 return
             processed_at = dt.datetime.now(dt.timezone.utc)
             stamped = batch.select(*KPI_COLUMNS).withColumns(
@@ -96,7 +105,8 @@ def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFra
             )
             run_together(
                 [
-                    lambda: stamped.write.format(fmt)
+                    lambda: stamped.coalesce(1)
+                    .write.format(fmt)
                     .mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("batch_id")
@@ -113,15 +123,16 @@ def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFra
     return write
 
 
-def fleet_kpi_stream(
+def fleet_totals_stream(
     records: DataFrame,
     distinct: str = APPROXIMATE,
     window: str = WINDOW_SIZE,
     watermark: str = WATERMARK_DELAY,
+    per_truck: bool = True,
 ) -> DataFrame:
-    """Decoded events with a watermark, aggregated into window KPIs."""
+    """Decoded events with a watermark, aggregated into the totals of each window."""
     events = decode_gps(records).withWatermark("event_time", watermark)
-    return fleet_window_kpis(events, "event_time", window, distinct)
+    return window_totals(events, "event_time", window, distinct, per_truck)
 
 
 def start_kpi_job(
@@ -136,7 +147,7 @@ def start_kpi_job(
     watermark: str = WATERMARK_DELAY,
     fmt: str = "parquet",
     query_name: str | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the KPI job on a stream of broker records.
 
@@ -146,27 +157,26 @@ def start_kpi_job(
     bounded on long runs.  ``available_now`` processes what is available and
     stops; otherwise a micro-batch runs every ``trigger_interval``.
 
-    The state holds one row per window and zone and arrives already reduced
-    by map-side partial aggregation, so the stateful stage needs few
-    partitions whatever the input rate: ``state_partitions`` defaults to the
-    cluster's default parallelism.  The number is fixed by the query's first
-    run on a checkpoint; a restart keeps it.
+    The state holds one row per window and zone (and per truck when ``distinct``
+    is exact, in complete mode) and arrives already reduced by map-side
+    partial aggregation.  Raise ``state_partitions`` for large fleets before the
+    first run on a checkpoint; a restart keeps the number.
     """
-    kpis = fleet_kpi_stream(records, distinct, window, watermark)
+    totals = fleet_totals_stream(records, distinct, window, watermark, per_truck=output_mode == "complete")
+    write = batch_writer(outputs, fmt)
     writer = (
-        kpis.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_writer(outputs, fmt))
+        totals.writeStream.outputMode(output_mode)
+        .foreachBatch(lambda batch, batch_id: write(kpis_from_totals(batch), batch_id))
         .option("checkpointLocation", outputs.checkpoint)
     )
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     spark = records.sparkSession
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
     # The query copies the session's settings when it starts; the shuffle
     # partition count only needs to hold for that moment.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return writer.start()
     finally:
