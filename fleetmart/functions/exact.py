@@ -27,14 +27,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_value(c: Column | str) -> Column:
+    """Whether there is a number to sum: neither NULL nor NaN."""
+    return _col(c).isNotNull() & ~F.isnan(_col(c).cast("double"))
+
+
+def value_count(c: Column | str) -> Column:
+    """Aggregate: how many values :func:`exact_sum` adds up."""
+    return F.count_if(is_value(c))
+
+
 def as_decimal(c: Column | str, scale: int) -> Column:
-    """A numeric value as ``decimal(18, scale)``; NULL stays NULL."""
-    return _col(c).cast(DecimalType(18, scale))
+    """A numeric value as ``decimal(28, scale)``; NULL when it does not fit."""
+    return _col(c).try_cast(DecimalType(28, scale))
 
 
 def exact_sum(c: Column | str, scale: int) -> Column:
-    """Aggregate: exact sum of the non-NULL values, NULL when there are none."""
-    return F.sum(as_decimal(c, scale))
+    """Aggregate: exact sum of the values, NULL when there are none.
+
+    A value too large for the decimal type makes the sum of its own group NULL;
+    it neither ends the job nor drops out of the sum unnoticed.
+    """
+    value = as_decimal(c, scale)
+    return F.when(F.count_if(is_value(c) & value.isNull()) == 0, F.try_sum(value))
 
 
 def _units(total: Column, scale: int) -> Column:
@@ -49,7 +64,7 @@ def _half_up_quotient(numerator: Column, divisor: Column) -> Column:
     bottom = (divisor * two).cast(DecimalType(38, 0))
     # Subtracting the remainder first makes the decimal division exact, so no
     # intermediate rounding can push the quotient over an integer.
-    whole = ((top - top % bottom) / bottom).cast("long")
+    whole = ((top - top % bottom) / bottom).cast(DecimalType(38, 0))
     return F.when(numerator < 0, -whole).otherwise(whole)
 
 
@@ -78,8 +93,8 @@ def rounded_sum(c: Column | str, scale: int) -> Column:
 
 
 def rounded_mean(c: Column | str, scale: int) -> Column:
-    """Aggregate: exact mean of non-NULL values rounded half up, as a double."""
-    return rounded(exact_sum(c, scale), F.count(_col(c)), scale)
+    """Aggregate: exact mean of the values rounded half up, as a double."""
+    return rounded(exact_sum(c, scale), value_count(c), scale)
 
 
 def sql_rounded(total: str, count: str | None, scale: int) -> str:

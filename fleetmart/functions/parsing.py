@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An optionally signed plain decimal number: digits with at most one point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An optionally signed integer.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A calendar day written yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A time of day written yyyy-MM-dd HH:mm:ss.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -69,8 +70,9 @@ def utc_timestamp(c: Column | str, *, trim: bool = False) -> Column:
 
 
 def utc_text(c: Column | str) -> Column:
-    """A timestamp written as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()), TIMESTAMP_FORMAT)
+    """A timestamp written as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(_col(c)))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string")
 
 
 def utf8_text(c: Column | str) -> Column:
@@ -78,14 +80,24 @@ def utf8_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def json_object(text: Column | str, schema: T.StructType) -> Column:
+    """An array with the text's JSON object, or with NULL when it is not exactly one object.
+
+    The result is an array of one element, to be exploded: that keeps the parse in one place, where
+    Spark would otherwise repeat it for each later filter.  The object is parsed as the first of
+    two array elements; text after it shows as a missing or misplaced second one.  All declared
+    fields should be variants, as a field of the wrong type could void its neighbours.
+    """
+    last = T.StructField("_last", T.VariantType())
+    both = F.concat(F.lit("["), F.when(F.is_valid_utf8(_col(text)), _col(text)), F.lit(', {"_last": 1}]'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(both, T.ArrayType(T.StructType([*schema.fields, last])), options)
+    return F.transform(
+        F.array(parsed),
+        lambda found: F.when((F.size(found) == 2) & F.get(found, F.lit(1))["_last"].isNotNull(), F.get(found, F.lit(0))),
+    )
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is valid UTF-8 holding one complete JSON object."""
-    t = _col(text)
-    trimmed = F.trim(t)
-    return (
-        t.isNotNull()
-        & F.is_valid_utf8(t)
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.json_object_keys(t).isNotNull()
-    )
+    return json_object(text, T.StructType())[0].isNotNull()

@@ -19,13 +19,9 @@ def net_amount(
     """quantity × unit_price × (1 − discount), rounded half up to cents.
 
     Computed in decimals (two-place price, two-place discount) so that a
-    half-cent result rounds up exactly; returned as a double.
+    half-cent result rounds up exactly; returned as a double.  NULL when a part is missing or
+    too large to be a price or a discount.
     """
-    price = _col(unit_price).cast(DecimalType(12, 2))
-    rate = F.lit(1).cast(DecimalType(3, 2)) - _col(discount).cast(DecimalType(3, 2))
+    price = _col(unit_price).try_cast(DecimalType(16, 2))
+    rate = F.lit(1) - _col(discount).try_cast(DecimalType(10, 2))
     return F.round(_col(quantity).cast(DecimalType(10, 0)) * price * rate, 2).cast("double")
-
-
-def prefixed_label(prefix: str, number: Column | str) -> Column:
-    """A prefix followed by an integer, as in ``Tienda-7``."""
-    return F.concat(F.lit(prefix), _col(number).cast("string"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetmart.functions.parsing import plain_decimal, plain_integer, strict_date, utc_timestamp
 from fleetmart.operators.dedup import ROW_ID, first_per_key, with_row_id
@@ -46,10 +47,17 @@ def type_sales(rows: DataFrame) -> DataFrame:
         F.col("channel"),
         F.col("store"),
         F.col("country"),
-        plain_decimal(F.col("amount").cast("string")).alias("amount"),
+        _amount(rows).alias("amount"),
     )
 
 
+def _amount(rows: DataFrame) -> Column:
+    """The amount as a double: cast when the column is numeric already, else parsed as plain decimal text."""
+    if isinstance(rows.schema["amount"].dataType, T.NumericType):
+        return F.col("amount").cast("double")
+    return plain_decimal(F.col("amount").cast("string"))
+
+
 def _sale_is_kept(typed: DataFrame) -> Column:
     return typed["customer_id"].isNotNull() & (typed["amount"] > 0)
 
@@ -81,7 +89,7 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     duplicates = tagged.join(survivors.select(ROW_ID), ROW_ID, "left_anti").withColumn(
         "reason", F.lit(REASON_DUPLICATE)
     )
-    amount = plain_decimal(F.col("amount").cast("string"))
+    amount = _amount(survivors)
     judged = survivors.withColumn(
         "reason",
         F.when(F.col("customer_id").isNull(), F.lit(REASON_NO_CUSTOMER)).when(

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.fleet import is_delayed
 from fleetmart.functions.exact import MEASURE_SCALE, MONEY_SCALE, exact_sum, rounded, rounded_mean, rounded_sum
 
 # Report orders as (column, descending) pairs; ascending keys put NULLs first.
@@ -116,3 +117,16 @@ def first_rows(df: DataFrame, order: Sequence[tuple[str, bool]], n: int) -> Data
     """The first ``n`` rows in a report order (a top-k, not a global sort)."""
     return df.orderBy(*sort_columns(order)).limit(n)
 
+
+def alerts_by_truck(telemetry: DataFrame) -> DataFrame:
+    """Events and delay alerts per truck and zone, and the truck's share of all alerts in the zone.
+
+    A NULL zone is a zone of its own.  The share is NULL in a zone without alerts.
+    """
+    trucks = telemetry.groupBy("truck_id", "zone").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_delayed()).alias("delay_alerts")
+    )
+    zones = telemetry.groupBy(F.col("zone").alias("_zone")).agg(F.count_if(is_delayed()).alias("_alerts"))
+    share = F.when(F.col("_alerts") > 0, F.col("delay_alerts") / F.col("_alerts"))
+    joined = trucks.join(zones, F.col("zone").eqNullSafe(F.col("_zone")))
+    return joined.select("truck_id", "zone", "events", "delay_alerts", share.alias("alert_share"))

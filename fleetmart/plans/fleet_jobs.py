@@ -10,7 +10,7 @@ from fleetmart.functions.fleet import gps_message_json
 from fleetmart.operators import cleaning, reports
 from fleetmart.operators.windows import EXACT, fleet_window_kpis
 from fleetmart.plans import inputs
-from fleetmart.plans.refresh import Lakehouse
+from fleetmart.plans.refresh import Lakehouse, publish_report
 from fleetmart.schemas import TELEMETRY_FIELDS, TELEMETRY_FILES
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
@@ -28,14 +28,11 @@ def clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store.read(t.SILVER_TELEMETRY)
 
 
-def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Gold fleet report: written, extracted, returned in report order."""
-    lake = Lakehouse.at(spark, new_workspace(spark, "fleet-summary"))
+    lake = lake or Lakehouse.at(spark, new_workspace(spark, "fleet-summary"))
     telemetry = cleaning.clean_telemetry(inputs.truck_events(spark, data_dir))
-    lake.store.overwrite(reports.fleet_summary(telemetry, ordered=False), t.GOLD_FLEET)
-    stored = lake.store.read(t.GOLD_FLEET)
-    export_csv(stored, lake.extract_path(t.GOLD_FLEET), reports.FLEET_ORDER)
-    return stored.orderBy(*reports.sort_columns(reports.FLEET_ORDER))
+    return publish_report(lake, reports.fleet_summary(telemetry, ordered=False), t.GOLD_FLEET)
 
 
 def fleet_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +50,11 @@ def fleet_summary_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, path, report.schema)
 
 
+def fleet_alerts_by_truck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay alerts per truck and zone, with each truck's share of its zone's alerts."""
+    return reports.alerts_by_truck(cleaning.clean_telemetry(inputs.truck_events(spark, data_dir)))
+
+
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry rows set aside by cleaning, stored next to Silver."""
     lake = Lakehouse.at(spark, new_workspace(spark, "telemetry-quarantine"))

@@ -141,6 +141,15 @@ def medallion_refresh(
     return table_counts(lake)
 
 
+def publish_report(lake: Lakehouse, report: DataFrame, table: str) -> DataFrame:
+    """Replace one Gold table and its CSV extract; returns the stored report in its order."""
+    order = EXTRACTS[table][1]
+    lake.store.overwrite(report, table)
+    stored = lake.store.read(table)
+    export_csv(stored, lake.extract_path(table), order)
+    return stored.orderBy(*reports.sort_columns(order))
+
+
 def stored_totals(lake: Lakehouse) -> DataFrame:
     """Grand totals of Silver sales and of the three stored sales reports.
 
@@ -178,9 +187,7 @@ def table_counts(lake: Lakehouse) -> DataFrame:
 def bronze_report(lake: Lakehouse, sales: DataFrame, customers: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per Bronze table: stored row count and whether it equals its input.
 
-    Equality is as multisets of rows: the input and the stored rows are
-    counted per distinct row and compared with a full outer join, which
-    shuffles by row content rather than collecting anything.
+    Equality is as multisets of rows (see :func:`same_multiset`).
     """
     pairs = [
         (t.BRONZE_SALES, sales),
@@ -208,8 +215,8 @@ def bronze_report(lake: Lakehouse, sales: DataFrame, customers: DataFrame, telem
 def same_multiset(left: DataFrame, right: DataFrame, exact: bool = True) -> bool:
     """True when both tables hold the same rows the same number of times.
 
-    ``exact`` compares the rows themselves: each side is counted per distinct
-    row (reduced map-side) and the two are matched with a full outer join.
+    ``exact`` compares the rows themselves: both sides are grouped together by
+    content (reduced map-side, one shuffle), counting one up and the other down.
     ``exact=False`` compares the row count and two order-independent sums of
     64-bit row hashes instead; one pass over each table and no shuffle, for
     tables too large to compare row by row.  It never reports a difference
@@ -223,13 +230,8 @@ def same_multiset(left: DataFrame, right: DataFrame, exact: bool = True) -> bool
     # Row counts first: cheap (Parquet footers) and decisive when they differ.
     if left.count() != right.count():
         return False
-    a = left.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_a"))
-    b = right.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_b"))
-    cond = [a[c].eqNullSafe(b[c]) for c in columns]
-    mismatches = a.join(b, cond, "full_outer").where(
-        ~F.coalesce(F.col("_a") == F.col("_b"), F.lit(False))
-    )
-    return mismatches.isEmpty()
+    both = left.select(*columns, F.lit(1).alias("_side")).unionByName(right.select(*columns, F.lit(-1).alias("_side")))
+    return both.groupBy(*columns).agg(F.sum("_side").alias("_left_over")).where("_left_over != 0").isEmpty()
 
 
 def _fingerprint(df: DataFrame) -> tuple:

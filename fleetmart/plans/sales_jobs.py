@@ -17,7 +17,7 @@ from fleetmart.functions.retail import net_amount
 from fleetmart.operators import cleaning, reports
 from fleetmart.operators.joins import hot_keys
 from fleetmart.plans import inputs
-from fleetmart.plans.refresh import Lakehouse
+from fleetmart.plans.refresh import Lakehouse, publish_report, stored_totals
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
 from fleetmart.sources.exports import export_csv, read_export
@@ -51,34 +51,26 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store.read(t.SILVER_SALES)
 
 
-def _published(lake: Lakehouse, report: DataFrame, table: str, order) -> DataFrame:
-    """Write a Gold report and its extract; return the stored report, sorted."""
-    lake.store.overwrite(report, table)
-    stored = lake.store.read(table)
-    export_csv(stored, lake.extract_path(table), order)
-    return stored.orderBy(*reports.sort_columns(order))
-
-
-def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Gold customer value report (written, extracted, returned sorted)."""
-    lake = Lakehouse.at(spark, new_workspace(spark, "customer-value"))
+    lake = lake or Lakehouse.at(spark, new_workspace(spark, "customer-value"))
     sales, customers = _clean_parts(spark, data_dir)
     report = reports.customer_value_from_clean(sales, customers, ordered=False)
-    return _published(lake, report, t.GOLD_CUSTOMERS, reports.CUSTOMER_ORDER)
+    return publish_report(lake, report, t.GOLD_CUSTOMERS)
 
 
-def monthly_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_channel_sales(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Gold monthly channel report (written, extracted, returned sorted)."""
-    lake = Lakehouse.at(spark, new_workspace(spark, "monthly-sales"))
+    lake = lake or Lakehouse.at(spark, new_workspace(spark, "monthly-sales"))
     report = reports.monthly_channel_sales(clean_sales(spark, data_dir), ordered=False)
-    return _published(lake, report, t.GOLD_MONTHLY, reports.MONTHLY_ORDER)
+    return publish_report(lake, report, t.GOLD_MONTHLY)
 
 
-def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_sales(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Gold product report, every product (written, extracted, sorted)."""
-    lake = Lakehouse.at(spark, new_workspace(spark, "product-sales"))
+    lake = lake or Lakehouse.at(spark, new_workspace(spark, "product-sales"))
     report = reports.product_sales(clean_sales(spark, data_dir), ordered=False)
-    return _published(lake, report, t.GOLD_PRODUCTS, reports.PRODUCT_ORDER)
+    return publish_report(lake, report, t.GOLD_PRODUCTS)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,33 +168,16 @@ def net_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver total against the grand totals of the three sales reports.
 
-    The reports are built from the same clean sales; each grand total is the
-    exact sum of the report's rounded two-place values.
+    Silver is stored once, and all three reports are built from the stored table.
     """
+    lake = Lakehouse.at(spark, new_workspace(spark, "gold-totals"))
     sales, customers = _clean_parts(spark, data_dir)
-    silver = sales.agg(rounded_sum("amount", MONEY_SCALE).alias("silver_total"))
-    by_customer = reports.customer_value_from_clean(sales, customers, ordered=False).agg(
-        rounded_sum("total_spent", MONEY_SCALE).alias("customers_total")
-    )
-    by_month = reports.monthly_channel_sales(sales, ordered=False).agg(
-        rounded_sum("total_sales", MONEY_SCALE).alias("monthly_total")
-    )
-    by_product = reports.product_sales(sales, ordered=False).agg(
-        rounded_sum("total_sales", MONEY_SCALE).alias("products_total")
-    )
-    names = ["silver_total", "customers_total", "monthly_total", "products_total"]
-    parts = [
-        frame.select(F.lit(name).alias("_name"), F.col(name).alias("_value"))
-        for frame, name in zip([silver, by_customer, by_month, by_product], names)
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    totals = stacked.agg(*[F.max(F.when(F.col("_name") == n, F.col("_value"))).alias(n) for n in names])
-    same = (
-        F.col("silver_total").eqNullSafe(F.col("customers_total"))
-        & F.col("silver_total").eqNullSafe(F.col("monthly_total"))
-        & F.col("silver_total").eqNullSafe(F.col("products_total"))
-    )
-    return totals.select(*names, same.alias("consistent"))
+    lake.store.overwrite(sales, t.SILVER_SALES)
+    sales = lake.store.read(t.SILVER_SALES)
+    lake.store.overwrite(reports.customer_value_from_clean(sales, customers, ordered=False), t.GOLD_CUSTOMERS)
+    lake.store.overwrite(reports.monthly_channel_sales(sales, ordered=False), t.GOLD_MONTHLY)
+    lake.store.overwrite(reports.product_sales(sales, ordered=False), t.GOLD_PRODUCTS)
+    return stored_totals(lake)
 
 
 # --------------------------------------------------------------------------

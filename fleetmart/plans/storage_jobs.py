@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmart.operators import cleaning
 from fleetmart.operators.joins import hot_keys
-from fleetmart.plans import inputs
+from fleetmart.plans import fleet_jobs, inputs, sales_jobs
 from fleetmart.plans.fleet_jobs import CLEAN_TELEMETRY_SQL, clean_telemetry_sql, fleet_summary_sql
-from fleetmart.plans.refresh import Lakehouse, bronze_report
+from fleetmart.plans.refresh import EXTRACTS, Lakehouse, bronze_report
 from fleetmart.plans.refresh import bronze_ingest as land_bronze
 from fleetmart.plans.refresh import medallion_refresh as refresh
 from fleetmart.plans.sales_jobs import (
@@ -21,6 +24,7 @@ from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
 from fleetmart.sources.files import (
+    CSV_READ_OPTIONS,
     read_csv,
     read_json,
     read_xml_rows,
@@ -70,10 +74,28 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten rows of the stored Gold customers table, in no set order."""
     lake = Lakehouse.at(spark, new_workspace(spark, "preview"))
-    refresh(lake, *_sources(spark, data_dir))
+    sales_jobs.customer_value(spark, data_dir, lake)
     return lake.store.read(t.GOLD_CUSTOMERS).limit(PREVIEW_ROWS)
 
 
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each Gold report twice to one lakehouse; per report, what its table and extract hold then."""
+    lake = Lakehouse.at(spark, new_workspace(spark, "publish"))
+    jobs = [sales_jobs.customer_value, sales_jobs.monthly_channel_sales, sales_jobs.product_sales, fleet_jobs.fleet_summary]
+    for _ in range(2):
+        for job in jobs:
+            job(spark, data_dir, lake)
+    parts = []
+    for table in EXTRACTS:
+        extract = lake.extract_path(table)
+        files = spark.read.text(extract).agg(F.count_distinct("_metadata.file_name").alias("extract_files"))
+        lines = spark.read.options(**CSV_READ_OPTIONS).csv(extract).agg(F.count(F.lit(1)).alias("extract_rows"))
+        rows = lake.store.read(table).agg(F.count(F.lit(1)).alias("rows"))
+        counts = rows.crossJoin(files).crossJoin(lines)  # one row each
+        parts.append(counts.select(F.lit(table).alias("table"), "rows", "extract_files", "extract_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_overwrite_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched sales overwritten into a table twice, then read back."""
     lake = Lakehouse.at(spark, new_workspace(spark, "overwrite"))

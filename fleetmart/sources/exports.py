@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,10 @@ from fleetmart.operators.reports import sort_columns
 from fleetmart.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
+# What the reader takes a value without quotes for; no text holds it.
+NO_VALUE = "\x00"
+
+
 def export_csv(
     report: DataFrame,
     path: str,
@@ -34,28 +38,28 @@ def export_csv(
     return path
 
 
-def number_lines(df: DataFrame, name: str = "line") -> DataFrame:
+def number_lines(df: DataFrame, name: str = "line", file: Column | None = None) -> DataFrame:
     """Add the 1-based position of each row in input order.
 
-    Positions come from per-partition row counts: a tiny table with one row
-    per input partition is summed into offsets and broadcast back, so no
-    single task ever sees all rows.
+    Rows of one ``file`` (by default, of one partition) come in order; files are ordered by
+    name.  A small table with one row per file is summed into offsets and
+    broadcast back, so no single task ever sees all rows.
     """
-    tagged = df.withColumns(
-        {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    part = F.spark_partition_id() if file is None else file
+    tagged = df.withColumns({"_part": part, "_mono": F.monotonically_increasing_id()})
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + position + 1).cast("bigint")
-    )
-    return numbered.drop("_part", "_mono", "_offset")
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    line = F.col("_offset") + F.col("_mono") - F.col("_first") + 1
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(name, line.cast("bigint"))
+    return numbered.drop("_part", "_mono", "_first", "_offset")
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An extract's data lines in file order, numbered from 1 in ``line``."""
-    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    numbered = number_lines(rows)
+    """An extract's data lines in file order, numbered from 1 in ``line``.
+
+    Empty text stays apart from NULL: only the latter is written without quotes.
+    """
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS, nullValue=NO_VALUE).csv(path)
+    numbered = number_lines(rows, file=F.col("_metadata.file_name"))
     return numbered.select("line", *[f.name for f in schema.fields]).orderBy("line")

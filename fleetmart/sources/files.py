@@ -44,11 +44,23 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     rename: Mapping[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """A CSV folder with header; types declared, or inferred when no schema."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return _renamed(reader.csv(path), rename)
+    """A CSV folder with header; types declared, or inferred when no schema.
+
+    Declared columns are found by their name in the header, in whatever order the file
+    has them; a missing one raises an error.  ``multi_line=False`` lets Spark
+    split large files between tasks, for files without line breaks inside a value.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()})
+    if schema is None:
+        return _renamed(reader.option("inferSchema", "true").csv(path), rename)
+    header = reader.csv(path).columns
+    missing = sorted(set(schema.names) - set(header))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(header)}")
+    as_filed = [schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in header]
+    return _renamed(reader.schema(T.StructType(as_filed)).csv(path).select(*schema.names), rename)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -108,9 +120,14 @@ def parse_xml_documents(
     return rows.select(*[F.element_at(F.col(f"_row.{f}"), 1).alias(f) for f in fields])
 
 
-def read_xml_documents(spark: SparkSession, path: str) -> DataFrame:
-    """XML files as whole documents, one row per file, in column ``body``."""
-    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
+def unreadable_xml_documents(documents: DataFrame, body: str = "body") -> DataFrame:
+    """The documents that are not one complete, well-formed XML document.
+
+    :func:`parse_xml_documents` gives no rows for them, not even for complete events
+    before the damage, so report them beside it.
+    """
+    kept = F.from_xml(F.col(body), T.StructType([T.StructField("_broken", T.StringType())]), {"columnNameOfCorruptRecord": "_broken"})
+    return documents.where(F.col(body).isNull() | (F.trim(body) == "") | kept["_broken"].isNotNull())
 
 
 def read_xml_events(

@@ -23,6 +23,10 @@ GPS_TOPIC = "fleet-gps"
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
 
 
+# Most records that one task lands, and later reads, as one file.
+RECORDS_PER_FILE = 250_000
+
+
 def broker_records(captured: DataFrame) -> DataFrame:
     """A captured topic table with the Kafka source's column names."""
     renamed = captured.withColumnsRenamed(
@@ -68,6 +72,11 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     )
 
 
+def slice_files(records: DataFrame, slices: int) -> int:
+    """Files to land each of ``slices`` equal parts of the records in."""
+    return max(1, -(-records.count() // (slices * RECORDS_PER_FILE)))
+
+
 def land_records(
     records: DataFrame,
     landing_dir: str,
@@ -75,16 +84,16 @@ def land_records(
     first_slice: int = 0,
     last_slice: int | None = None,
     staging_dir: str | None = None,
-    files_per_slice: int = 1,
+    files_per_slice: int | None = None,
 ) -> str:
     """Land broker records as files, slice by slice in broker-time order.
 
     The records are cut at approximate quantiles of ``timestamp`` into
     ``slices`` slices of about equal size (a few very late records do not
     leave every other slice empty); each slice is appended to ``landing_dir``
-    as ``files_per_slice`` files, so a file stream with ``maxFilesPerTrigger``
-    equal to ``files_per_slice`` replays the topic one slice per micro-batch
-    (raise it for large topics so no single task writes a whole slice).
+    as ``files_per_slice`` files (by default :func:`slice_files`), so a file stream
+    with ``maxFilesPerTrigger`` equal to that number replays the topic one slice per
+    micro-batch, and no task writes or reads more than its share of a slice.
 
     The slices are first written once, partitioned by slice, to a staging
     folder so that landing each slice reads only its own partition.  A first
@@ -95,6 +104,7 @@ def land_records(
     the rest later.
     """
     last_slice = slices - 1 if last_slice is None else last_slice
+    files_per_slice = files_per_slice or slice_files(records, slices)
     if staging_dir is None:
         staging_dir = f"{landing_dir.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
         micros = records.select(F.unix_micros("timestamp").cast("double").alias("_t"))
@@ -108,7 +118,7 @@ def land_records(
     spark = records.sparkSession
     for index in range(first_slice, last_slice + 1):
         part = spark.read.parquet(staging_dir).where(F.col("_slice") == index).drop("_slice")
-        part.select(*[f.name for f in BROKER_RECORDS.fields]).coalesce(files_per_slice).write.mode(
+        part.select(*[f.name for f in BROKER_RECORDS.fields]).repartition(files_per_slice).write.mode(
             "append"
         ).parquet(landing_dir)
     return staging_dir

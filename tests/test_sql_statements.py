@@ -127,6 +127,6 @@ def test_update_mode_only_drops_late_events(spark, sf0001):
     update = {(r["window_start"], r["zone"]): r["events"] for r in stream_jobs.kpi_update_mode(spark, sf0001).collect()}
     _, exact_rows = duckdb_rows(sf0001, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL)
     complete = {(r[0], r[2]): r[8] for r in exact_rows}
-    assert set(update) <= set(complete)
+    assert update and set(update) <= set(complete)
     assert all(events <= complete[key] for key, events in update.items())
     assert sum(update.values()) <= sum(complete.values())
