@@ -1,10 +1,9 @@
 """Single-file CSV extracts for BI tools, and reading them back in file order.
 
 A BI extract is one CSV data file with one header line, written in report
-order and replacing the previous extract.  The report is range-partitioned
-and sorted by Spark; only the final concatenation into one file runs in a
-single task, which a one-file extract requires.  ``single_file=False`` keeps
-the sorted parts (ordered by part number) for reports too large for one file.
+order and replacing the previous extract.  One file takes one task, which also
+sorts the report.  ``single_file=False`` sorts in parallel and keeps the parts
+(in order of their names) for reports too large for that.
 """
 
 from __future__ import annotations
