@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.fleet import is_delayed
@@ -130,3 +130,76 @@ def alerts_by_truck(telemetry: DataFrame) -> DataFrame:
     share = F.when(F.col("_alerts") > 0, F.col("delay_alerts") / F.col("_alerts"))
     joined = trucks.join(zones, F.col("zone").eqNullSafe(F.col("_zone")))
     return joined.select("truck_id", "zone", "events", "delay_alerts", share.alias("alert_share"))
+
+
+def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales totals and distinct customers for every choice of month, channel, segment and city.
+
+    ``by_month`` to ``by_city`` say which dimensions a row is broken down by; the others are
+    NULL.  Within a chosen dimension NULL is a value of its own.  Clean sales are first
+    reduced to one row per customer, month and channel, so neither the join nor the
+    sixteen-fold expansion sees single sales.
+    """
+    reduced = with_calendar(sales).groupBy("customer_id", "year", "month", "channel").agg(
+        exact_sum("amount", MONEY_SCALE).alias("_total"), F.count(F.lit(1)).alias("_n")
+    )
+    joined = reduced.join(customers.select("customer_id", "segment", "city"), "customer_id", "left")
+    total = F.when(F.count_if(F.col("_total").isNull()) == 0, F.try_sum("_total"))
+    cube = joined.withColumn("_month", F.struct("year", "month")).cube("_month", "channel", "segment", "city").agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c.strip('_')}") for c in ("_month", "channel", "segment", "city")],
+        rounded(total, None, MONEY_SCALE).alias("total_sales"),
+        F.sum("_n").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    chosen = ["by_month", "by_channel", "by_segment", "by_city"]
+    return cube.select(*chosen, "_month.year", "_month.month", "channel", "segment", "city", "total_sales", "transactions", "customers")
+
+
+def purchase_gaps(sales: DataFrame) -> DataFrame:
+    """How long each customer has been silent, against the longest pause between earlier purchases.
+
+    Several sales on one day count as one purchase day, so a customer has at most one row per
+    calendar day when the pauses are measured.  Sales without a date are left out.  ``overdue``
+    is NULL for customers with a single purchase day.
+    """
+    days = sales.where(F.col("sale_date").isNotNull()).select("customer_id", "sale_date").distinct()
+    latest = days.agg(F.max("sale_date")).scalar()
+    following = F.lead("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+    per_customer = days.withColumn("_gap", F.date_diff(following, "sale_date")).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.min("sale_date").alias("first_day"),
+        F.max("sale_date").alias("last_day"),
+        F.max("_gap").alias("longest_gap"),
+    )
+    silent = per_customer.withColumn("silent_days", F.date_diff(latest, "last_day"))
+    return silent.withColumn("overdue", F.col("silent_days") > F.col("longest_gap"))
+
+
+def delay_episodes(telemetry: DataFrame) -> DataFrame:
+    """Runs of delayed moments per truck: when each began and ended, and when the truck recovered.
+
+    All rows of a truck with the same time are one moment, delayed if any of them is an alert.
+    Moments are numbered by the calm ones before them: those of one episode share a number, and
+    so does the calm moment that ends it.  The count runs within each day of a truck and
+    starts from the total of its earlier days, so a busy truck is spread over many tasks.
+    """
+    moments = (
+        telemetry.where(F.col("ts").isNotNull())
+        .groupBy("truck_id", F.unix_date(F.to_date("ts")).alias("_day"), "ts")
+        .agg(F.count_if(is_delayed()).alias("alerts"))
+    )
+    calm = F.count_if(F.col("alerts") == 0)
+    earlier = (Window.unboundedPreceding, -1)
+    days = moments.groupBy("truck_id", "_day").agg(calm.alias("_calm"))
+    before_day = F.sum("_calm").over(Window.partitionBy("truck_id").orderBy("_day").rowsBetween(*earlier))
+    days = days.select("truck_id", "_day", F.coalesce(before_day, F.lit(0)).alias("_before_day"))
+    in_day = calm.over(Window.partitionBy("truck_id", "_day").orderBy("ts").rowsBetween(*earlier))
+    numbered = moments.withColumn("_in_day", F.coalesce(in_day, F.lit(0))).join(days, ["truck_id", "_day"])
+    delayed = F.col("alerts") > 0
+    episodes = numbered.groupBy("truck_id", (F.col("_before_day") + F.col("_in_day")).alias("_number")).agg(
+        F.min(F.when(delayed, F.col("ts"))).alias("start_time"),
+        F.max(F.when(delayed, F.col("ts"))).alias("last_time"),
+        F.max(F.when(~delayed, F.col("ts"))).alias("recovered_time"),
+        F.sum("alerts").alias("alerts"),
+    )
+    return episodes.where(F.col("start_time").isNotNull()).drop("_number")

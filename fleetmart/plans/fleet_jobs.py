@@ -55,6 +55,11 @@ def fleet_alerts_by_truck(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by_truck(cleaning.clean_telemetry(inputs.truck_events(spark, data_dir)))
 
 
+def truck_delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each truck's delays from the first late moment to its recovery."""
+    return reports.delay_episodes(cleaning.clean_telemetry(inputs.truck_events(spark, data_dir)))
+
+
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry rows set aside by cleaning, stored next to Silver."""
     lake = Lakehouse.at(spark, new_workspace(spark, "telemetry-quarantine"))
@@ -237,3 +242,18 @@ FROM (SELECT event_id, truck_id, zone, status, speed, tons, yard_capacity, ts, C
       FROM truck_events WHERE event_id IS NOT NULL GROUP BY ALL) v
 GROUP BY event_id HAVING COUNT(*) >= 2
 """
+
+TRUCK_DELAY_EPISODES_SQL = f"""
+WITH moments AS (
+  SELECT truck_id, ts, COUNT(*) FILTER (WHERE status = 'RETRASADO' OR speed < 20) AS alerts
+  FROM ({CLEAN_TELEMETRY_SQL}) t WHERE ts IS NOT NULL GROUP BY truck_id, ts),
+neighbours AS (
+  SELECT *, COALESCE(LAG(alerts) OVER truck, 0) = 0 AS begins, LEAD(ts) OVER truck AS next_ts
+  FROM moments WINDOW truck AS (PARTITION BY truck_id ORDER BY ts)),
+episodes AS (
+  SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY truck_id ORDER BY ts) AS episode
+  FROM neighbours WHERE alerts > 0)
+SELECT truck_id, MIN(ts) AS start_time, MAX(ts) AS last_time, ARG_MAX_NULL(next_ts, ts) AS recovered_time,
+       CAST(SUM(alerts) AS BIGINT) AS alerts
+FROM episodes GROUP BY truck_id, episode
+"""

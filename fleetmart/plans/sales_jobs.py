@@ -180,6 +180,16 @@ def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_totals(lake)
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by every combination of month, channel, segment and city, with all subtotals."""
+    return reports.sales_cube(*_clean_parts(spark, data_dir))
+
+
+def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' current silence against their longest pause, to find those drifting away."""
+    return reports.purchase_gaps(clean_sales(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # SQL statement of the result (DuckDB), over views named after the raw tables.  Each
 # constant states what the job of the same name returns.
@@ -323,3 +333,24 @@ FROM (SELECT customer_id, segment, city, tenure_months, COUNT(*) AS copies
       FROM customer_records WHERE customer_id IS NOT NULL GROUP BY ALL) v
 GROUP BY customer_id HAVING COUNT(*) >= 2
 """
+
+SALES_CUBE_SQL = f"""
+SELECT GROUPING(year) = 0 AS by_month, GROUPING(channel) = 0 AS by_channel,
+       GROUPING(segment) = 0 AS by_segment, GROUPING(city) = 0 AS by_city,
+       year, month, channel, segment, city,
+       {sql_rounded(_MONEY_TOTAL, None, MONEY_SCALE)} AS total_sales,
+       CAST(COUNT(*) AS BIGINT) AS transactions, COUNT(DISTINCT customer_id) AS customers
+FROM ({ENRICH_SALES_SQL}) e
+GROUP BY CUBE ((year, month), channel, segment, city)
+"""
+
+CUSTOMER_PURCHASE_GAPS_SQL = f"""
+WITH days AS (SELECT DISTINCT customer_id, sale_date FROM ({CLEAN_SALES_SQL}) s WHERE sale_date IS NOT NULL),
+gaps AS (SELECT *, LEAD(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date) - sale_date AS gap FROM days),
+customers AS (
+  SELECT customer_id, COUNT(*) AS purchase_days, MIN(sale_date) AS first_day, MAX(sale_date) AS last_day,
+         CAST(MAX(gap) AS INTEGER) AS longest_gap,
+         CAST((SELECT MAX(sale_date) FROM days) - MAX(sale_date) AS INTEGER) AS silent_days
+  FROM gaps GROUP BY customer_id)
+SELECT *, silent_days > longest_gap AS overdue FROM customers
+"""

@@ -27,6 +27,9 @@ BATCH_CASES = [
     (sales_jobs.gold_totals_check, sales_jobs.GOLD_TOTALS_CHECK_SQL),
     (sales_jobs.net_amount_mismatches, sales_jobs.NET_AMOUNT_MISMATCHES_SQL),
     (sales_jobs.customer_record_conflicts, sales_jobs.CUSTOMER_RECORD_CONFLICTS_SQL),
+    (sales_jobs.sales_cube, sales_jobs.SALES_CUBE_SQL),
+    (sales_jobs.customer_purchase_gaps, sales_jobs.CUSTOMER_PURCHASE_GAPS_SQL),
+    (fleet_jobs.truck_delay_episodes, fleet_jobs.TRUCK_DELAY_EPISODES_SQL),
     (fleet_jobs.truck_event_conflicts, fleet_jobs.TRUCK_EVENT_CONFLICTS_SQL),
     (fleet_jobs.clean_telemetry, fleet_jobs.CLEAN_TELEMETRY_SQL),
     (fleet_jobs.fleet_summary, fleet_jobs.FLEET_SUMMARY_SQL),
@@ -118,6 +121,9 @@ def test_odd_tables_when_present(spark, data_root):
     for job, sql in [
         (sales_jobs.clean_sales, sales_jobs.CLEAN_SALES_SQL),
         (fleet_jobs.clean_telemetry, fleet_jobs.CLEAN_TELEMETRY_SQL),
+        (sales_jobs.sales_cube, sales_jobs.SALES_CUBE_SQL),
+        (sales_jobs.customer_purchase_gaps, sales_jobs.CUSTOMER_PURCHASE_GAPS_SQL),
+        (fleet_jobs.truck_delay_episodes, fleet_jobs.TRUCK_DELAY_EPISODES_SQL),
         (gps_jobs.gps_decode, gps_jobs.GPS_DECODE_SQL),
     ]:
         _check(spark, odd, job, sql)
