@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table read as a stream of its files.
+
+    A file stream takes a folder or a pattern; the pattern here also fits a table that is one file.
+    """
+    path = table_path(data_dir, name)
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALE_ROWS)
 

@@ -32,6 +32,7 @@ from fleetmart.sources.files import (
     write_json,
     write_xml,
 )
+from fleetmart.sources.tables import VersionedTableStore
 
 PREVIEW_ROWS = 10
 
@@ -56,6 +57,23 @@ def refresh_without_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(lake, *_sources(spark, data_dir, telemetry_path=f"{root}/incoming/telemetry"))
 
 
+def versioned_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one lakehouse without and then with telemetry; row counts of both versions of each table."""
+    root = new_workspace(spark, "versioned-refresh")
+    store = VersionedTableStore(spark, f"{root}/tables")
+    lake = Lakehouse(store, f"{root}/exports")
+    refresh(lake, *_sources(spark, data_dir, telemetry_path=f"{root}/incoming/telemetry"))
+    refresh(lake, *_sources(spark, data_dir))
+    counts = [
+        store.read(table, version)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table).alias("table"), F.lit(version).alias("version"), "rows")
+        for table in t.REFRESH_TABLES
+        for version in (1, 2)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three sources; per table its row count and input equality."""
     lake = Lakehouse.at(spark, new_workspace(spark, "bronze"))
@@ -171,6 +189,11 @@ MEDALLION_REFRESH_SQL = _counts_sql(True)
 
 REFRESH_WITHOUT_TELEMETRY_SQL = _counts_sql(False)
 
+VERSIONED_REFRESH_SQL = f"""
+SELECT "table", 1 AS version, rows FROM ({REFRESH_WITHOUT_TELEMETRY_SQL}) before
+UNION ALL SELECT "table", 2, rows FROM ({MEDALLION_REFRESH_SQL}) after
+"""
+
 TABLE_INVENTORY_SQL = _counts_sql(True, with_presence=True)
 
 BRONZE_INGEST_SQL = """

@@ -17,11 +17,14 @@ from fleetmart.operators.cleaning import clean_telemetry
 from fleetmart.operators.windows import APPROXIMATE, EXACT
 from fleetmart.plans import inputs
 from fleetmart.plans.fleet_jobs import window_kpis_sql
-from fleetmart.plans.gps_jobs import GPS_DECODE_SQL
+from fleetmart.plans.gps_jobs import GPS_DECODE_SQL, GPS_EVENTS_SQL
 from fleetmart.session import new_workspace
-from fleetmart.sources.messages import land_records, read_landed_stream, slice_files, values_as_records
+from fleetmart.sources.messages import broker_records, land_records, read_landed_stream, slice_files, values_as_records
+from fleetmart.sources.tables import TRUCK_POSITIONS, TableStore
 from fleetmart.streaming import kpi_job
+from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.kpi_job import KpiOutputs
+from fleetmart.streaming.positions import last_positions, start_position_job
 
 # Slices the captured topic is replayed in (one micro-batch each).
 REPLAY_SLICES = 4
@@ -123,6 +126,24 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_job.final_snapshot(spark, outputs)
 
 
+def truck_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every truck's newest known position, once the whole topic has been streamed."""
+    root = new_workspace(spark, "truck-positions")
+    store = TableStore(spark, f"{root}/tables")
+    records = broker_records(inputs.stream_table(spark, data_dir, inputs.GPS_MESSAGES))
+    start_position_job(records, store, f"{root}/checkpoint", available_now=True).awaitTermination()
+    stored = store.try_read(TRUCK_POSITIONS)
+    return last_positions(inputs.gps_records(spark, data_dir)).limit(0) if stored is None else stored
+
+
+def telemetry_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all telemetry files; per file whether it could be read and how many events it gave."""
+    outputs = IntakeOutputs.under(new_workspace(spark, "file-intake"))
+    files = inputs.stream_table(spark, data_dir, inputs.TELEMETRY_FILES)
+    start_file_intake(files, outputs, available_now=True).awaitTermination()
+    return read_batches(spark, outputs.register)
+
+
 # --------------------------------------------------------------------------
 # SQL statement of the result (DuckDB).  The final snapshot of the job with exact truck
 # counts equals the batch KPI computation over the decoded events.  The jobs
@@ -130,3 +151,12 @@ def telemetry_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # their estimate against these exact counts.
 
 LIVE_FLEET_KPIS_EXACT_SQL = window_kpis_sql(GPS_DECODE_SQL, "event_time")
+
+TRUCK_LAST_POSITIONS_SQL = f"""
+SELECT truck_id, event_time, lat, lon, zone, status, speed
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY truck_id
+             ORDER BY event_time DESC, msg_time DESC, msg_offset DESC, msg_partition DESC) AS place
+      FROM ({GPS_EVENTS_SQL}) e
+      WHERE event_time IS NOT NULL AND truck_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL) p
+WHERE place = 1
+"""

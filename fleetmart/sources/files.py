@@ -7,10 +7,12 @@ text byte for byte: no trimming, quotes escaped by doubling, UTF-8.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from xml.parsers import expat
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,7 @@ CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIV
 
 # XML layout of telemetry documents: one root, one element per event.
 XML_ROOT_TAG = "telemetry"
+BYTE_ORDER_MARK = "\ufeff"
 XML_ROW_TAG = "event"
 
 
@@ -109,15 +112,41 @@ def parse_xml_documents(
     kept, character references decoded.  Undeclared children are ignored.
     Documents are parsed in parallel, one per row, on the executors.
     """
-    parsed = documents.select(
-        F.from_xml(
-            F.col(body),
-            xml_event_schema(fields, row_tag),
-            {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"},
-        ).alias("_doc")
-    )
-    rows = parsed.select(F.explode(F.col(f"_doc.{row_tag}")).alias("_row"))
-    return rows.select(*[F.element_at(F.col(f"_row.{f}"), 1).alias(f) for f in fields])
+    rows = documents.select(F.explode(xml_row_elements(F.col(body), fields, row_tag)).alias("_row"))
+    return rows.select(*first_texts(F.col("_row"), fields))
+
+
+def xml_row_elements(body: Column, fields: Sequence[str] = TELEMETRY_FIELDS, row_tag: str = XML_ROW_TAG) -> Column:
+    """The row elements directly under a document's root, each a struct with a list of texts per child."""
+    options = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+    # A byte order mark may open a file; Spark's parser takes it for text outside the root.
+    return F.from_xml(F.ltrim(body, F.lit(BYTE_ORDER_MARK)), xml_event_schema(fields, row_tag), options)[row_tag]
+
+
+def first_texts(row: Column, fields: Sequence[str] = TELEMETRY_FIELDS) -> list[Column]:
+    """One text column per child of a row element: its first occurrence."""
+    return [F.element_at(row[f], 1).alias(f) for f in fields]
+
+
+def is_well_formed_xml(body: Column) -> Column:
+    """Whether a text is one complete, well-formed XML document, with nothing but comments after its root.
+
+    False for NULL.  Spark's own parser stops at the end of the root and misses what follows it.
+    """
+
+    def parses(text: str | None) -> bool:
+        parser = expat.ParserCreate(encoding="UTF-8")  # whatever encoding the document declares, it is text by now
+        try:
+            parser.Parse((text or "").encode("utf-8"), True)
+        except expat.ExpatError:
+            return False
+        return True
+
+    def check(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in bodies:
+            yield texts.map(parses).astype(bool)
+
+    return F.pandas_udf(check, "boolean")(body)
 
 
 def unreadable_xml_documents(documents: DataFrame, body: str = "body") -> DataFrame:
@@ -126,8 +155,7 @@ def unreadable_xml_documents(documents: DataFrame, body: str = "body") -> DataFr
     :func:`parse_xml_documents` gives no rows for them, not even for complete events
     before the damage, so report them beside it.
     """
-    kept = F.from_xml(F.col(body), T.StructType([T.StructField("_broken", T.StringType())]), {"columnNameOfCorruptRecord": "_broken"})
-    return documents.where(F.col(body).isNull() | (F.trim(body) == "") | kept["_broken"].isNotNull())
+    return documents.where(~is_well_formed_xml(F.col(body)))
 
 
 def read_xml_events(

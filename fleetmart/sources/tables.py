@@ -3,16 +3,19 @@
 Parquet is the default format; any format with a Spark reader and writer
 (``delta`` where its connector is installed) can be named instead.  Parquet
 overwrite is not atomic and keeps no versions: a reader running during an
-overwrite may see a partial table.
+overwrite may see a partial table.  :class:`VersionedTableStore` has neither limit.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetmart.sources.files import is_missing_path
+from fleetmart.sources.files import is_missing_path, optional_scan
 
 BRONZE_SALES = "bronze_sales"
 BRONZE_CUSTOMERS = "bronze_customers"
@@ -26,6 +29,7 @@ GOLD_MONTHLY = "gold_monthly"
 GOLD_PRODUCTS = "gold_products"
 GOLD_FLEET = "gold_fleet"
 KPI_LOG = "kpi_log"
+TRUCK_POSITIONS = "truck_positions"
 
 # Tables of the batch refresh, in layer order.
 REFRESH_TABLES = [
@@ -110,3 +114,49 @@ class TableStore:
         for part in parts[1:]:
             result = result.unionByName(part)
         return result
+
+
+class VersionedTableStore(TableStore):
+    """A store whose tables keep what they held before each write.
+
+    A write goes to a new folder, and only then does a line in the table's version log make
+    it current.  A write that fails leaves no line, so readers stay on the last complete
+    version.  A table takes one writer at a time.  Old versions stay until someone deletes
+    their folders.
+    """
+
+    VERSIONS = "version int, folders array<string>"
+
+    def _version(self, name: str, version: int | None = None) -> Row | None:
+        """The log line of one version, by default the newest."""
+        schema = T.StructType.fromDDL(self.VERSIONS)
+        log = optional_scan(self.spark, lambda: self.spark.read.schema(schema).json(f"{self.path(name)}/versions"), schema)
+        wanted = log if version is None else log.where(F.col("version") == version)
+        return wanted.orderBy(F.desc("version")).first()
+
+    def _write(self, df: DataFrame, name: str, keep_rows: bool) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(f"{self.path(name)}/{folder}")
+        newest = self._version(name)
+        folders = [*newest["folders"], folder] if newest and keep_rows else [folder]
+        line = self.spark.createDataFrame([(newest["version"] + 1 if newest else 1, folders)], self.VERSIONS)
+        line.coalesce(1).write.mode("append").json(f"{self.path(name)}/versions")
+        return self.path(name)
+
+    def overwrite(self, df: DataFrame, name: str) -> str:
+        """Make ``df`` the table's new version; the earlier ones stay readable."""
+        return self._write(df, name, keep_rows=False)
+
+    def append(self, df: DataFrame, name: str) -> str:
+        """A new version with the rows of the newest one and ``df``'s."""
+        return self._write(df, name, keep_rows=True)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the newest."""
+        found = self._version(name, version)
+        if found is None:
+            raise LookupError(f"table {name} has no version" + (f" {version}" if version else ""))
+        return self.spark.read.format(self.fmt).load([f"{self.path(name)}/{folder}" for folder in found["folders"]])
+
+    def try_read(self, name: str) -> DataFrame | None:
+        return self.read(name) if self._version(name) else None

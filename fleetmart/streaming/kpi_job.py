@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmart.operators.windows import (
     APPROXIMATE,
@@ -172,9 +172,15 @@ def start_kpi_job(
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    spark = records.sparkSession
-    # The query copies the session's settings when it starts; the shuffle
-    # partition count only needs to hold for that moment.
+    return start_with_state(writer, records.sparkSession, state_partitions)
+
+
+def start_with_state(writer: DataStreamWriter, spark: SparkSession, state_partitions: int) -> StreamingQuery:
+    """Start a query whose state has ``state_partitions`` partitions.
+
+    The query copies the session's settings when it starts, so the shuffle partition
+    count only needs to hold for that moment.
+    """
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:

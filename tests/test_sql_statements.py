@@ -47,6 +47,7 @@ BATCH_CASES = [
     (gps_jobs.gps_event_lag, gps_jobs.GPS_EVENT_LAG_SQL),
     (storage_jobs.medallion_refresh, storage_jobs.MEDALLION_REFRESH_SQL),
     (storage_jobs.refresh_without_telemetry, storage_jobs.REFRESH_WITHOUT_TELEMETRY_SQL),
+    (storage_jobs.versioned_refresh, storage_jobs.VERSIONED_REFRESH_SQL),
     (storage_jobs.table_inventory, storage_jobs.TABLE_INVENTORY_SQL),
     (storage_jobs.bronze_ingest, storage_jobs.BRONZE_INGEST_SQL),
     (storage_jobs.table_overwrite_readback, storage_jobs.TABLE_OVERWRITE_READBACK_SQL),
@@ -57,6 +58,7 @@ BATCH_CASES = [
 ]
 
 STREAM_CASES = [
+    (stream_jobs.truck_last_positions, stream_jobs.TRUCK_LAST_POSITIONS_SQL),
     (stream_jobs.live_fleet_kpis_exact, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
     (stream_jobs.kpi_stream_restart, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
     (stream_jobs.telemetry_stream_replay, fleet_jobs.BATCH_WINDOW_KPIS_SQL),
