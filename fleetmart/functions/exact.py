@@ -52,6 +52,11 @@ def exact_sum(c: Column | str, scale: int) -> Column:
     return F.when(F.count_if(is_value(c) & value.isNull()) == 0, F.try_sum(value))
 
 
+def sum_of_sums(c: Column | str) -> Column:
+    """Aggregate: exact total of partial sums from :func:`exact_sum`, NULL if one of them is."""
+    return F.when(F.count_if(_col(c).isNull()) == 0, F.try_sum(_col(c)))
+
+
 def _units(total: Column, scale: int) -> Column:
     """An exact decimal total as an integral count of 10^-scale units."""
     return (total * F.lit(10**scale)).cast(DecimalType(38, 0))

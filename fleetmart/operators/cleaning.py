@@ -69,7 +69,12 @@ def sale_survivors(raw: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Silver sales: one typed row per sale id with a customer and amount > 0."""
-    typed = type_sales(sale_survivors(raw))
+    return kept_sales(sale_survivors(raw))
+
+
+def kept_sales(survivors: DataFrame) -> DataFrame:
+    """The typed sales among raw rows that are already one per sale id."""
+    typed = type_sales(survivors)
     return typed.where(_sale_is_kept(typed))
 
 

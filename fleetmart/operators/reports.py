@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.fleet import is_delayed
-from fleetmart.functions.exact import MEASURE_SCALE, MONEY_SCALE, exact_sum, rounded, rounded_mean, rounded_sum
+from fleetmart.functions.exact import MEASURE_SCALE, MONEY_SCALE, exact_sum, rounded, rounded_mean, rounded_sum, sum_of_sums
 
 # Report orders as (column, descending) pairs; ascending keys put NULLs first.
 CUSTOMER_ORDER = [("total_spent", True), ("customer_id", False)]
@@ -59,11 +59,16 @@ def customer_value_from_clean(
     per_customer = sales.groupBy("customer_id").agg(
         exact_sum("amount", MONEY_SCALE).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
-    joined = per_customer.join(customers.select("customer_id", "segment", "city"), "customer_id", "left")
-    out = joined.select("customer_id", "segment", "city", *_money_columns("_total", "_n", "total_spent", "purchases"))
+    out = customer_value_from_totals(per_customer, customers)
     return out.orderBy(*sort_columns(CUSTOMER_ORDER)) if ordered else out
 
 
+def customer_value_from_totals(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`customer_value` from each customer's exact total ``_total`` and sale count ``_n``."""
+    joined = per_customer.join(customers.select("customer_id", "segment", "city"), "customer_id", "left")
+    return joined.select("customer_id", "segment", "city", *_money_columns("_total", "_n", "total_spent", "purchases"))
+
+
 def with_calendar(sales: DataFrame) -> DataFrame:
     """Add calendar ``year`` and ``month`` of ``sale_date`` when missing."""
     if "year" in sales.columns and "month" in sales.columns:
@@ -144,10 +149,9 @@ def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
         exact_sum("amount", MONEY_SCALE).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
     joined = reduced.join(customers.select("customer_id", "segment", "city"), "customer_id", "left")
-    total = F.when(F.count_if(F.col("_total").isNull()) == 0, F.try_sum("_total"))
     cube = joined.withColumn("_month", F.struct("year", "month")).cube("_month", "channel", "segment", "city").agg(
         *[(F.grouping(c) == 0).alias(f"by_{c.strip('_')}") for c in ("_month", "channel", "segment", "city")],
-        rounded(total, None, MONEY_SCALE).alias("total_sales"),
+        rounded(sum_of_sums("_total"), None, MONEY_SCALE).alias("total_sales"),
         F.sum("_n").alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
     )

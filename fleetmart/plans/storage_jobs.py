@@ -11,6 +11,7 @@ from fleetmart.operators import cleaning
 from fleetmart.operators.joins import hot_keys
 from fleetmart.plans import fleet_jobs, inputs, sales_jobs
 from fleetmart.plans.fleet_jobs import CLEAN_TELEMETRY_SQL, clean_telemetry_sql, fleet_summary_sql
+from fleetmart.plans.incremental import add_delivery
 from fleetmart.plans.refresh import EXTRACTS, Lakehouse, bronze_report
 from fleetmart.plans.refresh import bronze_ingest as land_bronze
 from fleetmart.plans.refresh import medallion_refresh as refresh
@@ -35,6 +36,7 @@ from fleetmart.sources.files import (
 from fleetmart.sources.tables import VersionedTableStore
 
 PREVIEW_ROWS = 10
+DELIVERIES = 3
 
 
 def _sources(spark: SparkSession, data_dir: str, telemetry_path: str | None = None):
@@ -74,6 +76,16 @@ def versioned_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add sales and customers in three deliveries; the stored customer report after the last one."""
+    store = Lakehouse.at(spark, new_workspace(spark, "incremental")).store
+    sales, customers = inputs.sale_rows(spark, data_dir), inputs.customer_records(spark, data_dir)
+    for part in range(DELIVERIES):
+        # By content, so that disagreeing copies of an id come in different deliveries.
+        add_delivery(store, *[rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES)) == part) for rows in (sales, customers)])
+    return store.read(t.GOLD_CUSTOMERS)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three sources; per table its row count and input equality."""
     lake = Lakehouse.at(spark, new_workspace(spark, "bronze"))

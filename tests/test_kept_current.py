@@ -10,9 +10,10 @@ import datetime as dt
 import pytest
 
 from fleetmart.operators import reports
-from fleetmart.schemas import TELEMETRY_FIELDS, TELEMETRY_FILES
+from fleetmart.plans.incremental import add_delivery, silver_sales
+from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS, TELEMETRY_FIELDS, TELEMETRY_FILES
 from fleetmart.sources.messages import BROKER_RECORDS
-from fleetmart.sources.tables import TRUCK_POSITIONS, TableStore, VersionedTableStore
+from fleetmart.sources.tables import GOLD_CUSTOMERS, TRUCK_POSITIONS, TableStore, VersionedTableStore
 from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.positions import start_position_job
 
@@ -107,3 +108,19 @@ def test_cube_keeps_missing_values_apart_from_totals(spark):
     assert {(r["channel"], r["total_sales"], r["transactions"], r["customers"]) for r in by_channel.collect()} == {("WEB", 6.5, 2, 2), (None, 1.0, 1, 1)}
     total = cube.where("NOT (by_channel OR by_month OR by_segment OR by_city)").collect()
     assert [(r["total_sales"], r["transactions"], r["customers"]) for r in total] == [(7.5, 3, 2)]
+
+
+def test_a_later_copy_can_take_a_sale_away(spark, scratch):
+    def deliver(sales, customers):
+        rows = [(sale, customer, 1, 1, 1.0, 0.0, "2025-03-05", "WEB", "S", "X", amount) for sale, customer, amount in sales]
+        add_delivery(store, spark.createDataFrame(rows, SALE_ROWS), spark.createDataFrame(customers, CUSTOMER_RECORDS))
+        return {r["customer_id"]: (r["segment"], r["total_spent"], r["purchases"]) for r in store.read(GOLD_CUSTOMERS).collect()}
+
+    store = TableStore(spark, scratch)
+    far = 50_000_000  # an id in another range
+    assert deliver([(1, 7, "5.00"), (far, 7, "2.00")], [(7, "Regular", "A", 1)]) == {7: ("Regular", 7.0, 2)}
+    # "-1" sorts before "2.00" and is no sale; "Premium" sorts before "Regular".
+    changed = {7: ("Premium", 5.0, 1)}
+    assert deliver([(far, 7, "-1")], [(7, "Premium", "A", 1)]) == changed
+    assert deliver([(far, 7, "2.00")], []) == changed
+    assert [r["sale_id"] for r in silver_sales(store).collect()] == [1]
