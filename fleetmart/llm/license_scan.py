@@ -3,6 +3,7 @@
 Stretches of a document that hold enough of a notice's words close together are aligned with it.  Words that occur
 once in both serve as anchors, the longest increasing run of anchors is kept, and the gaps between
 them are aligned the same way.  The share of the notice's words that found a partner is its coverage.
+Words that name a licence or its version must all find one, as licences often differ in nothing else.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,14 @@ LEAST_COVERAGE = 0.8
 STRETCH = 1.25  # a notice's words may be spread over this many times its length
 TEXTS_AT_ONCE = 200
 
+# Words that tell a notice from those of other licences.
+NAMING_WORDS = frozenset(
+    "apache mit isc bsd 2-clause 3-clause endorse promote mozilla gnu general lesser affero cc by by-sa by-nd by-nc by-nc-sa by-nc-nd "
+    "creative commons attribution attribution-sharealike attribution-noderivatives attribution-noncommercial "
+    "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives 2 2.1 3 4".split()
+)
+SAME_VERSION = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")}
+
 # Public licence notices as they are put into documents and files.
 NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -97,15 +107,34 @@ def _increasing(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def find_notices(text: str | None, notices: dict[str, list[str]], least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, first word and end of each notice found in a text, without overlaps of the same notice."""
-    words = words_of(text)
-    known = set().union(*notices.values())
-    hits = [i for i, w in enumerate(words) if w in known]
+class Notice(NamedTuple):
+    name: str
+    words: list[str]
+    different: frozenset[str]
+    naming: frozenset[str]
+
+
+def known_notices(texts: dict[str, str]) -> list[Notice]:
+    """Notices ready for the search, from their texts by name."""
+    words = {name: _comparable(words_of(text)) for name, text in texts.items()}
+    return [Notice(name, w, frozenset(w), NAMING_WORDS.intersection(w)) for name, w in words.items()]
+
+
+def _comparable(words: list[str]) -> list[str]:
+    """Words with versions written in one way: 3 for 3.0, v3 and v3.0."""
+    return [SAME_VERSION.get(w, w) for w in words]
+
+
+def find_notices(text: str | None, notices: list[Notice], least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int]]:
+    """Name, coverage, first word and end of each notice found in a text, without overlaps."""
+    words = _comparable(words_of(text))
+    present = set(words)
     found = []
-    for name, notice in notices.items():
-        own, needed, reach = set(notice), math.ceil(least * len(notice)), math.ceil(STRETCH * len(notice))
-        places = np.array([i for i in hits if words[i] in own])
+    for name, notice, different, naming in notices:
+        needed, reach = math.ceil(least * len(notice)), math.ceil(STRETCH * len(notice))
+        if not naming <= present or len(different - present) > len(notice) - needed:
+            continue
+        places = np.array([i for i, w in enumerate(words) if w in different])
         if len(places) < needed:
             continue
         begun = 0
@@ -113,16 +142,16 @@ def find_notices(text: str | None, notices: dict[str, list[str]], least: float =
             if start < begun:
                 continue
             pairs = align(words[start : start + reach], notice)
-            if len(pairs) >= needed:
+            if len(pairs) >= needed and naming <= {notice[j] for _, j in pairs}:
                 begun = start + pairs[-1][0] + 1
-                found.append((name, len(pairs) / len(notice), start + pairs[0][0], begun))
+                found.append((len(pairs), (name, len(pairs) / len(notice), start + pairs[0][0], begun)))
     return _widest(found)
 
 
-def _widest(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
+def _widest(found: list[tuple[int, tuple[str, float, int, int]]]) -> list[tuple[str, float, int, int]]:
     """Where notices overlap, the one that explains the most words; then the one with the higher coverage."""
     kept: list[tuple[str, float, int, int]] = []
-    for notice in sorted(found, key=lambda f: (-round(f[1] * (f[3] - f[2]), 6), -f[1], f[2], f[0])):
+    for _, notice in sorted(found, key=lambda f: (-f[0], -f[1][1], f[1][2], f[1][0])):
         if all(notice[3] <= k[2] or notice[2] >= k[3] for k in kept):
             kept.append(notice)
     return sorted(kept, key=lambda f: f[2])
@@ -134,7 +163,7 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, l
     ``notice`` is the matched stretch, in lower-case words.  Documents without a notice, null and empty texts
     among them, have no row; rows that repeat an id are scanned separately.
     """
-    known = {name: words_of(text) for name, text in (notices or NOTICES).items()}
+    known = known_notices(notices or NOTICES)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import pytest
+
 from fleetmart.llm import license_scan
 from rows import documents, words
 
@@ -33,5 +35,19 @@ def test_notices_are_found_where_they_stand(spark):
     assert 0.8 <= next(r.coverage for r in found if r.doc_id == 3) < 1
 
 
+@pytest.mark.parametrize(
+    ("text", "wrong", "right"),
+    [
+        ("Released under the BSD License.", "MIT", "BSD"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-4.0", "CC-BY-SA-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-3.0", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.0.", "GPL-3.0", "LGPL-3.0"),
+    ],
+)
+def test_a_notice_is_not_taken_for_another_licence(text, wrong, right):
+    known = {wrong: license_scan.NOTICES[wrong], right: text}
+    assert [f[0] for f in license_scan.find_notices(text, license_scan.known_notices(known))] == [right]
+
+
 def test_no_documents(spark):
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
