@@ -31,16 +31,20 @@ NAMING_WORDS = frozenset(
 )
 SAME_VERSION = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")}
 
-# Public licence notices as they are put into documents and files.
+_BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+_BSD_COPIES = (
+    " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission."
+)
+
+# Public licence notices as they are put into documents and files.  Names ending in -header and -text are longer notices of a licence.
 NOTICES = {
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
+    "All-rights-reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0-header": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
@@ -53,11 +57,47 @@ NOTICES = {
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
         "Software is furnished to do so, subject to the following conditions:"
     ),
-    "BSD-2-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met:"
+    "ISC": "Released under the ISC License.",
+    "ISC-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "BSD": "Released under the BSD License.",
+    "BSD-text": _BSD_OPENING,
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-2-Clause-text": _BSD_OPENING + _BSD_COPIES,
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "BSD-3-Clause-text": _BSD_OPENING + _BSD_COPIES + _BSD_NAMES,
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
 }
+for _name, _title, _versions in [
+    ("GPL", "GNU General Public License", ["2.0", "3.0"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.1", "3.0"]),
+    ("AGPL", "GNU Affero General Public License", ["3.0"]),
+]:
+    NOTICES[_name] = f"This work is licensed under the {_title}."
+    for _version in _versions:
+        _number = _version.removesuffix(".0")
+        NOTICES[f"{_name}-{_version}"] = f"This work is licensed under the {_title}, version {_number}."
+        NOTICES[f"{_name}-{_version}-header"] = (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as published by "
+            f"the Free Software Foundation, either version {_number} of the License, or (at your option) any later version."
+        )
+for _name, _title in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _region in {"4.0": "International", "3.0": "Unported"}.items():
+        NOTICES[f"CC-{_name}-{_version}"] = f"Licensed under CC {_name} {_version}."
+        NOTICES[f"CC-{_name}-{_version}-text"] = f"This work is licensed under a Creative Commons {_title} {_version} {_region} License."
 
 _words = re.compile(r"\w+(?:[.\-]\w+)*").findall
 

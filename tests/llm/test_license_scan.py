@@ -35,6 +35,14 @@ def test_notices_are_found_where_they_stand(spark):
     assert 0.8 <= next(r.coverage for r in found if r.doc_id == 3) < 1
 
 
+def test_every_known_notice_is_found_under_its_name(spark):
+    names = list(license_scan.NOTICES)
+    assert {"All-rights-reserved", "BSD-3-Clause", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "GPL-2.0"} <= set(names)
+    rows = [(i, " ".join(words(i, 30)) + "\n" + license_scan.NOTICES[name]) for i, name in enumerate(names)]
+    found = license_scan.scan_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [(i, name, 1) for i, name in enumerate(names)]
+
+
 @pytest.mark.parametrize(
     ("text", "wrong", "right"),
     [
