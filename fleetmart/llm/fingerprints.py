@@ -4,6 +4,10 @@ Words are hashed, every ``GRAM`` neighbouring words combine into one rolling has
 window of ``WINDOW`` such hashes the smallest is chosen, the rightmost one where several are
 equal.  Two texts that share ``GRAM + WINDOW - 1`` words in a row therefore always share a
 chosen hash, and its positions tell where.
+
+A word that is too long to be one, such as a passage in a script without spaces, counts as its characters.
+Short texts may not share that many words with an edited form, so for comparisons every run of
+``GRAM_CHARACTERS`` characters in them is hashed as well.
 """
 
 from __future__ import annotations
@@ -15,6 +19,10 @@ from pyspark.sql import functions as F
 
 GRAM = 3
 WINDOW = 4
+LONGEST_WORD = 20
+GRAM_CHARACTERS = 3
+# Half of a longer text has GRAM + WINDOW - 1 whole words, even if each has LONGEST_WORD characters.
+SHORT_TEXT = 2 * (GRAM + WINDOW) * (LONGEST_WORD + 1)
 PRIME = (1 << 31) - 1
 BASE = 1_000_003
 
@@ -47,12 +55,46 @@ def winnow(text: Column) -> Column:
     Case and the amount of white space do not matter.  Texts with fewer than ``GRAM`` words have one hash;
     null texts and texts without words have none.
     """
-    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
-    hashes = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(PRIME)))
+    hashes = F.transform(_words(text), _hashed)
     none = F.array().cast("array<bigint>")
     return _with(F.coalesce(hashes, none), lambda h: F.when(F.size(h) == 0, none).otherwise(_with(_grams(h), _chosen)))
 
 
+def _hashed(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(PRIME))
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words, with those above ``LONGEST_WORD`` cut into characters."""
+
+    def cut(words: Column) -> Column:
+        long = F.exists(words, lambda w: F.length(w) > LONGEST_WORD)
+        parts = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+        return F.when(long, F.flatten(parts)).otherwise(words)
+
+    return _with(F.array_remove(F.split(F.lower(text), r"\s+"), ""), cut)
+
+
+def character_hashes(text: Column) -> Column:
+    """Hashes of all runs of ``GRAM_CHARACTERS`` characters in a short text; none for a longer, empty or null one.
+
+    Case and the amount of white space do not matter.  A text with fewer characters has one hash.
+    """
+
+    def runs(plain: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(plain) - GRAM_CHARACTERS + 1, F.lit(1)))
+        return F.transform(starts, lambda i: _hashed(F.substring(plain, i, F.lit(GRAM_CHARACTERS))))
+
+    none = F.array().cast("array<bigint>")
+    plain = F.when(F.length(text) < SHORT_TEXT, F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
+    return _with(plain, lambda p: F.when(F.length(p) > 0, runs(p)).otherwise(none))
+
+
+def all_hashes(text: Column) -> Column:
+    """The distinct hashes by which a text is compared with others."""
+    return F.array_union(hash_values(winnow(text)), character_hashes(text))
+
+
 def hash_values(chosen: Column) -> Column:
     """The distinct hashes of a fingerprint, without positions."""
     return F.array_distinct(F.transform(chosen, lambda x: F.shiftright(x, 32)))
@@ -84,5 +126,5 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
 def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
     """Adds each text column's set of hashes as ``<column>_hashes``, and ``near_<column>`` for ``others``: their likeness to ``text``."""
-    hashed = rows.withColumns({f"{c}_hashes": hash_values(winnow(F.col(c))) for c in (text, *others)})
+    hashed = rows.withColumns({f"{c}_hashes": all_hashes(F.col(c)) for c in (text, *others)})
     return hashed.withColumns({f"near_{c}": likeness(F.col(f"{text}_hashes"), F.col(f"{c}_hashes")) for c in others})

@@ -36,6 +36,14 @@ def test_shared_passages_share_a_hash(spark):
     assert fp.compare_texts(rows, "a", ["b"]).filter("near_b = 0").count() == 0
 
 
+def test_texts_that_keep_their_first_half_stay_alike(spark):
+    unspaced = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(2000))
+    texts = ["One word", "Three short words", " ".join(words(1, 9)), " ".join(words(2, 14)), " ".join(["x" * 19 + str(i % 10) for i in range(15)]), unspaced]
+    rows = spark.createDataFrame([(t, t[: (len(t) + 1) // 2] + "~" * (len(t) // 2)) for t in texts], "a string, b string")
+    near = [r.near_b for r in fp.compare_texts(rows, "a", ["b"]).collect()]
+    assert all(0 < n < 1 for n in near), near
+
+
 def test_odd_texts(spark):
     rows = spark.createDataFrame([(None, ""), (" \n", None), ("A  b", "a\nB"), ("a", "b"), ("z" * 50_000, "")], "text string, other string")
     found = fp.compare_texts(rows, "text", ["other"]).select("near_other", fp.digest(F.col("text_hashes")).alias("d")).collect()
