@@ -15,7 +15,10 @@ from fleetmart.plans.inputs import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those with no letter in their text."""
-    found = language_id.language_of(F.col("text"), queries.fitted_language_model(docs))
+    model = queries.fitted_language_model(docs)
+    if model is None:  # no document names its language, so there is nothing to learn from
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language_of(F.col("text"), model)
     return docs.filter(found["lang"] != language_id.UNDETERMINED)
 
 
