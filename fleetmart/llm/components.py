@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.session import new_workspace
@@ -20,6 +20,11 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def text_key(text: Column) -> Column:
+    """Tells rows with different texts apart where ids are missing or repeated; null counts as empty."""
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def component_of_nodes(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (columns ``a`` and ``b``) can reach.
 

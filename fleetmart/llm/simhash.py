@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.components import component_of_nodes, saved
+from fleetmart.llm.components import component_of_nodes, saved, text_key
 
 BITS = 64
 TEXTS_AT_ONCE = 200
@@ -55,8 +55,10 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``simhash`` (the 64 bits as a signed long) of every document."""
+def fingerprints(documents: DataFrame, shingle_words: int, with_text_key: bool = False) -> DataFrame:
+    """``doc_id`` and ``simhash`` (the 64 bits as a signed long) of every document, and its ``text_key`` if asked for."""
+    keys = [text_key(F.col("text")).alias("text_key")] if with_text_key else []
+    names = ["doc_id", "simhash", "text_key"][: 2 + len(keys)]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,9 +66,10 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 found += [fingerprint(t, shingle_words) for t in batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), bits], ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), bits, *batch.columns[2:]], names)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compute, "doc_id long, simhash long")
+    schema = "doc_id long, simhash long" + ", text_key string" * len(keys)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keys).mapInArrow(compute, schema)
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:
@@ -183,6 +186,14 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long")
 
 
+def _with_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Adds ``root``, the same for all ``simhash`` values of a group."""
+    if max_bits < 2:
+        raise ValueError("max_bits must be at least 2")
+    members = component_of_nodes(near_links(distinct, max_bits)).withColumnRenamed("node", "simhash")
+    return distinct.join(members, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``simhash`` and ``component_id`` for every row of ``documents``.
 
@@ -191,12 +202,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     empty texts share fingerprint 0 and are linked like any other.  Repeated rows
     stay repeated.  ``max_bits`` must be at least 2.
     """
-    if max_bits < 2:
-        raise ValueError("max_bits must be at least 2")
     rows = saved(fingerprints(documents, shingle_words), "simhash")
     distinct = saved(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    members = component_of_nodes(near_links(distinct, max_bits)).withColumnRenamed("node", "simhash")
-    rooted = distinct.join(members, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    rooted = _with_roots(distinct, max_bits)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Stored, so that both sides of the last join are read anew and Spark can split the rows of a frequent fingerprint.
     groups = saved(rooted.join(lowest, "root").select("simhash", "component_id"), "simhash-groups")
@@ -211,10 +219,14 @@ def hex_digits(simhash: Column) -> Column:
 def one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns.
 
-    Rows that repeat an id count as one document.  Rows without an id all stay, as nothing
-    names the one to keep.
+    Rows without an id come after all others.  Among rows with the same id or none, a hash of the text decides,
+    so different texts that share an id are separate documents.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    chosen = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
-    return chosen.union(documents.filter("doc_id IS NULL"))
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    rows = fingerprints(documents, shingle_words, with_text_key=True)
+    distinct = saved(rows.groupBy("simhash").agg(F.min(key).alias("first")), "simhash-distinct")
+    kept = _with_roots(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    whole = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), text_key(F.col("text")).alias("key"))
+    chosen = whole.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi")
+    return chosen.dropDuplicates(["id", "key"]).select("document.*")

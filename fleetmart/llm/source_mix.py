@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetmart.llm.components import text_key
+
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 RANGES = 4096
@@ -58,8 +60,19 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
     ``taken`` counts the words that the mix takes from the row, repeats included.  Rows without
     a source form a source of their own.  Rows that repeat an id count separately.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
-    rows = rows.withColumn("key", F.xxhash64("doc_id", F.lit("mix")))
+    return _taken(documents, weights, most_repeats).drop("text_key")
+
+
+def _taken(documents: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
+    """The columns of :func:`mix_sources` and the ``text_key`` of each row."""
+    rows = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("source").cast("string").alias("source"),
+        word_count(F.col("text")).alias("size"),
+        text_key(F.col("text")).alias("text_key"),
+    )
+    # Rows without an id are placed by their text, or they would all lie in one range.
+    rows = rows.withColumn("key", F.when(F.isnull("doc_id"), F.xxhash64("text_key", F.lit("mix"))).otherwise(F.xxhash64("doc_id", F.lit("mix"))))
     rows = rows.withColumn("range", F.floor(F.col("key") / 2.0**64 * RANGES).cast("int"))
     totals = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +80,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
     targets = source_targets(totals.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, most_repeats)
     ranges = ranges.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
     ranges = ranges.select("r.source", "range", "range_start", "source_size", "target")
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     same = F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.range") == F.col("r.range"))
     joined = placed.alias("d").join(ranges.alias("r"), same)
@@ -75,18 +88,19 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_r
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - whole * F.col("source_size") - F.col("range_start") - F.col("before")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return joined.select("doc_id", "d.source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return joined.select("doc_id", "d.source", "size", "source_size", "target", taken.cast("long").alias("taken"), "text_key")
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """The mix as documents: each one as often as it is taken, with all its columns.
 
     Documents stay whole: the one at a source's cut is kept if at least half of it is taken.
-    Rows without an id count as id null and are matched with each other.
+    Rows are told apart by id, source and text; rows equal in all three are repeated equally often.
     """
-    taken = mix_sources(documents, weights, most_repeats)
-    copies = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
-    copies = copies.filter("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    whole = documents.select(F.struct("*").alias("document"))  # keeps the documents' own column names apart
-    matched = whole.join(copies, F.col("document.doc_id").eqNullSafe(F.col("taken_id")))
+    taken = _taken(documents, weights, most_repeats)
+    copies = taken.groupBy("doc_id", "source", "text_key").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("copies"))
+    copies = copies.filter("copies > 0").toDF("taken_id", "taken_source", "taken_key", "copies")
+    whole = documents.select(F.struct("*").alias("document"), text_key(F.col("text")).alias("key"))  # keeps the documents' own column names apart
+    same = F.col("document.doc_id").eqNullSafe(F.col("taken_id")) & F.col("document.source").eqNullSafe(F.col("taken_source"))
+    matched = whole.join(copies, same & (F.col("key") == F.col("taken_key")))
     return matched.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

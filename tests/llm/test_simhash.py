@@ -71,7 +71,13 @@ def test_one_document_of_each_group_stays(spark):
     rows = documents(spark, [(5, copy), (4, copy), (4, copy), (6, " ".join(words(3, 60))), (None, copy)]).selectExpr("*", "1 AS simhash", "2 AS component_id")
     kept = simhash.one_per_group(rows)
     assert kept.columns == rows.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 6]
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 6]
+
+
+def test_missing_and_repeated_ids_neither_keep_copies_nor_lose_texts(spark):
+    a, b, c = (" ".join(words(i, 60)) for i in (2, 3, 4))
+    kept = simhash.one_per_group(documents(spark, [(None, a), (None, a), (None, b), (7, b), (7, c), (8, c)]))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (7, b), (7, c)])
 
 
 def test_no_documents(spark):

@@ -52,6 +52,12 @@ def test_mixed_documents_keep_columns_and_repeat(spark, corpus):
     assert abs(words - target) <= 100
 
 
+def test_rows_without_an_id_are_repeated_by_their_own_share(spark):
+    rows = [(None, f"{source}{i} " + "x " * 9, None, source) for source, n in (("a", 10), ("b", 100)) for i in range(n)]
+    mixed = source_mix.mixed_documents(documents(spark, rows))
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 30, "b": 80}
+
+
 def test_no_documents_and_no_words(spark):
     assert source_mix.mix_sources(documents(spark, [])).count() == 0
     assert [r.taken for r in source_mix.mix_sources(documents(spark, [(1, None), (2, " ")])).collect()] == [0, 0]
