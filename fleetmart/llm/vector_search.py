@@ -98,22 +98,24 @@ def _search_cells(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         rows = []
+        # Equal rows share an id and so a shard; a neighbour takes one place however often it is repeated.
+        stored = stored[~pd.DataFrame({"id": stored["vec_id"], "vector": [np.asarray(v).tobytes() for v in stored["vector"]]}).duplicated().to_numpy()]
         if len(stored) and len(asked):
             # Products of these integers are exact in doubles below 2^53.
             points = np.stack(stored["vector"].to_numpy()).astype(np.float64)
             ids = stored["vec_id"].to_numpy()
             tree = build_tree(points)
-            for own_id, vector, least in zip(asked["vec_id"], asked["vector"], asked["least"]):
+            for own_id, version, vector, least in zip(asked["vec_id"], asked["version"], asked["vector"], asked["least"]):
                 found = search_tree(tree, points, ids, np.asarray(vector, np.float64), own_id, k, least)
-                rows += [(own_id, vec_id, score) for score, vec_id in found]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+                rows += [(own_id, version, vec_id, score) for score, vec_id in found]
+        return pd.DataFrame(rows, columns=["query_id", "version", "vec_id", "score"]).astype("int64")
 
     queries = queries.toDF(*queries.columns)  # new column identities, as both sides come from the same table
-    return vectors.groupBy(*CELL).cogroup(queries.groupBy(*CELL)).applyInPandas(search, "query_id long, vec_id long, score long")
+    return vectors.groupBy(*CELL).cogroup(queries.groupBy(*CELL)).applyInPandas(search, "query_id long, version long, vec_id long, score long")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
@@ -123,6 +125,9 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
     Components are scaled to integers, so scores are exact; they must stay below 2^53.  Ties go to the smaller
     ``vec_id``.  A query never finds its own id.  Rows without an id, without a vector or with components
     that are not finite take no part, and vectors are only compared with others of the same length.
+
+    Repeated rows count once, as queries and as neighbours.  If rows with different vectors share an id, each
+    of them is searched for and found by itself, so such a query id has a ranking per vector.
     """
     rows = embeddings.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("vec_id"),
@@ -135,7 +140,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
     shards, blocks = max(1, math.ceil(n / SHARD_ROWS)), max(1, math.ceil(asked / BLOCK_ROWS))
     every = {"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}
     vectors = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    queries = rows.filter("asks").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    distinct = rows.filter("asks").dropDuplicates(["vec_id", "vector"]).withColumn("version", F.xxhash64("vector"))
+    queries = distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     first_shard = F.col("block") % shards
     first = _search_cells(
@@ -144,8 +150,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
         k,
     )
     first = saved(_best(first, k), "first-shard")
-    shared = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
-    informed = queries.join(shared, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(NO_SCORE)))
+    shared = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "version", F.col("score").alias("least"))
+    informed = queries.join(shared, ["vec_id", "version"], "left").withColumn("least", F.coalesce("least", F.lit(NO_SCORE)))
     others = _search_cells(
         vectors.withColumn("block", every["block"]).filter(F.col("shard") != first_shard),
         informed.withColumn("shard", every["shard"]).filter(F.col("shard") != first_shard),

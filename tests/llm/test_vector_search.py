@@ -28,6 +28,17 @@ def test_same_as_comparing_all(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeated_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 20)
+    rows = [(i, [float(i), 1.0], None, None) for i in range(60)]
+    table = spark.createDataFrame(rows + [rows[0]] * 2 + [rows[1]] * 3, SCHEMA)
+    found = vector_search.top_k(table, F.col("vec_id") == 0, k=10).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(n + 1, n + 1) for n in range(10)]
+    two_vectors = spark.createDataFrame([*rows, (0, [-1.0, 0.0], None, None)], SCHEMA)
+    found = vector_search.top_k(two_vectors, F.col("vec_id") == 0, k=3).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (1, 1), (2, 2), (2, 2), (3, 3), (3, 3)]
+
+
 def test_few_or_no_rows(spark):
     everything = F.lit(True)
     assert vector_search.top_k(spark.createDataFrame([], SCHEMA), everything).count() == 0
