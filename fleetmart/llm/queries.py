@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm import language_id, license_scan, main_text, packing, simhash, source_mix, toxicity, vector_search
+from fleetmart.llm import (
+    language_id,
+    lexical_search,
+    license_scan,
+    main_text,
+    packing,
+    simhash,
+    source_mix,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from fleetmart.plans.inputs import read_table
 
 
@@ -78,3 +89,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in every document."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a context of 512."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
