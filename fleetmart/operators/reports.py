@@ -85,24 +85,33 @@ def monthly_channel_sales(sales: DataFrame, *, ordered: bool = True) -> DataFram
     agg = with_calendar(sales).groupBy("year", "month", "channel").agg(
         exact_sum("amount", MONEY_SCALE).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
-    out = agg.select(
+    out = monthly_sales_from_totals(agg)
+    return out.orderBy(*sort_columns(MONTHLY_ORDER)) if ordered else out
+
+
+def monthly_sales_from_totals(per_month: DataFrame) -> DataFrame:
+    """:func:`monthly_channel_sales` from the exact total ``_total`` and sale count ``_n`` of each month and channel."""
+    return per_month.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "channel",
         *_money_columns("_total", "_n", "total_sales", "transactions"),
     )
-    return out.orderBy(*sort_columns(MONTHLY_ORDER)) if ordered else out
 
 
 def product_sales(sales: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Sales total and units sold for every product (not a top list)."""
-    out = sales.groupBy("product_id").agg(
-        rounded_sum("amount", MONEY_SCALE).alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-    )
+    agg = sales.groupBy("product_id").agg(exact_sum("amount", MONEY_SCALE).alias("_total"), F.sum("quantity").alias("_units"))
+    out = product_sales_from_totals(agg)
     return out.orderBy(*sort_columns(PRODUCT_ORDER)) if ordered else out
 
 
+def product_sales_from_totals(per_product: DataFrame) -> DataFrame:
+    """:func:`product_sales` from each product's exact total ``_total`` and units sold ``_units``."""
+    total = rounded(F.col("_total"), None, MONEY_SCALE).alias("total_sales")
+    return per_product.select("product_id", total, F.col("_units").cast("bigint").alias("units_sold"))
+
+
 def fleet_summary(telemetry: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Distinct trucks, tons, mean speed and mean yard fill per zone, status.
 

@@ -33,7 +33,7 @@ from fleetmart.sources.files import (
     write_json,
     write_xml,
 )
-from fleetmart.sources.tables import VersionedTableStore
+from fleetmart.sources.tables import Refreshes, TableStore
 
 PREVIEW_ROWS = 10
 DELIVERIES = 3
@@ -62,28 +62,50 @@ def refresh_without_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def versioned_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh one lakehouse without and then with telemetry; row counts of both versions of each table."""
     root = new_workspace(spark, "versioned-refresh")
-    store = VersionedTableStore(spark, f"{root}/tables")
-    lake = Lakehouse(store, f"{root}/exports")
-    refresh(lake, *_sources(spark, data_dir, telemetry_path=f"{root}/incoming/telemetry"))
-    refresh(lake, *_sources(spark, data_dir))
+    refreshes = Refreshes(spark, f"{root}/tables")
+    for telemetry_path in (f"{root}/incoming/telemetry", None):
+        refresh(Lakehouse(refreshes.begin(), f"{root}/exports"), *_sources(spark, data_dir, telemetry_path))
+        refreshes.finish()
     counts = [
-        store.read(table, version)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table).alias("table"), F.lit(version).alias("version"), "rows")
-        for table in t.REFRESH_TABLES
-        for version in (1, 2)
+        refreshes.tables(version).row_counts(t.REFRESH_TABLES).select("table", F.lit(version).alias("version"), "rows")
+        for version in (1, refreshes.last())
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
+def _add_in_deliveries(spark: SparkSession, data_dir: str, label: str, sale_parts: list[int], customer_parts: list[int]) -> TableStore:
+    """Add sales and customers delivery by delivery; -1 stands for a delivery without rows of that kind."""
+    store = Lakehouse.at(spark, new_workspace(spark, label)).store
+
+    def part(rows: DataFrame, parts: list[int], delivery: int) -> DataFrame:
+        # By content, so that disagreeing copies of an id come in different deliveries.
+        return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(parts) + 1)) == parts[delivery])
+
+    for delivery in range(len(sale_parts)):
+        sales = part(inputs.sale_rows(spark, data_dir), sale_parts, delivery)
+        add_delivery(store, sales, part(inputs.customer_records(spark, data_dir), customer_parts, delivery))
+    return store
+
+
 def incremental_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add sales and customers in three deliveries; the stored customer report after the last one."""
-    store = Lakehouse.at(spark, new_workspace(spark, "incremental")).store
-    sales, customers = inputs.sale_rows(spark, data_dir), inputs.customer_records(spark, data_dir)
-    for part in range(DELIVERIES):
-        # By content, so that disagreeing copies of an id come in different deliveries.
-        add_delivery(store, *[rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES)) == part) for rows in (sales, customers)])
-    return store.read(t.GOLD_CUSTOMERS)
+    return _add_in_deliveries(spark, data_dir, "incremental", [0, 1, 2], [0, 1, 2]).read(t.GOLD_CUSTOMERS)
+
+
+def sales_reports_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add three deliveries, the last one of customers only; the rows of all three stored sales reports."""
+    store = _add_in_deliveries(spark, data_dir, "upkeep", [0, 1, -1], [0, 1, 2])
+    measures = {
+        t.GOLD_CUSTOMERS: ("total_spent", "purchases"),
+        t.GOLD_MONTHLY: ("total_sales", "transactions"),
+        t.GOLD_PRODUCTS: ("total_sales", "units_sold"),
+    }
+    stored = [
+        store.read(table).withColumnsRenamed({total: "total", number: "number"}).withColumn("table", F.lit(table))
+        for table, (total, number) in measures.items()
+    ]
+    columns = ["table", "customer_id", "segment", "city", "year", "month", "channel", "product_id", "total", "number", "avg_ticket"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored).select(*columns)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +228,16 @@ SELECT "table", 1 AS version, rows FROM ({REFRESH_WITHOUT_TELEMETRY_SQL}) before
 UNION ALL SELECT "table", 2, rows FROM ({MEDALLION_REFRESH_SQL}) after
 """
 
+SALES_REPORTS_UPKEEP_SQL = f"""
+SELECT 'gold_customers' AS "table", customer_id, segment, city, NULL::INT AS year, NULL::INT AS month, NULL AS channel,
+       NULL::INT AS product_id, total_spent AS total, purchases AS number, avg_ticket
+FROM ({CUSTOMER_VALUE_SQL}) c
+UNION ALL SELECT 'gold_monthly', NULL, NULL, NULL, year, month, channel, NULL, total_sales, transactions, avg_ticket
+FROM ({MONTHLY_CHANNEL_SALES_SQL}) m
+UNION ALL SELECT 'gold_products', NULL, NULL, NULL, NULL, NULL, NULL, product_id, total_sales, units_sold, NULL
+FROM ({PRODUCT_SALES_SQL}) p
+"""
+
 TABLE_INVENTORY_SQL = _counts_sql(True, with_presence=True)
 
 BRONZE_INGEST_SQL = """

@@ -3,19 +3,16 @@
 Parquet is the default format; any format with a Spark reader and writer
 (``delta`` where its connector is installed) can be named instead.  Parquet
 overwrite is not atomic and keeps no versions: a reader running during an
-overwrite may see a partial table.  :class:`VersionedTableStore` has neither limit.
+overwrite may see a partial table.  :class:`Refreshes` has neither limit.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetmart.sources.files import is_missing_path, optional_scan
+from fleetmart.sources.files import is_missing_path
 
 BRONZE_SALES = "bronze_sales"
 BRONZE_CUSTOMERS = "bronze_customers"
@@ -30,6 +27,7 @@ GOLD_PRODUCTS = "gold_products"
 GOLD_FLEET = "gold_fleet"
 KPI_LOG = "kpi_log"
 TRUCK_POSITIONS = "truck_positions"
+REFRESHES = "refreshes"
 
 # Tables of the batch refresh, in layer order.
 REFRESH_TABLES = [
@@ -116,47 +114,46 @@ class TableStore:
         return result
 
 
-class VersionedTableStore(TableStore):
-    """A store whose tables keep what they held before each write.
+class Refreshes:
+    """A lakehouse whose tables keep what every refresh wrote, partitioned by the refresh's number.
 
-    A write goes to a new folder, and only then does a line in the table's version log make
-    it current.  A write that fails leaves no line, so readers stay on the last complete
-    version.  A table takes one writer at a time.  Old versions stay until someone deletes
-    their folders.
+    A refresh writes into its own partition of each table.  Only when it is finished does its number join the table
+    ``refreshes``, and then all its tables become current at once.  One that fails stays invisible,
+    and the next refresh takes its number and place.  One refresh runs at a time.
     """
 
-    VERSIONS = "version int, folders array<string>"
-
-    def _version(self, name: str, version: int | None = None) -> Row | None:
-        """The log line of one version, by default the newest."""
-        schema = T.StructType.fromDDL(self.VERSIONS)
-        log = optional_scan(self.spark, lambda: self.spark.read.schema(schema).json(f"{self.path(name)}/versions"), schema)
-        wanted = log if version is None else log.where(F.col("version") == version)
-        return wanted.orderBy(F.desc("version")).first()
-
-    def _write(self, df: DataFrame, name: str, keep_rows: bool) -> str:
-        folder = f"rows-{uuid.uuid4().hex}"
-        df.write.format(self.fmt).save(f"{self.path(name)}/{folder}")
-        newest = self._version(name)
-        folders = [*newest["folders"], folder] if newest and keep_rows else [folder]
-        line = self.spark.createDataFrame([(newest["version"] + 1 if newest else 1, folders)], self.VERSIONS)
-        line.coalesce(1).write.mode("append").json(f"{self.path(name)}/versions")
-        return self.path(name)
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet") -> None:
+        self._log = TableStore(spark, root, fmt)
 
-    def overwrite(self, df: DataFrame, name: str) -> str:
-        """Make ``df`` the table's new version; the earlier ones stay readable."""
-        return self._write(df, name, keep_rows=False)
+    def last(self) -> int:
+        """The number of the last finished refresh, 0 before the first."""
+        finished = self._log.try_read(REFRESHES)
+        return 0 if finished is None else finished.agg(F.max("refresh")).first()[0]
 
-    def append(self, df: DataFrame, name: str) -> str:
-        """A new version with the rows of the newest one and ``df``'s."""
-        return self._write(df, name, keep_rows=True)
+    def tables(self, refresh: int | None = None) -> TableStore:
+        """The tables as one refresh left them, by default the last finished one."""
+        return RefreshTables(self._log, refresh or self.last())
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest."""
-        found = self._version(name, version)
-        if found is None:
-            raise LookupError(f"table {name} has no version" + (f" {version}" if version else ""))
-        return self.spark.read.format(self.fmt).load([f"{self.path(name)}/{folder}" for folder in found["folders"]])
+    def begin(self) -> TableStore:
+        """Where the next refresh writes its tables and reads them back."""
+        return self.tables(self.last() + 1)
 
-    def try_read(self, name: str) -> DataFrame | None:
-        return self.read(name) if self._version(name) else None
+    def finish(self) -> None:
+        """Make the tables of the refresh that was begun the current ones."""
+        finished = self._log.spark.range(1).select(F.lit(self.last() + 1).alias("refresh"), F.current_timestamp().alias("finished_at"))
+        self._log.append(finished, REFRESHES)
+
+    def history(self, name: str) -> DataFrame:
+        """A table's rows of all refreshes with the column ``refresh``, to filter and compare."""
+        return self._log.spark.read.format(self._log.fmt).option("mergeSchema", "true").load(self._log.path(name))
+
+
+class RefreshTables(TableStore):
+    """The partitions that one refresh wrote, used as a store of their own."""
+
+    def __init__(self, store: TableStore, refresh: int) -> None:
+        super().__init__(store.spark, store.root, store.fmt)
+        self.refresh = refresh
+
+    def path(self, name: str) -> str:
+        return f"{super().path(name)}/refresh={self.refresh}"

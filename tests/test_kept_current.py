@@ -6,14 +6,17 @@ All rows, messages and documents here are made up for the tests, the broken ones
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
+from collections import Counter
 
 import pytest
 
-from fleetmart.operators import reports
-from fleetmart.plans.incremental import add_delivery, silver_sales
+from fleetmart.operators import cleaning, reports
+from fleetmart.plans.incremental import SALE_SURVIVORS, add_delivery, silver_sales, stored_ranges
 from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS, TELEMETRY_FIELDS, TELEMETRY_FILES
 from fleetmart.sources.messages import BROKER_RECORDS
-from fleetmart.sources.tables import GOLD_CUSTOMERS, TRUCK_POSITIONS, TableStore, VersionedTableStore
+from fleetmart.sources.tables import GOLD_CUSTOMERS, GOLD_MONTHLY, GOLD_PRODUCTS, TRUCK_POSITIONS, Refreshes, TableStore
 from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.positions import start_position_job
 
@@ -21,19 +24,25 @@ UTC = dt.timezone.utc
 ARRIVED = dt.datetime(2025, 11, 14, 9, tzinfo=UTC)
 
 
-def test_versions_stay_readable_and_a_failed_write_changes_nothing(spark, scratch):
-    store = VersionedTableStore(spark, scratch)
-    assert store.try_read("t") is None and not store.exists("t")
-    store.overwrite(spark.range(3), "t")
-    store.append(spark.range(2), "t")
-    store.overwrite(spark.range(5).toDF("other"), "t")
+def test_refreshes_stay_readable_and_a_failed_one_changes_nothing(spark, scratch):
+    refreshes = Refreshes(spark, scratch)
+    assert refreshes.last() == 0 and refreshes.tables().try_read("t") is None
+    first = refreshes.begin()
+    first.overwrite(spark.range(3), "t")
+    first.append(spark.range(2), "t")
+    assert first.read("t").count() == 5 and not refreshes.tables().exists("t")
+    refreshes.finish()
     failing = spark.range(4).selectExpr("raise_error('stop') AS x")
     with pytest.raises(Exception, match="stop"):
-        store.overwrite(failing, "t")
-    assert [store.read("t", v).count() for v in (1, 2, 3)] == [3, 5, 5]
-    assert store.read("t").columns == ["other"]
-    with pytest.raises(LookupError):
-        store.read("t", 4)
+        refreshes.begin().overwrite(failing, "t")
+    assert refreshes.last() == 1 and refreshes.tables().read("t").columns == ["id"]
+    refreshes.begin().overwrite(spark.range(5).toDF("other"), "t")
+    refreshes.finish()
+    refreshes.begin().overwrite(spark.range(0), "t")
+    refreshes.finish()
+    assert [refreshes.tables(n).read("t").count() for n in (1, 2, 3)] == [5, 5, 0]
+    assert refreshes.tables(2).read("t").columns == ["other"] and refreshes.tables().read("t").count() == 0
+    assert {tuple(r) for r in refreshes.history("t").groupBy("refresh").count().collect()} == {(1, 5), (2, 5)}
 
 
 def test_positions_survive_a_restart_and_late_messages(spark, scratch):
@@ -123,4 +132,44 @@ def test_a_later_copy_can_take_a_sale_away(spark, scratch):
     changed = {7: ("Premium", 5.0, 1)}
     assert deliver([(far, 7, "-1")], [(7, "Premium", "A", 1)]) == changed
     assert deliver([(far, 7, "2.00")], []) == changed
-    assert [r["sale_id"] for r in silver_sales(store).collect()] == [1]
+    assert [(r["sale_id"], r["segment"]) for r in silver_sales(store).collect()] == [(1, "Premium")]
+
+
+def test_every_sales_table_equals_a_full_refresh_after_each_delivery(spark, scratch):
+    draw = random.Random(4)
+    sales = [
+        (draw.choice([None, *range(40), 10**8]), draw.choice([None, 1, 2, 3]), draw.choice([None, 1, 2]), draw.choice([None, 1, 3]), 1.0, 0.0)
+        + (draw.choice([None, "2025-01-05", "2025-02-30", "2025-02-01"]), draw.choice(["WEB", "web", None]), "S", "X", draw.choice(["1.25", "-3", "x", "7.10"]))
+        for _ in range(120)
+    ]
+    customers = [(draw.choice([1, 2, 9]), draw.choice([None, "Premium", "Regular"]), draw.choice([None, "A", "B"]), 5) for _ in range(12)]
+    deliveries = [(sales[:50], customers[:4]), ([], customers[4:]), (sales[50:], []), (sales[:70], customers[:2])]
+    store, every_sale, every_customer = TableStore(spark, scratch), [], []
+    for new_sales, new_customers in deliveries:
+        add_delivery(store, spark.createDataFrame(new_sales, SALE_ROWS), spark.createDataFrame(new_customers, CUSTOMER_RECORDS))
+        every_sale, every_customer = every_sale + new_sales, every_customer + new_customers
+        clean = cleaning.clean_sales(spark.createDataFrame(every_sale, SALE_ROWS))
+        enriched = cleaning.enrich_sales(clean, cleaning.clean_customers(spark.createDataFrame(every_customer, CUSTOMER_RECORDS)))
+        expected = {
+            GOLD_CUSTOMERS: reports.customer_value(enriched),
+            GOLD_MONTHLY: reports.monthly_channel_sales(enriched),
+            GOLD_PRODUCTS: reports.product_sales(enriched),
+        }
+        for table, report in expected.items():
+            assert Counter(store.read(table).collect()) == Counter(report.collect()), table
+        assert Counter(silver_sales(store).collect()) == Counter(enriched.collect())
+
+
+def test_a_delivery_reads_only_the_ranges_it_touches(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = [(i, 1, 1, 1, 1.0, 0.0, "2025-03-05", "WEB", "S", "X", "2.00") for i in (1, 50_000_000, 90_000_000)]
+    add_delivery(store, spark.createDataFrame(rows, SALE_ROWS), spark.createDataFrame([], CUSTOMER_RECORDS))
+    plan = stored_ranges(store, SALE_SURVIVORS, [5])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*id_range#\d+L? = 5", plan), plan
+
+
+def test_a_first_delivery_can_lack_sales(spark, scratch):
+    store = TableStore(spark, scratch)
+    add_delivery(store, spark.createDataFrame([], SALE_ROWS), spark.createDataFrame([(1, "Premium", "A", 1)], CUSTOMER_RECORDS))
+    assert [store.read(table).count() for table in (GOLD_CUSTOMERS, GOLD_MONTHLY, GOLD_PRODUCTS)] == [0, 0, 0]
+    assert silver_sales(store).count() == 0

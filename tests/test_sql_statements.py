@@ -48,6 +48,7 @@ BATCH_CASES = [
     (storage_jobs.medallion_refresh, storage_jobs.MEDALLION_REFRESH_SQL),
     (storage_jobs.refresh_without_telemetry, storage_jobs.REFRESH_WITHOUT_TELEMETRY_SQL),
     (storage_jobs.incremental_sales_refresh, sales_jobs.CUSTOMER_VALUE_SQL),
+    (storage_jobs.sales_reports_upkeep, storage_jobs.SALES_REPORTS_UPKEEP_SQL),
     (storage_jobs.versioned_refresh, storage_jobs.VERSIONED_REFRESH_SQL),
     (storage_jobs.table_inventory, storage_jobs.TABLE_INVENTORY_SQL),
     (storage_jobs.bronze_ingest, storage_jobs.BRONZE_INGEST_SQL),
