@@ -29,22 +29,18 @@ def window_totals(
     time_column: str = "event_time",
     window: str = WINDOW_SIZE,
     distinct: str = APPROXIMATE,
-    per_truck: bool = True,
 ) -> DataFrame:
     """Sums and counts per window and zone, and also per truck when ``distinct`` is exact.
 
     This is the part of the KPIs that a stream keeps as state.  With a row for each truck, no
     state row grows with the fleet; :func:`kpis_from_totals` brings the trucks together.
-    A stream that passes on changed rows only cannot do that, and sets ``per_truck=False``
-    to keep the set of a window's trucks in one row.
     """
-    per_truck = per_truck and distinct == EXACT
+    per_truck = distinct == EXACT
     if "trip_minutes" not in events.columns:
         events = events.withColumn("trip_minutes", F.lit(None).cast("int"))
     keys = [F.window(time_column, window).alias("w"), F.col("zone")]
-    seen = F.size(F.collect_set("truck_id")) if distinct == EXACT else F.approx_count_distinct("truck_id")
     return events.groupBy(*keys, *([F.col("truck_id")] if per_truck else [])).agg(
-        *([] if per_truck else [seen.alias("active_trucks")]),
+        *([] if per_truck else [F.approx_count_distinct("truck_id").alias("active_trucks")]),
         *[exact_sum(c, scale).alias(f"{c}_sum") for c, scale in MEASURES.items()],
         *[value_count(c).alias(f"{c}_n") for c in MEASURES],
         F.count(F.lit(1)).alias("events"),

@@ -18,6 +18,7 @@ from fleetmart.operators.windows import APPROXIMATE, EXACT
 from fleetmart.plans import inputs
 from fleetmart.plans.fleet_jobs import window_kpis_sql
 from fleetmart.plans.gps_jobs import GPS_DECODE_SQL, GPS_EVENTS_SQL
+from fleetmart.schemas import KPI_COLUMNS
 from fleetmart.session import new_workspace
 from fleetmart.sources.messages import broker_records, land_records, read_landed_stream, slice_files, values_as_records
 from fleetmart.sources.tables import TRUCK_POSITIONS, TableStore
@@ -38,6 +39,8 @@ def _replay(
     distinct: str,
     output_mode: str = "complete",
     stop_after_slice: int | None = None,
+    slices: int = REPLAY_SLICES,
+    compact_every: int | None = None,
 ) -> KpiOutputs:
     """Land the topic, run the KPI job until caught up; optionally in two runs.
 
@@ -49,17 +52,14 @@ def _replay(
     outputs = KpiOutputs.under(root)
     landing = f"{root}/landing"
     records = inputs.gps_records(spark, data_dir)
-    last = REPLAY_SLICES - 1 if stop_after_slice is None else stop_after_slice
-    files = slice_files(records, REPLAY_SLICES)
-    staging = land_records(records, landing, REPLAY_SLICES, 0, last, files_per_slice=files)
-    kpi_job.run_until_caught_up(
-        read_landed_stream(spark, landing, files), outputs, distinct=distinct, output_mode=output_mode
-    )
+    options = {"distinct": distinct, "output_mode": output_mode, "compact_every": compact_every}
+    last = slices - 1 if stop_after_slice is None else stop_after_slice
+    files = slice_files(records, slices)
+    staging = land_records(records, landing, slices, 0, last, files_per_slice=files)
+    kpi_job.run_until_caught_up(read_landed_stream(spark, landing, files), outputs, **options)
     if stop_after_slice is not None:
-        land_records(records, landing, REPLAY_SLICES, stop_after_slice + 1, REPLAY_SLICES - 1, staging, files)
-        kpi_job.run_until_caught_up(
-            read_landed_stream(spark, landing, files), outputs, distinct=distinct, output_mode=output_mode
-        )
+        land_records(records, landing, slices, stop_after_slice + 1, slices - 1, staging, files)
+        kpi_job.run_until_caught_up(read_landed_stream(spark, landing, files), outputs, **options)
     return outputs
 
 
@@ -93,6 +93,15 @@ def kpi_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_job.current_kpis(spark, outputs)
 
 
+def kpi_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left in the KPI log, compacted while the job runs and once after it."""
+    outputs = _replay(spark, data_dir, "kpi-compaction", distinct=APPROXIMATE, slices=6, compact_every=2)
+    newest = kpi_job.newest_batch_id(spark, outputs)
+    if newest is not None:
+        kpi_job.compact_log(spark, outputs, through=newest)
+    return kpi_job.read_log(spark, outputs).select(*KPI_COLUMNS)
+
+
 def latest_kpi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest window and zone rows of the final snapshot."""
     outputs = _replay(spark, data_dir, "kpi-latest", distinct=APPROXIMATE)

@@ -17,13 +17,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmart.operators.windows import (
     APPROXIMATE,
+    EXACT,
     WINDOW_SIZE,
     kpis_from_totals,
     newest_per_window,
@@ -73,6 +74,11 @@ class KpiOutputs:
     csv: str
     checkpoint: str
 
+    @property
+    def trucks(self) -> str:
+        """Totals per truck, which the job needs for exact counts in update mode."""
+        return f"{self.log}_trucks"
+
     @classmethod
     def under(cls, root: str) -> "KpiOutputs":
         root = root.rstrip("/")
@@ -123,16 +129,41 @@ def batch_writer(outputs: KpiOutputs, fmt: str = "parquet") -> Callable[[DataFra
     return write
 
 
+def with_unchanged_trucks(changed: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The totals of all trucks in those windows that a batch changed.
+
+    In update mode a stream passes on only the trucks with new events.  The totals of every batch are
+    stored by hour, and the newest ones of each truck complete the windows.  Only hours with
+    changed windows are read; older ones can be deleted.
+    """
+    by_hour = changed.withColumns({"hour": F.floor(F.unix_timestamp("w.start") / 3600), "batch_id": F.lit(batch_id).cast("bigint")})
+    by_hour.persist()  # so that the stateful plan runs once
+    try:
+        hours = [row["hour"] for row in by_hour.select("hour").distinct().collect()]
+        if not hours:
+            return changed
+        writer = by_hour.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("hour", "batch_id").parquet(path)
+    finally:
+        by_hour.unpersist()
+    folders = [f"{path}/hour={hour}" for hour in hours]
+    stored = changed.sparkSession.read.schema(by_hour.schema).option("basePath", path).parquet(*folders)
+    totals = [c for c in changed.columns if c not in ("w", "zone", "truck_id")]
+    newest = stored.groupBy("w", "zone", "truck_id").agg(F.max_by(F.struct("batch_id", *totals), "batch_id").alias("_newest"))
+    of_window = Window.partitionBy("w", "zone")
+    whole = newest.withColumn("_changed", F.max("_newest.batch_id").over(of_window) == batch_id).where("_changed")
+    return whole.select("w", "zone", "truck_id", *[F.col(f"_newest.{c}") for c in totals])
+
+
 def fleet_totals_stream(
     records: DataFrame,
     distinct: str = APPROXIMATE,
     window: str = WINDOW_SIZE,
     watermark: str = WATERMARK_DELAY,
-    per_truck: bool = True,
 ) -> DataFrame:
     """Decoded events with a watermark, aggregated into the totals of each window."""
     events = decode_gps(records).withWatermark("event_time", watermark)
-    return window_totals(events, "event_time", window, distinct, per_truck)
+    return window_totals(events, "event_time", window, distinct)
 
 
 def start_kpi_job(
@@ -148,6 +179,7 @@ def start_kpi_job(
     fmt: str = "parquet",
     query_name: str | None = None,
     state_partitions: int = STATE_PARTITIONS,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the KPI job on a stream of broker records.
 
@@ -157,16 +189,26 @@ def start_kpi_job(
     bounded on long runs.  ``available_now`` processes what is available and
     stops; otherwise a micro-batch runs every ``trigger_interval``.
 
+    With ``compact_every``, the log is compacted after every so many batches (see :func:`compact_log`).
+
     The state holds one row per window and zone (and per truck when ``distinct``
-    is exact, in complete mode) and arrives already reduced by map-side
-    partial aggregation.  Raise ``state_partitions`` for large fleets before the
+    is exact) and arrives already reduced by map-side partial aggregation.  Raise ``state_partitions`` for large fleets before the
     first run on a checkpoint; a restart keeps the number.
     """
-    totals = fleet_totals_stream(records, distinct, window, watermark, per_truck=output_mode == "complete")
+    totals = fleet_totals_stream(records, distinct, window, watermark)
     write = batch_writer(outputs, fmt)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        if distinct == EXACT and output_mode == "update":
+            batch = with_unchanged_trucks(batch, batch_id, outputs.trucks)
+        write(kpis_from_totals(batch), batch_id)
+        if compact_every and batch_id % compact_every == 0:
+            # This batch can still be repeated after a failure, so the one before it is the last to build on.
+            compact_log(batch.sparkSession, outputs, batch_id - 1, fmt)
+
     writer = (
         totals.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: write(kpis_from_totals(batch), batch_id))
+        .foreachBatch(log)
         .option("checkpointLocation", outputs.checkpoint)
     )
     if query_name:
@@ -216,6 +258,28 @@ def current_kpis(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet")
     return newest_per_window(read_log(spark, outputs, fmt))
 
 
+def compact_log(spark: SparkSession, outputs: KpiOutputs, through: int, fmt: str = "parquet") -> None:
+    """Remove the rows that later batches have replaced, looking at batches up to ``through``.
+
+    ``through`` must be a batch that the stream cannot repeat any more; newer ones are left alone, also those logged
+    meanwhile.  Rows that are still current are first added to the newest batch looked at, and only then are the older
+    batches emptied.  So a compaction that stops part-way leaves some rows twice, of which readers take the newest,
+    and the next one finishes the work.
+    """
+    log = read_log(spark, outputs, fmt).where(F.col("batch_id") <= through)
+    batches = sorted(row["batch_id"] for row in log.select("batch_id").distinct().collect())
+    if len(batches) < 2:
+        return
+    *older, newest = batches
+    rows = F.struct(*[c for c in log.columns if c not in ("window_start", "zone")])
+    current = log.groupBy("window_start", "zone").agg(F.max_by(rows, "batch_id").alias("_row")).where(F.col("_row.batch_id") < newest)
+    kept = current.select("window_start", "zone", "_row.*").select(*log.columns).drop("batch_id")
+    if not kept.isEmpty():
+        kept.coalesce(1).write.format(fmt).mode("append").save(f"{outputs.log}/batch_id={newest}")
+    for batch_id in older:
+        kept.limit(0).write.format(fmt).mode("overwrite").save(f"{outputs.log}/batch_id={batch_id}")
+
+
 def newest_batch_id(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") -> int | None:
     """The largest batch id in the log, from its file listing (no data read)."""
     try:
