@@ -16,6 +16,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmart.operators.windows import APPROXIMATE, EXACT
 from fleetmart.plans import fleet_jobs, gps_jobs, sales_jobs, storage_jobs, stream_jobs
@@ -30,7 +31,7 @@ from fleetmart.schemas import (
     TRUCK_EVENTS,
 )
 from fleetmart.session import RECOMMENDED_CONF
-from fleetmart.sources.files import optional_scan, read_csv, read_json, read_xml_events
+from fleetmart.sources.files import optional_scan, read_csv, read_json, read_xml_events, unreadable_xml_files
 from fleetmart.sources.messages import GPS_TOPIC, read_kafka_stream
 from fleetmart.streaming.kpi_job import KpiOutputs, start_kpi_job
 
@@ -59,7 +60,8 @@ def _session() -> SparkSession:
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
     spanish = args.spanish_columns
-    sales = read_csv(spark, args.sales, None if spanish else SALE_ROWS, SPANISH_SALES_COLUMNS if spanish else None)
+    names = SPANISH_SALES_COLUMNS if spanish else None
+    sales = read_csv(spark, args.sales, None if spanish else SALE_ROWS, names, multi_line=not args.split_sales_files)
     customers = read_json(
         spark, args.customers, None if spanish else CUSTOMER_RECORDS, SPANISH_CUSTOMER_COLUMNS if spanish else None
     )
@@ -90,6 +92,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     refresh.add_argument("--telemetry", required=True, help="XML folder; may be absent")
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--format", default="parquet", help="table format, e.g. parquet or delta")
+    refresh.add_argument("--list-files", type=int, default=100, help="damaged telemetry files to print at most")
+    refresh.add_argument("--split-sales-files", action="store_true", help="read large CSV files in parallel; no value may hold a line break")
     refresh.add_argument("--spanish-columns", action="store_true", help="inputs use Spanish column and tag names")
 
     live = commands.add_parser("live-kpis", help="run the GPS KPI stream until stopped")
@@ -112,6 +116,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif args.command == "refresh":
         counts = medallion_refresh(Lakehouse.at(spark, args.lake, args.format), *_sources(spark, args))
         counts.show(truncate=False)
+        unreadable = optional_scan(spark, lambda: unreadable_xml_files(spark, args.telemetry), StructType([StructField("file", StringType())]))
+        if not unreadable.isEmpty():
+            print("Telemetry files that are damaged, so that events may be missing:")
+            unreadable.show(args.list_files, truncate=False)
     else:
         query = start_kpi_job(
             read_kafka_stream(

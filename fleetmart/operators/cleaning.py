@@ -52,9 +52,9 @@ def type_sales(rows: DataFrame) -> DataFrame:
 
 
 def _amount(rows: DataFrame) -> Column:
-    """The amount as a double: cast when the column is numeric already, else parsed as plain decimal text."""
+    """The amount as a double: cast when the column is numeric already, else parsed as plain decimal text; never NaN."""
     if isinstance(rows.schema["amount"].dataType, T.NumericType):
-        return F.col("amount").cast("double")
+        return F.nanvl(F.col("amount").cast("double"), F.lit(None))
     return plain_decimal(F.col("amount").cast("string"))
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.operators import places
+from fleetmart.operators.cleaning import clean_telemetry
 from fleetmart.plans import inputs
+from fleetmart.plans.fleet_jobs import CLEAN_TELEMETRY_SQL
 from fleetmart.streaming.decode import EVENT_COLUMNS, decode_gps, delay_alert_events, malformed_records
 
 # Lateness bound of the KPI stream, in seconds.
@@ -53,6 +56,19 @@ def gps_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each telemetry event with the last position that its truck had sent by then."""
+    events = clean_telemetry(inputs.truck_events(spark, data_dir)).select("event_id", "truck_id", "zone", "status", "ts")
+    positions = decode_gps(inputs.gps_records(spark, data_dir), keep=places.NEWEST_BY[1:])
+    placed = places.with_last_position(events, positions)
+    return placed.select(*events.columns, "position_time", "lat", "lon")
+
+
+def trucks_close_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trucks that were within a kilometre of each other in the same minute."""
+    return places.close_trucks(decode_gps(inputs.gps_records(spark, data_dir)))
+
+
 # --------------------------------------------------------------------------
 # SQL statement of the result (DuckDB), over a view ``gps_messages`` of the captured topic.
 
@@ -129,3 +145,26 @@ FROM (SELECT zone, (epoch_us(msg_time) - epoch_us(event_time)) / 1000000.0 AS la
       FROM ({GPS_EVENTS_SQL}) e WHERE event_time IS NOT NULL) l
 GROUP BY zone
 """
+
+EVENT_POSITIONS_SQL = f"""
+WITH positions AS (
+  SELECT truck_id, event_time, lat, lon FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY truck_id, event_time ORDER BY msg_time DESC, msg_offset DESC, msg_partition DESC) AS place
+    FROM ({GPS_EVENTS_SQL}) e
+    WHERE event_time IS NOT NULL AND truck_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL) p
+  WHERE place = 1)
+SELECT e.event_id, e.truck_id, e.zone, e.status, e.ts, p.event_time AS position_time, p.lat, p.lon
+FROM ({CLEAN_TELEMETRY_SQL}) e ASOF LEFT JOIN positions p ON e.truck_id = p.truck_id AND e.ts >= p.event_time
+"""
+
+TRUCKS_CLOSE_TOGETHER_SQL = f"""
+WITH points AS (
+  SELECT DISTINCT date_trunc('minute', event_time) AS minute, truck_id, lat, lon FROM ({GPS_DECODE_SQL}) e
+  WHERE truck_id IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+SELECT minute, truck_a, truck_b, MIN(distance_m) AS distance_m FROM (
+  SELECT a.minute, a.truck_id AS truck_a, b.truck_id AS truck_b, 2 * 6371000 * asin(least(1, sqrt(
+           power(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_m
+  FROM points a JOIN points b ON a.minute = b.minute AND a.truck_id < b.truck_id) pairs
+WHERE distance_m <= 1000 GROUP BY minute, truck_a, truck_b
+"""

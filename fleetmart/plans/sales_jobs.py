@@ -14,16 +14,18 @@ from pyspark.sql.types import DecimalType
 
 from fleetmart.functions.exact import MONEY_SCALE, exact_sum, rounded, rounded_sum, sql_rounded
 from fleetmart.functions.retail import net_amount
-from fleetmart.operators import cleaning, reports
+from fleetmart.operators import cleaning, reports, shopping
 from fleetmart.operators.joins import hot_keys
 from fleetmart.plans import inputs
 from fleetmart.plans.refresh import Lakehouse, publish_report, stored_totals
 from fleetmart.session import new_workspace
 from fleetmart.sources import tables as t
 from fleetmart.sources.exports import export_csv, read_export
+from fleetmart.sources.tables import TableStore
 
 TOP_CUSTOMERS = 10
 FIRST_ROWS = 20
+REACH_DAYS = (1, 7, 30, 90, 365)
 
 
 def _clean_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -190,6 +192,23 @@ def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_gaps(clean_sales(spark, data_dir))
 
 
+def ticket_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical sale of each channel and store, by its exact median."""
+    return shopping.ticket_medians(clean_sales(spark, data_dir))
+
+
+def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different customers bought in the last 1, 7, 30, 90 and 365 days, for every sale day."""
+    store = TableStore(spark, new_workspace(spark, "reach"))
+    store.overwrite(shopping.daily_reach(clean_sales(spark, data_dir)), t.DAILY_REACH)
+    return shopping.reach(store.read(t.DAILY_REACH), REACH_DAYS)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products that customers often buy on the same day."""
+    return shopping.products_bought_together(clean_sales(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # SQL statement of the result (DuckDB), over views named after the raw tables.  Each
 # constant states what the job of the same name returns.
@@ -354,3 +373,9 @@ customers AS (
   FROM gaps GROUP BY customer_id)
 SELECT *, silent_days > longest_gap AS overdue FROM customers
 """
+
+TICKET_MEDIANS_SQL = f"""
+SELECT channel, store, n AS sales, {sql_rounded("sorted[(n + 1) // 2] + sorted[n // 2 + 1]", "2", 6)} AS median_ticket
+FROM (SELECT channel, store, COUNT(*) AS n, list_sort(list(CAST(amount AS DECIMAL(28,6)))) AS sorted
+      FROM ({CLEAN_SALES_SQL}) s GROUP BY channel, store) g
+"""

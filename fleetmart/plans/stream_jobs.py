@@ -21,11 +21,11 @@ from fleetmart.plans.gps_jobs import GPS_DECODE_SQL, GPS_EVENTS_SQL
 from fleetmart.schemas import KPI_COLUMNS
 from fleetmart.session import new_workspace
 from fleetmart.sources.messages import broker_records, land_records, read_landed_stream, slice_files, values_as_records
-from fleetmart.sources.tables import TRUCK_POSITIONS, TableStore
+from fleetmart.sources.tables import TRUCK_POSITIONS, TRUCK_TRIPS, TableStore
 from fleetmart.streaming import kpi_job
 from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.kpi_job import KpiOutputs
-from fleetmart.streaming.positions import last_positions, start_position_job
+from fleetmart.streaming.positions import last_positions, start_position_job, start_trip_job, trips
 
 # Slices the captured topic is replayed in (one micro-batch each).
 REPLAY_SLICES = 4
@@ -145,6 +145,16 @@ def truck_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_positions(inputs.gps_records(spark, data_dir)).limit(0) if stored is None else stored
 
 
+def truck_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every truck's trips, once the whole topic has been streamed."""
+    root = new_workspace(spark, "truck-trips")
+    store = TableStore(spark, f"{root}/tables")
+    records = broker_records(inputs.stream_table(spark, data_dir, inputs.GPS_MESSAGES))
+    start_trip_job(records, store, f"{root}/checkpoint", available_now=True).awaitTermination()
+    stored = store.try_read(TRUCK_TRIPS)
+    return trips(inputs.gps_records(spark, data_dir)).limit(0) if stored is None else stored
+
+
 def telemetry_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all telemetry files; per file whether it could be read and how many events it gave."""
     outputs = IntakeOutputs.under(new_workspace(spark, "file-intake"))
@@ -169,3 +179,13 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY truck_id
       WHERE event_time IS NOT NULL AND truck_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL) p
 WHERE place = 1
 """
+
+TRUCK_TRIPS_SQL = f"""
+SELECT truck_id, MIN(event_time) AS start_time, MAX(event_time) AS last_time, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE status = 'RETRASADO' OR speed < 20) AS BIGINT) AS delay_alerts
+FROM (SELECT *, SUM(begins) OVER (PARTITION BY truck_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS trip
+      FROM (SELECT *, CASE WHEN epoch(event_time) - epoch(LAG(event_time) OVER (PARTITION BY truck_id ORDER BY event_time)) <= 60
+                           THEN 0 ELSE 1 END AS begins
+            FROM ({GPS_DECODE_SQL}) e WHERE truck_id IS NOT NULL) b) t
+GROUP BY truck_id, trip
+"""

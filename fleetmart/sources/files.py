@@ -12,9 +12,10 @@ from xml.parsers import expat
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetmart.schemas import TELEMETRY_FIELDS
 
@@ -28,7 +29,10 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
+# Files whose headers differ raise an error when read together; without enforceSchema=false, values would change columns.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false"}
+# Columns looked at in files whose headers differ.
+MOST_CSV_COLUMNS = 100
 
 # XML layout of telemetry documents: one root, one element per event.
 XML_ROOT_TAG = "telemetry"
@@ -51,8 +55,8 @@ def read_csv(
 ) -> DataFrame:
     """A CSV folder with header; types declared, or inferred when no schema.
 
-    Declared columns are found by their name in the header, in whatever order the file
-    has them; a missing one raises an error.  ``multi_line=False`` lets Spark
+    Declared columns are found by their name in the header, in whatever order the files
+    have them; a missing one raises an error, and so do files whose headers differ (see :func:`values_by_header`).  ``multi_line=False`` lets Spark
     split large files between tasks, for files without line breaks inside a value.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()})
@@ -66,6 +70,33 @@ def read_csv(
     return _renamed(reader.schema(T.StructType(as_filed)).csv(path).select(*schema.names), rename)
 
 
+def csv_cells(reader: DataFrameReader | DataStreamReader, path: str, columns: int = MOST_CSV_COLUMNS) -> DataFrame:
+    """The lines of CSV files, headers included, as ``file`` and ``cells``; for a table or a stream of files."""
+    names = [f"_c{i}" for i in range(columns)]
+    options = CSV_READ_OPTIONS | {"header": "false"}
+    lines = reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**options).csv(path)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.array(*names).alias("cells"))
+
+
+def values_by_header(cells: DataFrame, schema: T.StructType, named: Sequence[str]) -> DataFrame:
+    """The rows of :func:`csv_cells`, each value in the column that its own file's header names.
+
+    A file's header is the line that holds all names in ``named``, which should be those of numeric columns, as no other
+    line can hold them.  A column that a file lacks is NULL, one that ``schema`` lacks is left out, and so are
+    empty texts and numbers that cannot be read.  A file without a header raises an error.
+    """
+    is_header = F.forall(F.array(*map(F.lit, named)), lambda name: F.coalesce(F.array_contains("cells", name), F.lit(False)))
+    headers = cells.where(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    lines = cells.where(~is_header).join(headers, "file", "left")
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header in "), "file")).cast("array<string>"))
+
+    def value(field: T.StructField) -> Column:
+        text = F.get("cells", (F.array_position("header", field.name) - 1).cast("int"))
+        return F.nullif(text, F.lit("")).try_cast(field.dataType).alias(field.name)
+
+    return lines.withColumn("header", header).select(*map(value, schema.fields))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """A multi-part CSV folder, one header line in every part file."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
@@ -158,6 +189,12 @@ def unreadable_xml_documents(documents: DataFrame, body: str = "body") -> DataFr
     return documents.where(~is_well_formed_xml(F.col(body)))
 
 
+def unreadable_xml_files(spark: SparkSession, path: str) -> DataFrame:
+    """The paths (``file``) of those XML files that are not one complete, well-formed document."""
+    documents = spark.read.option("wholetext", "true").text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+    return unreadable_xml_documents(documents).select("file")
+
+
 def read_xml_events(
     spark: SparkSession,
     path: str,

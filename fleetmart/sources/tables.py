@@ -27,7 +27,9 @@ GOLD_PRODUCTS = "gold_products"
 GOLD_FLEET = "gold_fleet"
 KPI_LOG = "kpi_log"
 TRUCK_POSITIONS = "truck_positions"
+TRUCK_TRIPS = "truck_trips"
 REFRESHES = "refreshes"
+DAILY_REACH = "daily_reach"
 
 # Tables of the batch refresh, in layer order.
 REFRESH_TABLES = [

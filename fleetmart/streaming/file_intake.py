@@ -1,6 +1,6 @@
-"""Take in telemetry files as they arrive, and say of each one whether it could be read.
+"""Take in files as they arrive: telemetry documents and sales exports.
 
-Every batch writes three tables: the events of readable files, a register with one row per file, and
+For telemetry, every batch writes three tables: the events of readable files, a register with one row per file, and
 the unreadable files with their whole text.  Each write replaces the folder of its own batch, so a batch
 that is repeated after a failure leaves one copy; the checkpoint remembers which files were taken in.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmart.schemas import SALE_ROWS
 from fleetmart.session import run_together
-from fleetmart.sources.files import first_texts, is_well_formed_xml, xml_row_elements
+from fleetmart.sources.files import csv_cells, first_texts, is_well_formed_xml, values_by_header, xml_row_elements
 from fleetmart.streaming.kpi_job import TRIGGER_INTERVAL
 
 REGISTER_COLUMNS = ["file_name", "modified_at", "readable", "events"]
@@ -65,6 +66,21 @@ def start_file_intake(
     return writer.start()
 
 
+def start_sales_intake(
+    spark: SparkSession, folder: str, sales: str, checkpoint: str, *, available_now: bool = False, trigger_interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
+    """Add the CSV files that arrive in ``folder`` to the Bronze table ``sales``, whatever columns they have in which order."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A file is never split between batches, so its header is always there.
+        rows = values_by_header(batch, SALE_ROWS, ["sale_id", "customer_id", "unit_price"])
+        rows.write.mode("overwrite").parquet(f"{sales}/batch_id={batch_id}")
+
+    writer = csv_cells(spark.readStream, folder).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+    return writer.start()
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """One of the job's tables over all batches."""
     return spark.read.parquet(path).drop("batch_id")

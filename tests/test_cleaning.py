@@ -183,3 +183,9 @@ def test_hot_key_join_equals_plain_left_join(spark):
     plain = fact.join(dim, "k", "left")
     assert spread.columns == ["k", "id", "v", "name"]
     assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_a_numeric_amount_that_is_no_number_is_no_sale(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1L, double('NaN')), (2L, 5.0D), (3L, NULL) AS s(sale_id, amount)")
+    other = {c: F.lit(1) for c in cleaning.SALE_COLUMNS if c not in rows.columns}
+    assert [r["sale_id"] for r in cleaning.clean_sales(rows.withColumns(other)).collect()] == [2]

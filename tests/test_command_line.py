@@ -36,6 +36,22 @@ def test_refresh_from_source_files(spark, sf0001, scratch):
     assert store.read("gold_customers").count() > 0 and store.read("gold_fleet").count() > 0
 
 
+def test_refresh_names_damaged_telemetry_files(spark, sf0001, scratch, capfd):
+    sales, customers, telemetry = (os.path.join(scratch, n) for n in ("ventas", "clientes", "telemetria"))
+    write_csv(inputs.sale_rows(spark, sf0001).limit(9), sales)
+    write_json(inputs.customer_records(spark, sf0001).limit(9), customers)
+    os.mkdir(telemetry)
+    # Made-up documents, the second one cut off on purpose.
+    for name, body in {"whole.xml": "<log><event><truck_id>A</truck_id></event></log>", "cut.xml": "<log><event><truck_id>B"}.items():
+        with open(os.path.join(telemetry, name), "w", encoding="utf-8") as file:
+            file.write(body)
+    lake = os.path.join(scratch, "lake")
+    args = ["refresh", "--sales", sales, "--customers", customers, "--telemetry", telemetry, "--lake", lake]
+    assert main([*args, "--split-sales-files"]) == 0
+    printed = capfd.readouterr().out
+    assert "cut.xml" in printed and "whole.xml" not in printed
+
+
 def test_refresh_without_telemetry_folder(spark, sf0001, scratch):
     sales, customers = os.path.join(scratch, "ventas"), os.path.join(scratch, "clientes")
     write_csv(inputs.sale_rows(spark, sf0001), sales)

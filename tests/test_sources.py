@@ -5,17 +5,20 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS, TELEMETRY_FIELDS, TRUCK_EVENTS
 from fleetmart.sources.exports import export_csv, number_lines, read_export
 from fleetmart.sources.files import (
+    csv_cells,
     optional_scan,
     parse_xml_documents,
     read_csv,
     read_json,
     read_xml_events,
     read_xml_rows,
+    values_by_header,
     write_csv,
     write_json,
     write_xml,
@@ -193,3 +196,19 @@ def test_multi_part_extract_is_sorted_across_parts(spark, scratch):
         assert lines[0] == "k"
         values += [int(v) for v in lines[1:]]
     assert values == sorted(values) and len(values) == 5000
+
+
+def test_csv_files_with_other_column_orders(spark, scratch):
+    sales = [(1, 7, 3, 2, 1.5, 0.0, "2025-01-01", " a,b\n\"c\" ", "S", "X", "3.00"), (2, None, 3, 2, 1.5, 0.0, "", None, "S", "X", "N/A")]
+    table = spark.createDataFrame(sales, SALE_ROWS)
+    write_csv(table, scratch, "append")
+    write_csv(table.select("amount", *SALE_ROWS.names[:-2]).withColumn("other", F.lit("o")), scratch, "append")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, scratch, SALE_ROWS).collect()
+    found = values_by_header(csv_cells(spark.read, scratch), SALE_ROWS, ["sale_id", "unit_price"])
+    first, second = sales[0], (*sales[1][:6], None, *sales[1][7:])
+    expected = [first, second] + [(*r[:9], None, r[10]) for r in (first, second)]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+    spark.range(3).write.mode("append").csv(scratch)
+    with pytest.raises(Exception, match="no header in"):
+        values_by_header(csv_cells(spark.read, scratch), SALE_ROWS, ["sale_id"]).collect()

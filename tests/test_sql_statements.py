@@ -45,6 +45,9 @@ BATCH_CASES = [
     (gps_jobs.gps_malformed_messages, gps_jobs.GPS_MALFORMED_MESSAGES_SQL),
     (gps_jobs.gps_repeated_payloads, gps_jobs.GPS_REPEATED_PAYLOADS_SQL),
     (gps_jobs.gps_event_lag, gps_jobs.GPS_EVENT_LAG_SQL),
+    (gps_jobs.event_positions, gps_jobs.EVENT_POSITIONS_SQL),
+    (gps_jobs.trucks_close_together, gps_jobs.TRUCKS_CLOSE_TOGETHER_SQL),
+    (sales_jobs.ticket_medians, sales_jobs.TICKET_MEDIANS_SQL),
     (storage_jobs.medallion_refresh, storage_jobs.MEDALLION_REFRESH_SQL),
     (storage_jobs.refresh_without_telemetry, storage_jobs.REFRESH_WITHOUT_TELEMETRY_SQL),
     (storage_jobs.incremental_sales_refresh, sales_jobs.CUSTOMER_VALUE_SQL),
@@ -60,6 +63,7 @@ BATCH_CASES = [
 ]
 
 STREAM_CASES = [
+    (stream_jobs.truck_trips, stream_jobs.TRUCK_TRIPS_SQL),
     (stream_jobs.truck_last_positions, stream_jobs.TRUCK_LAST_POSITIONS_SQL),
     (stream_jobs.live_fleet_kpis_exact, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
     (stream_jobs.kpi_stream_restart, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
@@ -129,6 +133,8 @@ def test_odd_tables_when_present(spark, data_root):
         (sales_jobs.customer_purchase_gaps, sales_jobs.CUSTOMER_PURCHASE_GAPS_SQL),
         (fleet_jobs.truck_delay_episodes, fleet_jobs.TRUCK_DELAY_EPISODES_SQL),
         (gps_jobs.gps_decode, gps_jobs.GPS_DECODE_SQL),
+        (gps_jobs.event_positions, gps_jobs.EVENT_POSITIONS_SQL),
+        (sales_jobs.ticket_medians, sales_jobs.TICKET_MEDIANS_SQL),
     ]:
         _check(spark, odd, job, sql)
 
