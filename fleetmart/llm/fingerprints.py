@@ -1,13 +1,11 @@
 """Document fingerprints by winnowing, in Spark expressions only.
 
-Words are hashed, every ``GRAM`` neighbouring words combine into one rolling hash, and in each
-window of ``WINDOW`` such hashes the smallest is chosen, the rightmost one where several are
-equal.  Two texts that share ``GRAM + WINDOW - 1`` words in a row therefore always share a
-chosen hash, and its positions tell where.
-
-A word that is too long to be one, such as a passage in a script without spaces, counts as its characters.
-Short texts may not share that many words with an edited form, so for comparisons every run of
-``GRAM_CHARACTERS`` characters in them is hashed as well.
+A text is cut into pieces: its words, those with more than ``PIECE`` characters in several parts.  Every ``GRAM`` neighbouring
+pieces combine into one rolling hash, and in each window of ``WINDOW`` such hashes the smallest is chosen, the rightmost one
+where several are equal.  Two texts that share ``GRAM + WINDOW - 1`` pieces in a row therefore always share a chosen hash, and
+its positions tell where.  The first windows begin before the text and the last one ends after it, so its first and last hashes are
+always chosen: two texts with the same first piece share one, and very short texts that differ are told apart.  The rule is
+the same for texts of every length.
 """
 
 from __future__ import annotations
@@ -18,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 3
-WINDOW = 4
-LONGEST_WORD = 20
-GRAM_CHARACTERS = 3
-# Half of a longer text has GRAM + WINDOW - 1 whole words, even if each has LONGEST_WORD characters.
-SHORT_TEXT = 2 * (GRAM + WINDOW) * (LONGEST_WORD + 1)
+WINDOW = 3
+PIECE = 4
+# From U+0E00 on lie the scripts that are mostly written without spaces; each of their characters is a piece.
+PIECES = r"[^\s\x{E00}-\x{10FFFF}]{1,%d}|[\x{E00}-\x{10FFFF}&&\S]" % PIECE
 PRIME = (1 << 31) - 1
 BASE = 1_000_003
 
@@ -32,67 +29,32 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _grams(words: Column) -> Column:
-    """Each k-gram's hash above its negated position, so that the smallest number is the rightmost smallest hash."""
+def _grams(pieces: Column) -> Column:
+    """The hash that ends at each piece above its negated position, so that the smallest number is the rightmost smallest hash."""
 
-    def at(i: Column) -> Column:
-        hashed = F.coalesce(F.get(words, i), F.lit(0))
-        for j in range(1, GRAM):
-            hashed = (hashed * BASE + F.coalesce(F.get(words, i + j), F.lit(0))) % PRIME
-        return F.shiftleft(hashed, 32) + (PRIME - i)
+    def at(piece: Column, i: Column) -> Column:
+        # Before the text lie empty pieces.
+        hashed = F.coalesce(F.get(pieces, i - GRAM + 1), F.lit(0))
+        for j in range(GRAM - 2, 0, -1):
+            hashed = (hashed * BASE + F.coalesce(F.get(pieces, i - j), F.lit(0))) % PRIME
+        return F.shiftleft((hashed * BASE + piece) % PRIME, 32) + (PRIME - i)
 
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - GRAM, F.lit(0))), at)
+    return F.transform(pieces, at)
 
 
 def _chosen(grams: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda i: F.least(*[F.get(grams, i + j) for j in range(WINDOW)])))
+    windows = F.transform(grams, lambda gram, i: F.least(gram, *[F.get(grams, i - j) for j in range(1, WINDOW)]))
+    return F.array_distinct(F.concat(windows, F.slice(grams, -1, 1)))
 
 
 def winnow(text: Column) -> Column:
     """Chosen hashes of a text in order of position, each with the position in its lower half.
 
-    Case and the amount of white space do not matter.  Texts with fewer than ``GRAM`` words have one hash;
-    null texts and texts without words have none.
+    Case and the amount of white space do not matter.  Null texts and texts without words have none.
     """
-    hashes = F.transform(_words(text), _hashed)
-    none = F.array().cast("array<bigint>")
-    return _with(F.coalesce(hashes, none), lambda h: F.when(F.size(h) == 0, none).otherwise(_with(_grams(h), _chosen)))
-
-
-def _hashed(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(PRIME))
-
-
-def _words(text: Column) -> Column:
-    """Lower-case words, with those above ``LONGEST_WORD`` cut into characters."""
-
-    def cut(words: Column) -> Column:
-        long = F.exists(words, lambda w: F.length(w) > LONGEST_WORD)
-        parts = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
-        return F.when(long, F.flatten(parts)).otherwise(words)
-
-    return _with(F.array_remove(F.split(F.lower(text), r"\s+"), ""), cut)
-
-
-def character_hashes(text: Column) -> Column:
-    """Hashes of all runs of ``GRAM_CHARACTERS`` characters in a short text; none for a longer, empty or null one.
-
-    Case and the amount of white space do not matter.  A text with fewer characters has one hash.
-    """
-
-    def runs(plain: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(plain) - GRAM_CHARACTERS + 1, F.lit(1)))
-        return F.transform(starts, lambda i: _hashed(F.substring(plain, i, F.lit(GRAM_CHARACTERS))))
-
-    none = F.array().cast("array<bigint>")
-    plain = F.when(F.length(text) < SHORT_TEXT, F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
-    return _with(plain, lambda p: F.when(F.length(p) > 0, runs(p)).otherwise(none))
-
-
-def all_hashes(text: Column) -> Column:
-    """The distinct hashes by which a text is compared with others."""
-    return F.array_union(hash_values(winnow(text)), character_hashes(text))
+    pieces = F.regexp_extract_all(F.lower(text), F.lit(PIECES), F.lit(0))
+    hashes = F.transform(pieces, lambda piece: F.pmod(F.xxhash64(piece), F.lit(PRIME)))
+    return _with(F.coalesce(hashes, F.array().cast("array<bigint>")), lambda h: _with(_grams(h), _chosen))
 
 
 def hash_values(chosen: Column) -> Column:
@@ -101,7 +63,7 @@ def hash_values(chosen: Column) -> Column:
 
 
 def positions(chosen: Column) -> Column:
-    """``hash`` and ``position`` (number of the k-gram's first word) of each chosen hash."""
+    """``hash`` and ``position`` (number of the last piece in it) of each chosen hash."""
     return F.transform(
         chosen,
         lambda x: F.struct(F.shiftright(x, 32).alias("hash"), (PRIME - x.bitwiseAND(F.lit((1 << 32) - 1))).cast("int").alias("position")),
@@ -126,5 +88,5 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
 def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
     """Adds each text column's set of hashes as ``<column>_hashes``, and ``near_<column>`` for ``others``: their likeness to ``text``."""
-    hashed = rows.withColumns({f"{c}_hashes": all_hashes(F.col(c)) for c in (text, *others)})
+    hashed = rows.withColumns({f"{c}_hashes": hash_values(winnow(F.col(c))) for c in (text, *others)})
     return hashed.withColumns({f"near_{c}": likeness(F.col(f"{text}_hashes"), F.col(f"{c}_hashes")) for c in others})

@@ -33,10 +33,19 @@ LONGEST_PIECE = 6
 WORDS_AT_ONCE = 2_000
 CACHED_WORDS = 300_000
 
-_letters = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD).findall
+_runs = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD).findall
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _letters(text: str) -> list[str]:
+    """The words of a text, letters only."""
+    found = _runs(text)
+    if not found or "".join(found).isalpha():
+        return found
+    # Numerals such as ² and ① also count as word characters.
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def read_vocabulary(model_file: str) -> list[str]:
     """The pieces of a public SentencePiece model that hold letters only."""
     from sentencepiece import SentencePieceProcessor

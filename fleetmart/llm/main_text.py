@@ -28,7 +28,7 @@ BLOCK_TAGS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = HEADINGS | {"p", "li"}  # hold one block each; their parent tells which blocks belong together
 # Elements whose content is never text of the page.
-SKIPPED_TAGS = frozenset("script style noscript template title textarea select button iframe svg math object canvas audio video".split())
+SKIPPED_TAGS = frozenset("script style noscript template title textarea select button iframe svg annotation annotation-xml object canvas audio video".split())
 # Elements that hold raw text in which "<" starts no other tag.
 RAW_TAGS = frozenset("script style title textarea noscript iframe".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -56,8 +56,11 @@ SCALE = 100  # capacities are integers
 NEXT_BLOCK = 20
 SAME_PARENT = 80
 
+# A quote begins a value only right after "="; if it never ends, the tag ends at the next ">".
 _markup = re.compile(
-    r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S
+    r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*)(?:>|$)""",
+    re.S,
 )
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _hidden = re.compile(r"""\shidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)

@@ -1,32 +1,54 @@
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from fleetmart.llm import fingerprints as fp
 from rows import documents, words
 
 
-def chosen_positions(values: list[int]) -> list[int]:
-    """Rightmost smallest hash of every window, as a plain loop."""
+def winnowed(text: str, piece_hashes: dict[str, int]) -> list[tuple[int, int]]:
+    """Rightmost smallest hash of every window with its position, as plain loops."""
+    values = [0] * (fp.GRAM - 1) + [piece_hashes[p] for p in pieces(text)]
+    grams = []
+    for i in range(fp.GRAM - 1, len(values)):
+        rolled = 0
+        for value in values[i - fp.GRAM + 1 : i + 1]:
+            rolled = (rolled * fp.BASE + value) % fp.PRIME
+        grams.append(rolled)
     found = []
-    for i in range(max(1, len(values) - fp.WINDOW + 1)):
-        window = values[i : i + fp.WINDOW]
-        place = i + max(j for j, v in enumerate(window) if v == min(window))
-        found += [place] if place not in found else []
-    return found
+    for end in range(1, len(grams) + 1):
+        start = max(0, end - fp.WINDOW)
+        smallest = min(grams[start:end])
+        place = max(i for i in range(start, end) if grams[i] == smallest)
+        if (smallest, place) not in found:
+            found.append((smallest, place))
+    last = (grams[-1], len(grams) - 1) if grams else None
+    return found + [last] * (last is not None and last not in found)
+
+
+def pieces(text: str) -> list[str]:
+    cut = []
+    for word in re.findall(r"[^\s\u0e00-\U0010ffff]+|[\u0e00-\U0010ffff]", text.lower()):
+        cut += [word[i : i + fp.PIECE] for i in range(0, len(word), fp.PIECE)]
+    return cut
 
 
 def test_windows_choose_the_rightmost_smallest_hash(spark):
-    texts = [" ".join(words(i, n, 6)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 30, 200])]
-    rows = documents(spark, list(enumerate(texts)))
-    every = F.transform(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.concat_ws(" ", F.slice("w", i + 1, F.lit(fp.GRAM))))
-    grams = rows.select("doc_id", F.split("text", " ").alias("w")).select("doc_id", F.explode(F.array_distinct(every)).alias("gram"))
-    hashes = {r.gram: r.h[0].hash for r in grams.select("gram", fp.positions(fp.winnow(F.col("gram"))).alias("h")).collect()}
-    for r in fp.fingerprint_documents(rows).collect():
-        parts = texts[r.doc_id].split()
-        values = [hashes[" ".join(parts[i : i + fp.GRAM])] for i in range(max(1, len(parts) - fp.GRAM + 1))]
-        assert [c.position for c in r.chosen] == chosen_positions(values)
-        assert [c.hash for c in r.chosen] == [values[c.position] for c in r.chosen]
+    texts = [" ".join(words(i, n, 6)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 30, 200])] + ["aaaa" * 40, "Überlänge 漢字かな \U0001f600x", ""]
+    every = spark.createDataFrame([(p,) for p in sorted({p for t in texts for p in pieces(t)})], "piece string")
+    hashes = {r.piece: r.h for r in every.select("piece", F.pmod(F.xxhash64("piece"), F.lit(fp.PRIME)).alias("h")).collect()}
+    for r in fp.fingerprint_documents(documents(spark, list(enumerate(texts)))).collect():
+        assert [(c.hash, c.position) for c in r.chosen] == winnowed(texts[r.doc_id], hashes)
+
+
+def test_a_small_addition_changes_little_at_any_length(spark):
+    texts = [" ".join(words(i, n, 10**6)) for i, n in enumerate(range(24, 80))]
+    added = "some more new words."
+    rows = spark.createDataFrame([(t, t + " " + added, added + " " + t, t[:90] + added + t[90:]) for t in texts], "a string, b string, c string, d string")
+    for r in fp.compare_texts(rows, "a", ["b", "c", "d"]).collect():
+        assert min(r.near_b, r.near_c, r.near_d) > 0.7, (len(r.a), r.near_b, r.near_c, r.near_d)
 
 
 def test_shared_passages_share_a_hash(spark):

@@ -25,7 +25,9 @@ def test_article_alone_remains(tags):
     assert mt.extract(PAGE.format(open=tags[0], close=tags[1])) == "\n\n".join(ARTICLE)
 
 
-@pytest.mark.parametrize("html,text", [(None, ""), ("", ""), ("<p", ""), ("<script>never closed", ""), ("<article><p>a &am", "a &am"), ("<article>a<br>b&nbsp;c</article>", "a b c")])
+@pytest.mark.parametrize("html,text", [(None, ""), ("", ""), ("<p", ""), ("<script>never closed", ""), ("<article><p>a &am", "a &am"), ("<article>a<br>b&nbsp;c</article>", "a b c"),
+    ("<article><p title=it's>Hello", "Hello"), ('<article><p class="a>Hello', "Hello"), ("<article><p title='>' id = \"x>y\">Hello</p>", "Hello"),
+    ("<article><p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be a number</p>", "Let x be a number")])
 def test_odd_pages(html, text):
     assert mt.extract(html) == text
 
@@ -47,7 +49,15 @@ def test_labelling_is_the_cheapest_one():
         assert cost(mt.label_blocks(blocks)) == min(map(cost, product([False, True], repeat=len(blocks))))
 
 
+def test_very_long_pages():
+    page = "<article>" + "<p a=b c=\"d>e\" f='>Some words of an article.</p>\n" * 20_000
+    assert mt.extract(page).count("Some words") > 9_000
+    assert mt.extract("<article>" + '<a b="' * 50_000) == ""
+    assert mt.extract("<div " + "=" * 100_000) == ""
+
+
 def test_column(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<article>hi there</article>", "y")], "page_id long, html string, text string")
     found = pages.select("page_id", mt.main_text(F.col("html")).alias("main")).orderBy("page_id").collect()
     assert [r.main for r in found] == ["", "hi there"]
+    assert pages.limit(0).select(mt.main_text(F.col("html"))).count() == 0

@@ -19,7 +19,7 @@ SENTENCES = {
     "en": "the dog and the cat do not sleep because it is still so warm today",
     "fr": "le chien et le chat ne dorment pas parce que nous avons encore chaud",
 }
-ODD_TEXTS = [None, "", "12 %% --", "x" * 100_000, "漢字 かな"]
+ODD_TEXTS = [None, "", "12 %% -- ² ³ ½ ① Ⅷ", "x" * 100_000, "漢字 かな"]
 
 
 def text(lang: str, seed: int, n: int = 30) -> str:
@@ -57,10 +57,15 @@ def test_languages_of_held_out_texts(spark, vocabulary):
     assert all(found[1000 + i].found.lang in SENTENCES and found[1000].score == "kept" for i in (3, 4))
 
 
+def test_words_are_letters_only():
+    assert language_id._letters("x² is ½ of_it, 3rd Ⅷ été") == ["x", "is", "of", "it", "rd", "été"]
+
+
 def test_language_without_anything_to_learn(spark, vocabulary):
     rows = documents(spark, [(1, "some text")])
     assert language_id.fit_on_documents(rows, vocabulary) is None
     assert rows.select(language_id.language_of(F.col("text"), None)["lang"]).first()[0] == "und"
+    assert language_id.fit_on_documents(documents(spark, []), vocabulary) is None
 
 
 def test_toxicity_of_held_out_texts(spark):
