@@ -25,6 +25,7 @@ from fleetmart.sources.tables import TRUCK_POSITIONS, TRUCK_TRIPS, TableStore
 from fleetmart.streaming import kpi_job
 from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.kpi_job import KpiOutputs
+from fleetmart.streaming.recoveries import RecoveryOutputs, delay_recoveries, start_recovery_job
 from fleetmart.streaming.positions import last_positions, start_position_job, start_trip_job, trips
 
 # Slices the captured topic is replayed in (one micro-batch each).
@@ -155,6 +156,17 @@ def truck_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips(inputs.gps_records(spark, data_dir)).limit(0) if stored is None else stored
 
 
+def live_delay_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each delayed truck ran normally again, once the whole topic has been streamed."""
+    root = new_workspace(spark, "recoveries")
+    outputs = RecoveryOutputs.under(root)
+    records = inputs.gps_records(spark, data_dir)
+    files = slice_files(records, REPLAY_SLICES)
+    land_records(records, f"{root}/landing", REPLAY_SLICES, files_per_slice=files)
+    start_recovery_job(read_landed_stream(spark, f"{root}/landing", files), outputs, available_now=True).awaitTermination()
+    return delay_recoveries(spark, outputs)
+
+
 def telemetry_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all telemetry files; per file whether it could be read and how many events it gave."""
     outputs = IntakeOutputs.under(new_workspace(spark, "file-intake"))
@@ -189,3 +201,14 @@ FROM (SELECT *, SUM(begins) OVER (PARTITION BY truck_id ORDER BY event_time ROWS
             FROM ({GPS_DECODE_SQL}) e WHERE truck_id IS NOT NULL) b) t
 GROUP BY truck_id, trip
 """
+
+LIVE_DELAY_RECOVERIES_SQL = f"""
+SELECT truck_id, event_time AS alert_time, recovered_time
+FROM (SELECT *, MIN(CASE WHEN NOT delayed THEN event_time END) OVER (
+               PARTITION BY truck_id ORDER BY event_time ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovered_time
+      FROM (SELECT truck_id, event_time, bool_or(COALESCE(status = 'RETRASADO', FALSE) OR COALESCE(speed < 20, FALSE)) AS delayed
+            FROM ({GPS_EVENTS_SQL}) e
+            WHERE truck_id IS NOT NULL AND epoch_us(msg_time) - epoch_us(event_time) BETWEEN 0 AND 60000000
+            GROUP BY truck_id, event_time) m) r
+WHERE delayed
+"""

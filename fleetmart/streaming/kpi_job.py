@@ -281,9 +281,14 @@ def compact_log(spark: SparkSession, outputs: KpiOutputs, through: int, fmt: str
 
 
 def newest_batch_id(spark: SparkSession, outputs: KpiOutputs, fmt: str = "parquet") -> int | None:
-    """The largest batch id in the log, from its file listing (no data read)."""
+    """The largest batch id in the log."""
+    return newest_batch(spark, outputs.log, fmt)
+
+
+def newest_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> int | None:
+    """The largest batch id of a table partitioned by it, from its file listing (no data read)."""
     try:
-        files = spark.read.format(fmt).load(outputs.log).inputFiles()
+        files = spark.read.format(fmt).load(path).inputFiles()
     except AnalysisException as error:
         if is_missing_path(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None

@@ -6,6 +6,7 @@ All rows, messages and documents here are made up for the tests, the broken ones
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import re
 from collections import Counter
@@ -19,6 +20,7 @@ from fleetmart.sources.messages import BROKER_RECORDS
 from fleetmart.sources.tables import GOLD_CUSTOMERS, GOLD_MONTHLY, GOLD_PRODUCTS, TRUCK_POSITIONS, Refreshes, TableStore
 from fleetmart.streaming.file_intake import IntakeOutputs, read_batches, start_file_intake
 from fleetmart.streaming.positions import start_position_job
+from fleetmart.streaming.recoveries import RecoveryOutputs, delay_recoveries, start_recovery_job
 
 UTC = dt.timezone.utc
 ARRIVED = dt.datetime(2025, 11, 14, 9, tzinfo=UTC)
@@ -173,3 +175,26 @@ def test_a_first_delivery_can_lack_sales(spark, scratch):
     add_delivery(store, spark.createDataFrame([], SALE_ROWS), spark.createDataFrame([(1, "Premium", "A", 1)], CUSTOMER_RECORDS))
     assert [store.read(table).count() for table in (GOLD_CUSTOMERS, GOLD_MONTHLY, GOLD_PRODUCTS)] == [0, 0, 0]
     assert silver_sales(store).count() == 0
+
+
+def test_open_delays_survive_a_restart_and_closed_ones_are_forgotten(spark, scratch):
+    outputs = RecoveryOutputs.under(scratch)
+
+    def deliver(*events):
+        rows = [
+            (None, bytearray(json.dumps({"truck_id": truck, "ts": f"2025-11-14 {time}", "speed": speed}).encode()), "fleet-gps", 0, i, dt.datetime.fromisoformat(f"2025-11-14 {time}+00:00") + dt.timedelta(seconds=lag))
+            for i, (truck, time, speed, lag) in enumerate(events)
+        ]
+        spark.createDataFrame(rows, BROKER_RECORDS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        records = spark.readStream.schema(BROKER_RECORDS).parquet(f"{scratch}/in")
+        start_recovery_job(records, outputs, available_now=True).awaitTermination()
+        return {(r["truck_id"], f"{r['alert_time']:%H:%M}", r["recovered_time"] and f"{r['recovered_time']:%H:%M}") for r in delay_recoveries(spark, outputs).collect()}
+
+    # 61 seconds are too late to count.
+    assert deliver(("A", "08:00:00", 5, 0), ("A", "08:01:00", 50, 61), ("B", "08:02:00", 5, 1)) == {("A", "08:00", None), ("B", "08:02", None)}
+    # A moment is delayed if any of its events is, also in a later batch.
+    assert deliver(("B", "08:02:00", 60, 9), ("A", "08:04:00", 50, 0)) == {("A", "08:00", "08:04"), ("B", "08:02", None)}
+    closed = {("A", "08:00", "08:03"), ("B", "08:02", "12:00")}
+    assert deliver(("A", "08:03:00", 50, 30), ("B", "12:00:00", 50, 0)) == closed
+    assert deliver(("C", "13:00:00", 50, 0)) == closed
+    assert [r["truck_id"] for r in spark.read.parquet(f"{outputs.open}/batch_id=3").collect()] == ["C"]

@@ -63,6 +63,7 @@ BATCH_CASES = [
 ]
 
 STREAM_CASES = [
+    (stream_jobs.live_delay_recoveries, stream_jobs.LIVE_DELAY_RECOVERIES_SQL),
     (stream_jobs.truck_trips, stream_jobs.TRUCK_TRIPS_SQL),
     (stream_jobs.truck_last_positions, stream_jobs.TRUCK_LAST_POSITIONS_SQL),
     (stream_jobs.live_fleet_kpis_exact, stream_jobs.LIVE_FLEET_KPIS_EXACT_SQL),
