@@ -3,7 +3,8 @@
 Stretches of a document that hold enough of a notice's words close together are aligned with it.  Words that occur
 once in both serve as anchors, the longest increasing run of anchors is kept, and the gaps between
 them are aligned the same way.  The share of the notice's words that found a partner is its coverage.
-Words that name a licence or its version must all find one, as licences often differ in nothing else.
+Words that name a licence or its version must all find one, with no other word slipped in after them, as licences often differ
+in nothing else: "BSD 4-Clause License" is not the BSD License.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ TEXTS_AT_ONCE = 200
 
 # Words that tell a notice from those of other licences.
 NAMING_WORDS = frozenset(
-    "apache mit isc bsd 2-clause 3-clause endorse promote mozilla gnu general lesser affero cc by by-sa by-nd by-nc by-nc-sa by-nc-nd "
+    "apache mit isc bsd 2-clause 3-clause 4-clause boost cc0 endorse promote mozilla gnu general lesser affero cc by by-sa by-nd by-nc by-nc-sa by-nc-nd "
     "creative commons attribution attribution-sharealike attribution-noderivatives attribution-noncommercial "
-    "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives 2 2.1 3 4".split()
+    "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives 1 2 2.1 3 4".split()
 )
 SAME_VERSION = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")}
 
@@ -42,7 +43,7 @@ _BSD_NAMES = (
     "from this software without specific prior written permission."
 )
 
-# Public licence notices as they are put into documents and files.  Names ending in -header and -text are longer notices of a licence.
+# Public licence notices as they are put into documents and files.  Names that go on with -header, -text and the like are other wordings for the same licence.
 NOTICES = {
     "All-rights-reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -68,6 +69,12 @@ NOTICES = {
     "BSD-2-Clause-text": _BSD_OPENING + _BSD_COPIES,
     "BSD-3-Clause": "Released under the BSD 3-Clause License.",
     "BSD-3-Clause-text": _BSD_OPENING + _BSD_COPIES + _BSD_NAMES,
+    "BSD-4-Clause": "Released under the BSD 4-Clause License.",
+    "MIT-0": "Released under the MIT No Attribution License.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    "CC0-1.0-text": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
     "MPL-2.0-header": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
@@ -83,6 +90,8 @@ for _name, _title, _versions in [
     for _version in _versions:
         _number = _version.removesuffix(".0")
         NOTICES[f"{_name}-{_version}"] = f"This work is licensed under the {_title}, version {_number}."
+        NOTICES[f"{_name}-{_version}-brief"] = f"Licensed under the {_title} v{_number}."
+        NOTICES[f"{_name}-{_version}-initials"] = f"Licensed under the {_name} v{_number}."
         NOTICES[f"{_name}-{_version}-header"] = (
             f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as published by "
             f"the Free Software Foundation, either version {_number} of the License, or (at your option) any later version."
@@ -99,6 +108,11 @@ for _name, _title in {
         NOTICES[f"CC-{_name}-{_version}"] = f"Licensed under CC {_name} {_version}."
         NOTICES[f"CC-{_name}-{_version}-text"] = f"This work is licensed under a Creative Commons {_title} {_version} {_region} License."
 
+# Every licence can also be named by its identifier.
+for _name in [n for n in NOTICES if not n.endswith(("-header", "-text", "-brief", "-initials", "-reserved"))]:
+    NOTICES[f"{_name}-identifier"] = f"SPDX-License-Identifier: {_name}"
+    NOTICES[f"{_name}-by-identifier"] = f"Licensed under {_name}."
+
 _words = re.compile(r"\w+(?:[.\-]\w+)*").findall
 
 
@@ -182,12 +196,18 @@ def find_notices(text: str | None, notices: list[Notice], least: float = LEAST_C
             if start < begun:
                 continue
             pairs = align(words[start : start + reach], notice)
-            if len(pairs) >= needed and naming <= {notice[j] for _, j in pairs}:
+            if len(pairs) >= needed and _names_it(pairs, notice, naming):
                 begun = start + pairs[-1][0] + 1
                 found.append((len(pairs), (name, len(pairs) / len(notice), start + pairs[0][0], begun)))
     return _widest(found)
 
 
+def _names_it(pairs: list[tuple[int, int]], notice: list[str], naming: frozenset[str]) -> bool:
+    """Whether all naming words found a partner and are followed by the same words as in the notice."""
+    followed = all(x2 - x == j2 - j for (x, j), (x2, j2) in zip(pairs, pairs[1:]) if notice[j] in naming)
+    return followed and naming <= {notice[j] for _, j in pairs}
+
+
 def _widest(found: list[tuple[int, tuple[str, float, int, int]]]) -> list[tuple[str, float, int, int]]:
     """Where notices overlap, the one that explains the most words; then the one with the higher coverage."""
     kept: list[tuple[str, float, int, int]] = []

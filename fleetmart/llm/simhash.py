@@ -31,6 +31,7 @@ from fleetmart.llm.components import component_of_nodes, saved, text_key
 BITS = 64
 TEXTS_AT_ONCE = 200
 MOST_PAIRS_HELD = 1 << 20
+MOST_COMPARED = 512  # fingerprints of one key
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -130,27 +131,69 @@ class _Forest:
         self.low[rows] = found
         return found
 
+    def connected(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether all rows of each group belong together already; a group begins at each of ``starts``."""
+        roots = self._roots(rows)
+        return np.minimum.reduceat(roots, starts) == np.maximum.reduceat(roots, starts)
+
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         rows = np.flatnonzero(self.low != np.arange(len(self.low)))
         return rows, self.low[rows]
 
 
 def _links_within_keys(keys: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """One link per fingerprint that is near another with the same key; rows come sorted by key."""
+    """One link per fingerprint that is near another with the same key; rows come sorted by key.
+
+    The fingerprints of a frequent key get a further key first: the bits in which they vary at all are cut
+    into ``max_bits + 1`` parts, and near ones agree in one of these.  So the work does not grow with the square of a key's rows.
+    """
     forest = _Forest(len(keys))
-    rows, step = np.arange(len(keys)), 1
+    waiting = [(keys, np.arange(len(keys)))]
+    while waiting:
+        keys, rows = waiting.pop()
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        few = np.repeat((sizes <= MOST_COMPARED) & ~forest.connected(rows, starts), sizes)
+        _compare_within_keys(keys[few], rows[few], bits, max_bits, forest)
+        for start, size in zip(starts[sizes > MOST_COMPARED].tolist(), sizes[sizes > MOST_COMPARED].tolist()):
+            group = rows[start : start + size]
+            _link_to_centre(group, bits, max_bits, forest)
+            if forest.connected(group, np.array([0]))[0]:
+                continue
+            values = bits[group]
+            varying = int(np.bitwise_or.reduce(values ^ values[0]))
+            places = [i for i in range(BITS) if varying >> i & 1]
+            for part in np.array_split(places, max_bits + 1):
+                further = values & np.uint64(sum(1 << int(i) for i in part))
+                order = np.argsort(further, kind="stable")
+                waiting.append((further[order], group[order]))
+    a, b = forest.links()
+    return bits[a], bits[b]
+
+
+def _link_to_centre(group: np.ndarray, bits: np.ndarray, max_bits: int, forest: _Forest) -> None:
+    """Link the fingerprint closest to the majority of all to those near it, which connects most of a dense group at once."""
+    values = bits[group]
+    votes = [np.count_nonzero(values >> np.uint64(i) & np.uint64(1)) * 2 > len(values) for i in range(BITS)]
+    majority = np.uint64(sum(1 << i for i, vote in enumerate(votes) if vote))
+    centre = int(np.bitwise_count(values ^ majority).argmin())
+    near = group[np.bitwise_count(values ^ values[centre]) <= max_bits]
+    forest.add(near, np.full(len(near), group[centre]))
+
+
+def _compare_within_keys(keys: np.ndarray, rows: np.ndarray, bits: np.ndarray, max_bits: int, forest: _Forest) -> None:
+    """Link all near fingerprints with the same key, comparing each with those 1, 2, ... places further on."""
+    at, step = np.arange(len(keys)), 1
     while True:
-        rows = rows[: np.searchsorted(rows, len(keys) - step)]
-        rows = rows[keys[rows] == keys[rows + step]]
-        if not len(rows):
+        at = at[: np.searchsorted(at, len(keys) - step)]
+        at = at[keys[at] == keys[at + step]]
+        if not len(at):
             break
-        for i in range(0, len(rows), MOST_PAIRS_HELD):
-            part = rows[i : i + MOST_PAIRS_HELD]
-            near = _linked(bits[part], bits[part + step], max_bits)
-            forest.add(part[near], part[near] + step)
+        for i in range(0, len(at), MOST_PAIRS_HELD):
+            x, y = rows[at[i : i + MOST_PAIRS_HELD]], rows[at[i : i + MOST_PAIRS_HELD] + step]
+            near = _linked(bits[x], bits[y], max_bits)
+            forest.add(x[near], y[near])
         step += 1
-    a, b = forest.links()
-    return bits[a], bits[b]
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:

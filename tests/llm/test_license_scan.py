@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -59,3 +60,34 @@ def test_a_notice_is_not_taken_for_another_licence(text, wrong, right):
 
 def test_no_documents(spark):
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text,name",
+    [
+        ("Licensed under the GNU General Public License v3.", "GPL-3.0"),
+        ("licensed under the GPL v3", "GPL-3.0"),
+        ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("Licensed under CC-BY-4.0.", "CC-BY-4.0"),
+        ("Licensed under CC0 1.0.", "CC0-1.0"),
+        ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("Released under the MIT No Attribution License.", "MIT-0"),
+        ("Released under the BSD 4-Clause License.", "BSD-4-Clause"),
+        ("Released under the BSD Protection License.", None),
+        ("Released under the MIT Modern Variant License.", None),
+    ],
+)
+def test_usual_wordings(text, name):
+    found = [n for n, *_ in license_scan.find_notices(f"Some words. {text} More words.", license_scan.known_notices(license_scan.NOTICES))]
+    assert len(found) == (name is not None) and all(n.startswith(name) for n in found), found
+
+
+def test_longest_increasing_run_of_anchors():
+    draw = random.Random(6)
+    for _ in range(200):
+        anchors = list(enumerate(draw.sample(range(20), draw.randrange(9))))
+        subsets = (s for n in range(len(anchors) + 1) for s in combinations(anchors, n))
+        longest = max(len(s) for s in subsets if all(a[1] < b[1] for a, b in zip(s, s[1:])))
+        run = license_scan._increasing(anchors)
+        assert len(run) == longest and all(a[1] < b[1] for a, b in zip(run, run[1:])) and set(run) <= set(anchors)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from fleetmart.llm import simhash
@@ -88,3 +89,29 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(7, 7)]
     found = {r.node: r.root for r in component_of_nodes(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(200, 260)}}
+
+
+def test_frequent_keys_lose_no_link(monkeypatch):
+    draw = np.random.default_rng(3)
+    for most in (2, 16):
+        monkeypatch.setattr(simhash, "MOST_COMPARED", most)
+        centres = draw.integers(0, 1 << 36, 9)
+        bits = np.unique([int(c) ^ sum(1 << int(b) for b in draw.integers(0, 36, 4)) for c in centres for _ in range(60)]).astype(np.uint64)
+
+        def groups(links) -> set:
+            root = {int(b): int(b) for b in bits}
+
+            def find(x: int) -> int:
+                while root[x] != x:
+                    x = root[x]
+                return x
+
+            for a, b in links:
+                root[find(int(a))] = find(int(b))
+            members: dict = {}
+            for b in root:
+                members.setdefault(find(b), set()).add(b)
+            return {frozenset(m) for m in members.values()}
+
+        every = [(a, b) for i, a in enumerate(bits) for b in bits[:i] if int(a ^ b).bit_count() <= 4]
+        assert groups(zip(*simhash._links_within_keys(np.zeros(len(bits), np.int64), bits, 4))) == groups(every)
