@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads the documents that the one before it kept, as a stored table.
+Each stage reads the documents that the one before it kept, as a stored table.  Null texts go with the first stage,
+as they have no language.  Repeated rows and copies are reduced to one by the third.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,17 @@ from fleetmart.llm.components import saved
 from fleetmart.plans.inputs import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no letter in their text."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Drop documents without a language (no letter in their text), or not in one of ``languages``.
+
+    Documents that do not name their language get the predicted one.
+    """
     model = queries.fitted_language_model(docs)
     if model is None:  # no document names its language, so there is nothing to learn from
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.language_of(F.col("text"), model)
-    return docs.filter(found["lang"] != language_id.UNDETERMINED)
+    found = docs.withColumn("found", language_id.language_of(F.col("text"), model)["lang"])
+    wanted = F.col("found").isin(list(languages)) if languages else F.col("found") != language_id.UNDETERMINED
+    return found.filter(wanted).withColumn("lang", F.coalesce("lang", "found")).drop("found")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
