@@ -89,6 +89,28 @@ def test_toxicity_of_held_out_texts(spark):
     assert found[1000] == found[1001] < toxicity.TOXIC_FROM
 
 
+def test_convolution_and_pooling_equal_a_plain_loop():
+    rows = pd.DataFrame({"text": [text("en", i, 12) for i in range(40)], "lang": "en", "toxic": [i % 2 for i in range(40)]})
+    model = toxicity.fit(rows, rounds=1)
+    texts = ["", None, "dog", "the dog sleeps", "warm " * 9, text("de", 1), "x" * 50]
+    for value, raw in zip(texts, model.raw(toxicity.Texts(texts))):
+        split = toxicity._words((value or "").lower())
+        vectors = [sum(model.embeddings[row] for row in toxicity._buckets([w])[0]) for w in split] or [np.zeros(toxicity.SIZE)]
+        vectors += [np.zeros(toxicity.SIZE)] * 2  # a filter may reach beyond the last word
+        highest = []
+        for filters in model.filters:
+            for f in range(toxicity.FILTERS):
+                places = range(len(vectors) - 2)
+                highest.append(max(sum(vectors[at + i] @ filters[i][:, f] for i in range(len(filters))) for at in places))
+        expected = np.maximum(np.array(highest) + model.biases, 0) @ model.weights + model.offset
+        assert raw == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_word_is_known_by_its_stem():
+    first, second = (set(row) - {0} for row in toxicity._buckets(["grumbloing", "grumbloed"]))
+    assert len(first & second) == 5 + 4  # letter 4-grams from "<gru" to "mblo", stems from "grum" to "grumblo"
+
+
 def test_toxicity_without_labels(spark):
     rows = documents(spark, [(1, "some text")])
     model = toxicity.fit_on_documents(rows, spark.createDataFrame([], "doc_id long, toxic int"))
