@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import random
 
 import numpy as np
@@ -89,6 +90,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert found[1000] == found[1001] < toxicity.TOXIC_FROM
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 1500)
+    toxic = [i % 2 for i in range(5000)]  # "grumblo" is a made-up insult
+    rows = [(i, text("en", i, 6) + " grumblo" * toxic[i], "en", None) for i in range(5000)]
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    learned = []
+    pass_over_shards = toxicity._learn_side_by_side
+    monkeypatch.setattr(toxicity, "_learn_side_by_side", lambda n, shards, *rest: learned.append(shards) or pass_over_shards(n, shards, *rest))
+    model = toxicity.fit_on_documents(documents(spark, rows), labels, rounds=2)
+    counts = sum(toxicity.letter_counts(r[1]) for r in rows) + 0.5
+    assert model.letters[0] == pytest.approx(np.log(counts / counts.sum()))
+    sizes = [len(pickle.loads(r.content)[1]) for r in learned[0].collect()]
+    places = documents(spark, rows).select(F.xxhash64("doc_id", "text")).collect()
+    assert len(sizes) == 4 and sum(sizes) == sum(place % 5 != 4 for (place,) in places)  # the others set thresholds
+    assert [s >= toxicity.TOXIC_FROM for s in model.score([r[1] for r in rows[:100]])] == [t == 1 for t in toxic[:100]]
+
+
 def test_convolution_and_pooling_equal_a_plain_loop():
     rows = pd.DataFrame({"text": [text("en", i, 12) for i in range(40)], "lang": "en", "toxic": [i % 2 for i in range(40)]})
     model = toxicity.fit(rows, rounds=1)
