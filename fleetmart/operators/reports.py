@@ -150,19 +150,36 @@ def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales totals and distinct customers for every choice of month, channel, segment and city.
 
     ``by_month`` to ``by_city`` say which dimensions a row is broken down by; the others are
-    NULL.  Within a chosen dimension NULL is a value of its own.  Clean sales are first
-    reduced to one row per customer, month and channel, so neither the join nor the
-    sixteen-fold expansion sees single sales.
+    NULL.  Within a chosen dimension NULL is a value of its own.
+
+    ``customers`` has one row per id, so a customer has one segment and city, and customer
+    counts add up over both.  To make them add up over months and channels too, one row of
+    each customer is marked as the first of its month, of its channel and of all.  The cube
+    is then built from sums over the finest cells, and no customer is repeated for it.
     """
-    reduced = with_calendar(sales).groupBy("customer_id", "year", "month", "channel").agg(
+    month, key = ["year", "month"], "customer_id"
+    reduced = with_calendar(sales).groupBy(key, *month, "channel").agg(
         exact_sum("amount", MONEY_SCALE).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
-    joined = reduced.join(customers.select("customer_id", "segment", "city"), "customer_id", "left")
-    cube = joined.withColumn("_month", F.struct("year", "month")).cube("_month", "channel", "segment", "city").agg(
+    first = {
+        "_each": F.lit(True),
+        "_in_month": F.row_number().over(Window.partitionBy(key, *month).orderBy("channel")) == 1,
+        "_in_channel": F.row_number().over(Window.partitionBy(key, "channel").orderBy(*month)) == 1,
+        "_in_all": F.row_number().over(Window.partitionBy(key).orderBy(*month, "channel")) == 1,
+    }
+    joined = reduced.repartition(key).withColumns(first).join(customers.select(key, "segment", "city"), key, "left")
+    cells = joined.groupBy(F.struct(*month).alias("_month"), "channel", "segment", "city").agg(
+        sum_of_sums("_total").alias("_total"),
+        F.sum("_n").alias("_n"),
+        *[F.count_if(F.col(name) & F.col(key).isNotNull()).alias(name) for name in first],
+    )
+    by_month, by_channel = F.grouping("_month") == 0, F.grouping("channel") == 0
+    counted = F.when(by_month & by_channel, F.sum("_each")).when(by_month, F.sum("_in_month"))
+    cube = cells.cube("_month", "channel", "segment", "city").agg(
         *[(F.grouping(c) == 0).alias(f"by_{c.strip('_')}") for c in ("_month", "channel", "segment", "city")],
         rounded(sum_of_sums("_total"), None, MONEY_SCALE).alias("total_sales"),
         F.sum("_n").alias("transactions"),
-        F.count_distinct("customer_id").alias("customers"),
+        counted.when(by_channel, F.sum("_in_channel")).otherwise(F.sum("_in_all")).alias("customers"),
     )
     chosen = ["by_month", "by_channel", "by_segment", "by_city"]
     return cube.select(*chosen, "_month.year", "_month.month", "channel", "segment", "city", "total_sales", "transactions", "customers")

@@ -6,6 +6,7 @@ All rows, messages and documents here are made up for the tests, the broken ones
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import random
 import re
@@ -121,6 +122,26 @@ def test_cube_keeps_missing_values_apart_from_totals(spark):
     assert [(r["total_sales"], r["transactions"], r["customers"]) for r in total] == [(7.5, 3, 2)]
 
 
+def test_cube_counts_customers_without_repeating_them(spark):
+    sales = spark.range(600).selectExpr(
+        "id % 37 AS customer_id", "date_add(DATE '2025-01-01', CAST(id * 7 % 90 AS INT)) AS sale_date", "IF(id % 5 = 0, NULL, CONCAT('C', id % 3)) AS channel", "1.0D AS amount"
+    )
+    customers = spark.range(30).selectExpr("id AS customer_id", "CONCAT('S', id % 2) AS segment", "CONCAT('T', id % 4) AS city")
+    cube = reports.sales_cube(sales, customers)
+    rows = sales.join(customers, "customer_id", "left").selectExpr("(year(sale_date), month(sale_date))", "channel", "segment", "city", "customer_id").collect()
+    expected = {}
+    for chosen in itertools.product((True, False), repeat=4):
+        for *values, customer in rows:
+            expected.setdefault((*chosen, *(tuple(v) if isinstance(v, tuple) else v for v, c in zip(values, chosen) if c)), set()).add(customer)
+    found = {}
+    for r in cube.collect():
+        values = zip(r[:4], ((r["year"], r["month"]), r["channel"], r["segment"], r["city"]))
+        found[(*r[:4], *(v for c, v in values if c))] = r["customers"]
+    assert found == {key: len(ids) for key, ids in expected.items()}
+    expanded = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
+
+
 def test_a_later_copy_can_take_a_sale_away(spark, scratch):
     def deliver(sales, customers):
         rows = [(sale, customer, 1, 1, 1.0, 0.0, "2025-03-05", "WEB", "S", "X", amount) for sale, customer, amount in sales]
