@@ -31,6 +31,8 @@ CSV_WRITE_OPTIONS = {
 }
 # Files whose headers differ raise an error when read together; without enforceSchema=false, values would change columns.
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false"}
+# Most rows in one written file: files with quoted line breaks are read whole, each by one task.
+CSV_FILE_ROWS = 250_000
 # Columns looked at in files whose headers differ.
 MOST_CSV_COLUMNS = 100
 
@@ -98,8 +100,8 @@ def values_by_header(cells: DataFrame, schema: T.StructType, named: Sequence[str
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A multi-part CSV folder, one header line in every part file."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """A multi-part CSV folder, one header line in every part file, none with more than ``CSV_FILE_ROWS`` rows."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def read_json(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.schemas import CUSTOMER_RECORDS, SALE_ROWS, TELEMETRY_FIELDS, TRUCK_EVENTS
 from fleetmart.sources.exports import export_csv, number_lines, read_export
+from fleetmart.sources import files
 from fleetmart.sources.files import (
     csv_cells,
     optional_scan,
@@ -39,6 +40,14 @@ def _bag(rows):
     return sorted((tuple(r) for r in rows), key=repr)
 
 
+def test_csv_parts_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 100)
+    df = spark.range(0, 950, 1, 1).selectExpr("id", "CONCAT('a\\n', id) AS text")
+    write_csv(df, scratch)
+    assert len(glob.glob(os.path.join(scratch, "part-*.csv"))) == 10
+    assert _bag(read_csv(spark, scratch, df.schema).collect()) == _bag(df.collect())
+
+
 def test_csv_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame(TRICKY_SALES, SALE_ROWS)
     path = os.path.join(scratch, "sales")
