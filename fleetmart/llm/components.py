@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from fleetmart.session import new_workspace
 
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
+def saved(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``rows`` written to the cluster's shared folder and read back.
 
     Later steps start from the stored table, so losing an executor never
-    repeats the work behind it.
+    repeats the work behind it.  Without ``compression``, the session's is used.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

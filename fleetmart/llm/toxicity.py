@@ -29,6 +29,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ STEMS = range(4, 11)  # numbers of first letters that are looked up
 LONGEST_WORD = 20  # a longer run of letters counts as several words
 LETTERS = 0x250  # letters beyond this code point count as one
 TEXTS_AT_ONCE = 200  # in scoring
+WORDS_AT_ONCE = 5000  # in hashing
 TEXTS_A_STEP = 32  # in training
 SHARD_TEXTS, SHARD_LETTERS = 6000, 20_000_000  # about as much as one shard holds at most
 ID_BITS = 1 << 26
@@ -56,6 +58,10 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 def _buckets(words: list[str]) -> np.ndarray:
     """For each word the embedding rows to add up; row 0 is all zeros and fills the rest."""
     width = max(map(len, words)) + 2
+    return np.concatenate([_hashed(words[i : i + WORDS_AT_ONCE], width) for i in range(0, len(words), WORDS_AT_ONCE)])
+
+
+def _hashed(words: list[str], width: int) -> np.ndarray:
     codes = np.array([f"<{w}>" for w in words], f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
     whole = np.zeros(len(words), np.uint64)
     stems = []
@@ -70,7 +76,7 @@ def _buckets(words: list[str]) -> np.ndarray:
         grams[codes[:, GRAM - 1 :] == 0] = 0
     hashed = np.column_stack([whole, *stems, grams])
     rows = 1 + ((hashed * _FACTOR) >> np.uint64(40)).astype(np.int64) % (BUCKETS - 1)
-    return np.where(hashed == 0, 0, rows)
+    return np.where(hashed == 0, 0, rows).astype(np.uint16)
 
 
 class Texts:
@@ -78,17 +84,17 @@ class Texts:
 
     def __init__(self, texts: list[str | None]):
         number: dict[str, int] = defaultdict(count(1).__next__)
-        rows = [[number[w] for w in _words((t or "").lower())] or [0] for t in texts]
+        rows = [np.array([number[w] for w in _words((t or "").lower())] or [0], np.int32) for t in texts]
         self.lengths = np.array([len(r) for r in rows])
         pad = len(WIDTHS) - 1
         self.starts = np.cumsum(self.lengths + pad) - self.lengths - pad
-        self.words = np.zeros(int((self.lengths + pad).sum()), np.int64)
+        self.words = np.zeros(int((self.lengths + pad).sum()), np.int32)
         for start, row in zip(self.starts, rows):
             self.words[start : start + len(row)] = row
-        self.buckets = np.zeros((1, 1), np.int64)
+        self.buckets = np.zeros((1, 1), np.uint16)
         if number:
             known = _buckets(list(number))
-            self.buckets = np.vstack([np.zeros((1, known.shape[1]), np.int64), known])
+            self.buckets = np.vstack([np.zeros((1, known.shape[1]), np.uint16), known])
 
     def some(self, which: np.ndarray, hidden: float, random: np.random.Generator) -> Texts:
         """The texts at the places ``which``, with padding in place of a share of their words."""
@@ -236,7 +242,7 @@ def _letters_by_language(rows: pd.DataFrame) -> pd.DataFrame:
     """How often each letter occurs in the texts of each ``lang``, null included."""
     found = []
     for lang, texts in rows.groupby("lang", dropna=False)["text"]:
-        counts = np.sum([letter_counts(t) for t in texts], axis=0)
+        counts = sum(letter_counts(t) for t in texts)
         letters = np.arange(LETTERS)
         found.append(pd.DataFrame({"lang": None if pd.isna(lang) else lang, "letter": letters, "n": counts.astype(np.int64)}))
     return pd.concat(found)
@@ -347,18 +353,21 @@ def _perhaps_labelled(documents: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def _shards(rows: DataFrame, number: int) -> DataFrame:
-    """The texts dealt into ``number`` shards, each stored as one row, split into words once for all passes."""
+    """The texts dealt into ``number`` shards, each stored as one row, split into words once for all passes.
+
+    Rows are compressed here and not by Parquet, as each executor would hold every one of them in full several times.
+    """
 
     def prepare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["place", "toxic"])
-        texts = Texts(list(part["text"]))
-        texts.words, texts.buckets = texts.words.astype(np.int32), texts.buckets.astype(np.uint16)
-        content = pickle.dumps((vars(texts), part["toxic"].to_numpy(np.float32)))
+        arrays = pickle.dumps(vars(Texts(list(part["text"]))))
+        packed = len(arrays), pa.compress(arrays, "zstd", asbytes=True)
+        content = pickle.dumps((packed, part["toxic"].to_numpy(np.float32)))
         return pd.DataFrame({"shard": part["shard"].iloc[:1], "content": [content]})
 
     shard = F.pmod(F.shiftright("place", 8), F.lit(number)).cast("int").alias("shard")
     dealt = rows.select(shard, "place", "text", "toxic").groupBy("shard")
-    return saved(dealt.applyInPandas(prepare, "shard int, content binary"), "toxicity-shards")
+    return saved(dealt.applyInPandas(prepare, "shard int, content binary"), "toxicity-shards", compression="none")
 
 
 def _learn_side_by_side(numbers: _Numbers, shards: DataFrame, toxic_share: float, seed: list[int]) -> None:
@@ -368,9 +377,9 @@ def _learn_side_by_side(numbers: _Numbers, shards: DataFrame, toxic_share: float
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, content in zip(batch["shard"], batch["content"]):
-                arrays, wanted = pickle.loads(content)
+                (size, arrays), wanted = pickle.loads(content)
                 texts = Texts([])
-                vars(texts).update(arrays)
+                vars(texts).update(pickle.loads(pa.decompress(arrays, size, "zstd")))
                 own = copy(numbers)
                 own.both = numbers.both.copy()
                 _learn(own, texts, wanted, toxic_share, np.random.default_rng([*seed, shard]))

@@ -6,6 +6,7 @@ import math
 import os
 import pickle
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -124,6 +125,21 @@ def test_convolution_and_pooling_equal_a_plain_loop():
         assert raw == pytest.approx(expected, abs=1e-4)
 
 
+def test_many_different_words_take_little_memory():
+    letters = "abcdefghij"
+    words = ["".join(letters[int(d)] for d in str(i)) + "xyz" for i in range(10**5, 2 * 10**5)]
+    tracemalloc.start()
+    try:
+        texts = toxicity.Texts([" ".join(words)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(texts.buckets) == len(words) + 1
+    assert peak < 500 * len(words)
+    some = [0, 4_999, 5_000, 99_999]  # on both sides of a block's end
+    assert all((texts.buckets[1 + i] == toxicity._buckets([words[i]])[0]).all() for i in some)
+
+
 def test_a_word_is_known_by_its_stem():
     first, second = (set(row) - {0} for row in toxicity._buckets(["grumbloing", "grumbloed"]))
     assert len(first & second) == 5 + 4  # letter 4-grams from "<gru" to "mblo", stems from "grum" to "grumblo"
